@@ -1,0 +1,66 @@
+"""Reports kept up to date while order facts stream in."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ..operators import reports
+from ..sources.files import read_parquet
+
+
+def review_means_stream(
+    facts_stream: DataFrame, target: str, checkpoint: str,
+    states: Sequence[str] = reports.REPORT_STATES, available_now: bool = True,
+) -> StreamingQuery:
+    """Maintain the review means report in ``target``.
+
+    The running sums and counts per score live in the stream's state store;
+    after every micro-batch the complete (small: one row per score) result
+    replaces the stored report.
+    """
+    means = reports.review_means_unordered(facts_stream, states)
+
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(target)
+
+    writer = means.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_review_means(spark: SparkSession, target: str) -> DataFrame:
+    """The stored report, best score first, null scores last."""
+    return read_parquet(spark, target).orderBy(F.col("review_score").desc_nulls_last())
+
+
+def distinct_ids_stream(
+    facts_stream: DataFrame, target: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Append every customer id and order id the first time it is seen.
+
+    Ids are de-duplicated against the stream's state, so an id seen again in
+    a later batch is not stored twice; the file sink's log makes each batch's
+    append happen once.
+    """
+    ids = facts_stream.select(
+        F.explode(F.array(
+            F.struct(F.lit("customer").alias("kind"), F.col("customer_id").alias("id")),
+            F.struct(F.lit("order").alias("kind"), F.col("order_id").alias("id")),
+        )).alias("e")
+    ).select("e.kind", "e.id").where(F.col("id").isNotNull()).dropDuplicates(["kind", "id"])
+    writer = ids.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(target)
+
+
+def read_distinct_counts(spark: SparkSession, target: str) -> DataFrame:
+    """number_customers and number_orders from the stored distinct ids."""
+    ids = read_parquet(spark, target)
+    return ids.agg(
+        F.count_if(F.col("kind") == "customer").alias("number_customers"),
+        F.count_if(F.col("kind") == "order").alias("number_orders"),
+    )

@@ -19,6 +19,7 @@ from ..sources import entities as E
 from ..sources.catalog import register_tables
 from ..sources.files import convert_to_parquet, publish, read_csv, read_parquet, write_csv, write_parquet
 from .lake import Lake
+from .session import ensure_checkpoint_dir
 
 # ---------------------------------------------------------------- building blocks
 
@@ -61,6 +62,17 @@ def stored_interactions(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_parquet(spark, lake.processing_path("interactions"))
 
 
+def interactions_frame(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Interactions computed once and kept in a reliable checkpoint.
+
+    Later steps read it more than once (index and triples); the checkpoint is
+    private to this call, so publishing jobs that run meanwhile cannot
+    overwrite it.
+    """
+    ensure_checkpoint_dir(spark)
+    return facts.interactions(facts_plan(spark, lake)).checkpoint(eager=True)
+
+
 def publish_ratings(spark: SparkSession, lake: Lake, base: DataFrame, name: str = "ratings",
                     index_name: str = "customer_index") -> DataFrame:
     """Build ratings from a customer/price/score table; write the customer
@@ -73,14 +85,14 @@ def publish_ratings(spark: SparkSession, lake: Lake, base: DataFrame, name: str
     return read_parquet(spark, lake.delivery_path(name))
 
 
-def stored_ratings(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Ratings over all interactions, published and read back."""
-    return publish_ratings(spark, lake, stored_interactions(spark, lake))
+def ratings_frame(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Ratings over all interactions in a private checkpoint (nothing published)."""
+    return features.ratings(interactions_frame(spark, lake)).checkpoint(eager=True)
 
 
 def fitted_model(spark: SparkSession, lake: Lake):
     """(model, train, test, ratings): ALS fitted on the hashed training split."""
-    rated = stored_ratings(spark, lake)
+    rated = ratings_frame(spark, lake)
     train, test = recommend.train_test_split(rated)
     return recommend.als_fit(train), train, test, rated
 
@@ -255,7 +267,7 @@ def csv_export_order_facts(spark: SparkSession, landing: str) -> DataFrame:
 def customer_index(spark: SparkSession, landing: str) -> DataFrame:
     """Dense customer ids, written to the delivery zone next to the ratings."""
     lake = lake_for(spark, landing)
-    publish_ratings(spark, lake, stored_interactions(spark, lake))
+    write_parquet(features.customer_index(interactions_frame(spark, lake)), lake.delivery_path("customer_index"))
     return read_parquet(spark, lake.delivery_path("customer_index"))
 
 
@@ -266,21 +278,21 @@ def model_input_sample(spark: SparkSession, landing: str) -> DataFrame:
 
 def ratings(spark: SparkSession, landing: str) -> DataFrame:
     """Rating triples over all interactions, published sorted by cid."""
-    return stored_ratings(spark, lake_for(spark, landing))
+    lake = lake_for(spark, landing)
+    return publish_ratings(spark, lake, interactions_frame(spark, lake))
 
 
 def ratings_capped(spark: SparkSession, landing: str) -> DataFrame:
     """Rating triples over the 50,000-row sample, published sorted by cid."""
     lake = lake_for(spark, landing)
-    sample = features.model_input_sample(stored_interactions(spark, lake))
-    write_parquet(sample, lake.processing_path("model_input_sample"))
-    base = read_parquet(spark, lake.processing_path("model_input_sample"))
+    ensure_checkpoint_dir(spark)
+    base = features.model_input_sample(interactions_frame(spark, lake)).checkpoint(eager=True)
     return publish_ratings(spark, lake, base, name="ratings_capped", index_name="customer_index_capped")
 
 
 def train_test_split(spark: SparkSession, landing: str) -> DataFrame:
     """Every rating with its 'train' or 'test' label."""
-    return recommend.split_labels(stored_ratings(spark, lake_for(spark, landing)))
+    return recommend.split_labels(ratings_frame(spark, lake_for(spark, landing)))
 
 
 def als_fit(spark: SparkSession, landing: str) -> DataFrame:
@@ -321,6 +333,6 @@ def recommend_top_bands(spark: SparkSession, landing: str, k: int = 5) -> DataFr
 
 def als_tuning_cv(spark: SparkSession, landing: str) -> DataFrame:
     """Cross-validated choice of rank and regularisation."""
-    train, _ = recommend.train_test_split(stored_ratings(spark, lake_for(spark, landing)))
+    train, _ = recommend.train_test_split(ratings_frame(spark, lake_for(spark, landing)))
     return recommend.tune(train)
 

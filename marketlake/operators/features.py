@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.columns import price_band, price_band_sql
 from .facts import INTERACTIONS_SQL
@@ -21,22 +22,57 @@ from .indexing import dense_index, dense_index_sql
 SAMPLE_ROWS = 50_000
 
 
-def model_input_sample(interactions: DataFrame, n: int = SAMPLE_ROWS) -> DataFrame:
+def model_input_sample(interactions: DataFrame, n: int = SAMPLE_ROWS, prefix_hex: int = 5) -> DataFrame:
     """A repeatable cap of ``n`` interaction rows (all rows when fewer).
 
     Rows are ordered by the MD5 of the customer id (of '' when null) - which
     spreads customers evenly - then by customer, price and score, ascending
-    with nulls first; rows tying on all of these are identical, so the kept
-    multiset does not depend on partitioning.  Spark runs this as a top-n:
-    each task keeps its best ``n`` rows and one final task merges them.
+    with nulls first, and the first ``n`` are kept.  Rows tying on all of
+    these are identical, so the kept multiset does not depend on partitioning.
+
+    A plain ``orderBy(...).limit(n)`` would merge every task's best ``n`` rows
+    in one final task, which grows with the number of input tasks.  Instead:
+
+    1. Count rows per bucket of the digest's first ``prefix_hex`` hex digits
+       (at most 16**prefix_hex rows, aggregated map-side) and find the first
+       bucket where the running count reaches ``n``.
+    2. Keep only rows up to that bucket - a filter, no shuffle.
+    3. Collapse identical rows into (row, count), so a customer with a huge
+       number of repeated rows becomes a few keyed rows.
+    4. Take the first ``n`` keys (each stands for at least one row) and expand
+       each to its copies, stopping at ``n`` rows in total.
     """
-    ordered = interactions.orderBy(
-        F.md5(F.coalesce(F.col("customer_id"), F.lit(""))).asc_nulls_first(),
+    digest = F.md5(F.coalesce(F.col("customer_id"), F.lit("")))
+    keyed = interactions.select("customer_id", "price", "review_score", digest.alias("_digest"))
+    bucket = F.conv(F.substring("_digest", 1, prefix_hex), 16, 10).cast("long")
+    order = [
+        F.col("_digest").asc_nulls_first(),
         F.col("customer_id").asc_nulls_first(),
         F.col("price").asc_nulls_first(),
         F.col("review_score").asc_nulls_first(),
+    ]
+
+    histogram = keyed.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_rows"))
+    # At most 16**prefix_hex histogram rows: a window over all of them is bounded.
+    running = F.sum("_rows").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))
+    cut = histogram.select("_bucket", running.alias("_running")).where(F.col("_running") >= n).agg(
+        F.min("_bucket")
+    ).first()[0]
+    candidates = keyed if cut is None else keyed.where(bucket <= F.lit(cut))
+
+    collapsed = candidates.groupBy("_digest", "customer_id", "price", "review_score").agg(
+        F.count(F.lit(1)).alias("_copies")
     )
-    return ordered.limit(n).select("customer_id", "price", "review_score")
+    first_keys = collapsed.orderBy(*order).limit(n)
+    # At most n keys: the running total over them is bounded by n.
+    before = F.coalesce(
+        F.sum("_copies").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    kept = first_keys.select("*", before.alias("_before")).where(F.col("_before") < n)
+    copies = F.least(F.col("_copies"), F.lit(n) - F.col("_before"))
+    return kept.select(
+        "customer_id", "price", "review_score", F.explode(F.array_repeat(F.lit(1), copies.cast("int"))).alias("_c")
+    ).drop("_c")
 
 
 def rating_inputs(base: DataFrame) -> DataFrame:

@@ -54,9 +54,15 @@ def train_test_split(ratings: DataFrame, seed: int = SEED, train_percent: int =
 
 
 def als_estimator(rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM,
-                  seed: int = SEED) -> ALS:
-    """Explicit ALS on cid x priceId with non-negative factors."""
+                  seed: int = SEED, parallelism: int = 10) -> ALS:
+    """Explicit ALS on cid x priceId with non-negative factors.
+
+    Customers are split into ``parallelism`` blocks.  Items are price bands,
+    so more item blocks than bands would only add empty tasks.
+    """
     return ALS(
+        numUserBlocks=parallelism,
+        numItemBlocks=min(parallelism, len(PRICE_BAND_EDGES) + 1),
         userCol="cid",
         itemCol="priceId",
         ratingCol="review_score",
@@ -71,7 +77,11 @@ def als_estimator(rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float =
 
 
 def als_fit(train: DataFrame, **params) -> ALSModel:
-    """Fit the factorisation model on training triples."""
+    """Fit the factorisation model on training triples.
+
+    Block counts follow the session's shuffle parallelism unless given.
+    """
+    params.setdefault("parallelism", int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return als_estimator(**params).fit(train)
 
 
@@ -102,22 +112,40 @@ def log_rmse(value: float | None) -> None:
 def top_bands(model: ALSModel, k: int = 5) -> DataFrame:
     """For every training customer, the k bands with the highest predictions.
 
-    Every band of the training set is scored (there are at most 16 bands, so
-    the per-customer list is small and bounded), then the list is ordered by
-    prediction descending and band ascending - a deterministic tie-break - and
-    cut to k.  ``rank`` runs from 1.
+    Items are price bands, so the model has at most 16 band factor vectors -
+    a bound set by the band rule, not by the data, and checked here.  They are
+    embedded in the plan as a literal array, and every customer's factor
+    vector is scored against all of them inside one projection: no join, no
+    shuffle, work linear in the number of customers.  Scores are ordered by
+    prediction descending, then band ascending (a deterministic tie-break),
+    and cut to k; ``rank`` runs from 1.
     """
-    recs = model.recommendForAllUsers(len(PRICE_BAND_EDGES) + 1)
-    ordered = F.array_sort(
-        F.transform("recommendations", lambda r: F.struct(
-            (-r["rating"]).alias("neg"), r["priceId"].alias("priceId"), r["rating"].alias("rating"))),
-    )
-    top = recs.select("cid", F.posexplode(F.slice(ordered, 1, k)).alias("pos", "rec"))
+    max_bands = len(PRICE_BAND_EDGES) + 1
+    bands = model.itemFactors.orderBy("id").limit(max_bands + 1).collect()
+    if len(bands) > max_bands:
+        raise ValueError(f"the model has more than {max_bands} item factors; items must be price bands")
+    band_array = F.array(*[
+        F.struct(
+            F.lit(int(b["id"])).alias("priceId"),
+            F.array(*[F.lit(float(x)) for x in b["features"]]).alias("features"),
+        )
+        for b in bands
+    ])
+
+    def scored(band):
+        dot = F.aggregate(
+            F.zip_with(F.col("features"), band["features"], lambda u, v: u.cast("double") * v),
+            F.lit(0.0), lambda acc, x: acc + x,
+        ).cast("float")
+        return F.struct((-dot).alias("neg"), band["priceId"].alias("priceId"), dot.alias("prediction"))
+
+    ranked = F.slice(F.array_sort(F.transform(band_array, scored)), 1, k)
+    top = model.userFactors.select(F.col("id").alias("cid"), F.posexplode(ranked).alias("pos", "rec"))
     return top.select(
-        "cid",
+        F.col("cid").cast("int").alias("cid"),
         (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("rec.priceId").cast("int").alias("priceId"),
-        F.col("rec.rating").cast("float").alias("prediction"),
+        F.col("rec.prediction").alias("prediction"),
     )
 
 
@@ -128,7 +156,7 @@ def tune(train: DataFrame, ranks: Sequence[int] = (5, 10), reg_params: Sequence[
     Returns one row per grid point with its mean RMSE over the folds and a
     ``best`` flag on the lowest.
     """
-    als = als_estimator(seed=seed)
+    als = als_estimator(seed=seed, parallelism=int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     grid = ParamGridBuilder().addGrid(als.rank, list(ranks)).addGrid(als.regParam, list(reg_params)).build()
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="review_score", predictionCol="prediction")
     cv = CrossValidator(estimator=als, estimatorParamMaps=grid, evaluator=evaluator,

@@ -27,16 +27,21 @@ def distinct_counts(facts: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_counts(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of the two distinct counts.
-
-    ``rsd`` is the relative standard deviation; 0.01 keeps estimates within 5%
-    of the exact value with a very wide margin, while each task keeps a sketch
-    of a few kilobytes instead of the set of ids.
+def approx_distinct_counts(facts: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimates of the two distinct counts; nulls never count.
+
+    Each task folds its ids into a compact, mergeable sketch of 2^lg_config_k
+    buckets and only the sketches are shuffled, so the cost is one pass over
+    the rows whatever the number of distinct ids.  At the default 14 the
+    relative standard error is about 0.8%, which keeps estimates within 5% of
+    the exact count with a very wide margin (about six standard errors).
     """
+    def estimate(column: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)).cast("bigint")
+
     return facts.agg(
-        F.approx_count_distinct("customer_id", rsd).alias("number_customers"),
-        F.approx_count_distinct("order_id", rsd).alias("number_orders"),
+        estimate("customer_id").alias("number_customers"),
+        estimate("order_id").alias("number_orders"),
     )
 
 

@@ -8,6 +8,8 @@ a restart after a failure at any point - leaves the same tables and counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,23 +40,36 @@ def register_zones(spark: SparkSession, lake: Lake) -> DataFrame:
     )
 
 
+def _each_entity(step: Callable[[E.Entity], DataFrame]) -> dict[str, DataFrame]:
+    """Run ``step`` for the five entities as concurrent Spark jobs.
+
+    The five are independent, so their jobs share the cluster instead of
+    queueing behind each other; each one is still a parallel Spark job.
+    """
+    with ThreadPoolExecutor(max_workers=len(E.CORE)) as pool:
+        futures = {e.key: pool.submit(step, e) for e in E.CORE}
+        return {key: f.result() for key, f in futures.items()}
+
+
 def run_all(spark: SparkSession, lake: Lake) -> DataFrame:
     """Run every stage; return (table_name, row_count) for every table written."""
     written: dict[str, str] = {}
 
-    raw = {}
-    for e in E.CORE:
-        raw[e.key] = convert_to_parquet(
+    def convert(e: E.Entity) -> DataFrame:
+        return convert_to_parquet(
             spark, lake.landing_path(e.landing), lake.processing_path(e.raw),
             schema=e.schema, fmt=lake.landing_format,
         )
-        written[e.raw] = lake.processing_path(e.raw)
 
-    clean = {}
-    for e in E.CORE:
+    raw = _each_entity(convert)
+    written.update({e.raw: lake.processing_path(e.raw) for e in E.CORE})
+
+    def clean_one(e: E.Entity) -> DataFrame:
         write_parquet(cleaning.clean(e, raw[e.key]), lake.processing_path(e.clean))
-        clean[e.key] = read_parquet(spark, lake.processing_path(e.clean))
-        written[e.clean] = lake.processing_path(e.clean)
+        return read_parquet(spark, lake.processing_path(e.clean))
+
+    clean = _each_entity(clean_one)
+    written.update({e.clean: lake.processing_path(e.clean) for e in E.CORE})
 
     joined = facts.order_facts(
         clean["order_items"], clean["payments"], clean["reviews"], clean["orders"], clean["customers"]

@@ -10,6 +10,8 @@ lazy DataFrame for the caller to collect or write.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.columns import lenient_int
@@ -17,7 +19,7 @@ from ..functions.columns import price_band as band
 from ..operators import cleaning, facts, features, profiling, recommend, reports
 from ..sources import entities as E
 from ..sources.catalog import register_tables
-from ..sources.files import convert_to_parquet, publish, read_csv, read_parquet, write_csv, write_parquet
+from ..sources.files import convert_to_parquet, read_csv, read_parquet, write_csv, write_parquet
 from .lake import Lake
 from .session import ensure_checkpoint_dir
 
@@ -51,8 +53,17 @@ def publish_order_facts(spark: SparkSession, lake: Lake, source: DataFrame | Non
     """Write order facts to the processing zone, copy them to delivery, and
     write the recommender's interactions table from the stored facts."""
     df = source if source is not None else facts_plan(spark, lake)
-    stored = publish(spark, df, [lake.processing_path("order_facts"), lake.delivery_path("order_facts")])
-    write_parquet(facts.interactions(stored), lake.processing_path("interactions"))
+    write_parquet(df, lake.processing_path("order_facts"))
+    stored = read_parquet(spark, lake.processing_path("order_facts"))
+    # The delivery copy and the interactions both read the stored facts and
+    # are independent, so they run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        copies = [
+            pool.submit(write_parquet, stored, lake.delivery_path("order_facts")),
+            pool.submit(write_parquet, facts.interactions(stored), lake.processing_path("interactions")),
+        ]
+        for c in copies:
+            c.result()
     return stored
 
 
@@ -86,8 +97,12 @@ def publish_ratings(spark: SparkSession, lake: Lake, base: DataFrame, name: str
 
 
 def ratings_frame(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Ratings over all interactions in a private checkpoint (nothing published)."""
-    return features.ratings(interactions_frame(spark, lake)).checkpoint(eager=True)
+    """Ratings over all interactions (nothing published).
+
+    Its inputs - interactions and the customer index - are checkpointed, so
+    re-reading it is a cheap, deterministic join of stored data.
+    """
+    return features.ratings(interactions_frame(spark, lake))
 
 
 def fitted_model(spark: SparkSession, lake: Lake):

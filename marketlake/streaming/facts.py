@@ -34,19 +34,17 @@ from ..operators import cleaning, facts
 from ..sources import entities as E
 from .sources import file_stream
 
-_BATCH = "_batch"
-
-
-def _clean_schema(spark: SparkSession, entity: E.Entity) -> T.StructType:
-    return cleaning.clean(entity, spark.createDataFrame([], entity.schema)).schema
-
-
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(_BATCH, T.LongType(), True)])
+_BATCH = "batch"
 
 
 class FactsState:
-    """Folders of one incremental facts job under ``root``."""
+    """Folders of one incremental facts job under ``root``.
+
+    ``entities/batch=<id>/entity=<key>/`` holds each batch's clean rows (one
+    struct column per entity), ``touched/batch=<id>/`` the orders a batch
+    touched and ``versions/batch=<id>/`` their recomputed facts.  A replayed
+    batch replaces its own folders and nothing else.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -55,34 +53,32 @@ class FactsState:
     def path(self, *parts: str) -> str:
         return posixpath.join(self.root, *parts)
 
-    def _read(self, folder: str, schema: T.StructType) -> DataFrame:
-        return (
-            self.spark.read.schema(_with_batch(schema))
-            .option("recursiveFileLookup", "true")
-            .parquet(self.path(folder))
-        )
-
-    def _write(self, df: DataFrame, folder: str, batch_id: int) -> None:
-        df.withColumn(_BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            self.path(folder, f"{batch_id:012d}")
-        )
+    def _read(self, folder: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(folder))
 
-    def entity(self, entity: E.Entity) -> DataFrame:
-        """Every clean row of ``entity`` stored so far."""
-        return self._read(posixpath.join("entities", entity.key), _clean_schema(self.spark, entity)).drop(_BATCH)
+    def _write(self, df: DataFrame, folder: str, batch_id: int, partition_by: str | None = None) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(self.path(folder, f"{_BATCH}={batch_id}"))
 
-    def entity_batch(self, entity: E.Entity, batch_id: int) -> DataFrame:
-        return self._read(posixpath.join("entities", entity.key), _clean_schema(self.spark, entity)).where(
-            F.col(_BATCH) == batch_id
-        ).drop(_BATCH)
+    def entity(self, entity: E.Entity, batch_id: int | None = None) -> DataFrame:
+        """Clean rows of ``entity`` stored so far (or of one batch)."""
+        rows = self._read("entities").where(F.col("entity") == entity.key)
+        if batch_id is not None:
+            rows = rows.where(F.col(_BATCH) == batch_id)
+        return rows.select(f"{entity.key}.*")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch of envelopes and the facts versions it causes."""
+        cleaned = []
         for e in E.CORE:
-            rows = batch.where(F.col("entity") == e.key).select(f"{e.key}.*")
-            self._write(cleaning.clean(e, rows), posixpath.join("entities", e.key), batch_id)
+            rows = cleaning.clean(e, batch.where(F.col("entity") == e.key).select(f"{e.key}.*"))
+            cleaned.append(rows.select(F.lit(e.key).alias("entity"), F.struct(*rows.columns).alias(e.key)))
+        envelope = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), cleaned)
+        self._write(envelope, "entities", batch_id, partition_by="entity")
 
-        new = {e.key: self.entity_batch(e, batch_id) for e in E.CORE}
+        new = {e.key: self.entity(e, batch_id) for e in E.CORE}
         stored = {e.key: self.entity(e) for e in E.CORE}
         arrivals = reduce(DataFrame.unionAll, [
             new["order_items"].select("order_id"),
@@ -92,11 +88,8 @@ class FactsState:
             stored["orders"].join(new["customers"].select("customer_id").distinct(), "customer_id", "left_semi")
             .select("order_id"),
         ])
-        touched = arrivals.distinct()
-        self._write(touched, "touched", batch_id)
-        touched = self._read("touched", T.StructType([T.StructField("order_id", T.StringType())])).where(
-            F.col(_BATCH) == batch_id
-        ).select("order_id")
+        self._write(arrivals.distinct(), "touched", batch_id)
+        touched = self._read("touched").where(F.col(_BATCH) == batch_id).select("order_id")
 
         def pick(df: DataFrame) -> DataFrame:
             return df.join(touched, "order_id", "left_semi")
@@ -110,10 +103,8 @@ class FactsState:
 
     def current(self) -> DataFrame:
         """Current order facts: each order's most recent version."""
-        fact_schema = facts_schema(self.spark)
-        versions = self._read("versions", fact_schema)
-        touched = self._read("touched", T.StructType([T.StructField("order_id", T.StringType())]))
-        latest = touched.groupBy("order_id").agg(F.max(_BATCH).alias(_BATCH))
+        versions = self._read("versions")
+        latest = self._read("touched").groupBy("order_id").agg(F.max(_BATCH).alias(_BATCH))
         return versions.join(latest, ["order_id", _BATCH]).select(*facts.FACT_COLUMNS)
 
 

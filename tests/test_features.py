@@ -68,3 +68,24 @@ def test_ratings_sorted_in_storage(spark, small):
     rows = jobs.ratings(spark, small).collect()
     cids = [r["cid"] for r in rows]
     assert cids == sorted(cids)
+
+
+@pytest.mark.parametrize("n", [1, 7, 100, 333, 1000, 5000])
+@pytest.mark.parametrize("prefix_hex", [1, 3])
+def test_sample_equals_sorted_limit(spark, n, prefix_hex):
+    ids = F.col("id")
+    base = spark.range(3000).select(
+        # One customer holds a third of the rows; nulls and repeats elsewhere.
+        F.when(ids % 3 == 0, F.lit("hot")).when(ids % 97 == 0, F.lit(None))
+        .otherwise(F.format_string("c%04d", ids % 400)).alias("customer_id"),
+        F.when(ids % 50 == 0, F.lit(None)).when(ids % 71 == 0, F.lit(float("nan")))
+        .otherwise((ids % 13) * 2.5).alias("price"),
+        F.when(ids % 40 == 0, F.lit(None)).otherwise(ids % 6).cast("int").alias("review_score"),
+    )
+    brute = base.orderBy(
+        F.md5(F.coalesce(F.col("customer_id"), F.lit(""))).asc_nulls_first(),
+        F.col("customer_id").asc_nulls_first(), F.col("price").asc_nulls_first(),
+        F.col("review_score").asc_nulls_first(),
+    ).limit(n)
+    got = features.model_input_sample(base.repartition(5), n=n, prefix_hex=prefix_hex)
+    assert bag(got.collect()) == bag(brute.collect())

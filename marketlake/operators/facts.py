@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from . import skew
 from .cleaning import (
     CLEAN_CUSTOMERS_SQL,
     CLEAN_ORDER_ITEMS_SQL,
@@ -70,12 +71,36 @@ def order_facts(
     reviews: DataFrame,
     orders: DataFrame,
     customers: DataFrame,
+    hot_orders: list | None = None,
+    salts: int | None = None,
+    hot_customers: list | None = None,
 ) -> DataFrame:
-    """Build the 14-column order facts from the five clean entities."""
-    joined = join_customers(
-        join_orders(join_reviews(join_payments(items, payments), reviews), orders), customers
-    )
-    return joined.select(*FACT_COLUMNS)
+    """Build the 14-column order facts from the five clean entities.
+
+    ``hot_orders`` lists order ids with a large share of the items (see
+    ``skew.hot_keys``).  Their items are spread over ``salts`` tasks and their
+    payments, reviews and orders repeated per salt; the three order joins then
+    share the (order_id, salt) partitioning, and the rows are the same as
+    without salting.  ``hot_customers`` does the same for the customer join
+    (one corporate account may place a large share of all orders).
+    """
+    n = salts or int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if hot_orders:
+        keys = ["order_id", skew.SALT]
+        spread = [skew.spread_right(t, "order_id", hot_orders, n) for t in (payments, reviews, orders)]
+        left = skew.salt_left(items, "order_id", hot_orders, n)
+        joined = (
+            left.join(spread[0], keys, "left").join(spread[1], keys, "left").join(spread[2], keys, "left")
+            .drop(skew.SALT)
+        )
+    else:
+        joined = join_orders(join_reviews(join_payments(items, payments), reviews), orders)
+    if hot_customers:
+        keys = ["customer_id", skew.SALT]
+        left = skew.salt_left(joined, "customer_id", hot_customers, n)
+        right = skew.spread_right(customers, "customer_id", hot_customers, n)
+        return left.join(right, keys, "left").select(*FACT_COLUMNS)
+    return join_customers(joined, customers).select(*FACT_COLUMNS)
 
 
 def interactions(facts: DataFrame) -> DataFrame:

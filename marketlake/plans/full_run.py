@@ -15,11 +15,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, facts, recommend
+from ..operators import cleaning, recommend
 from ..sources import entities as E
 from ..sources.catalog import register_tables
-from ..sources.files import convert_to_parquet, publish, read_parquet, write_parquet
-from .jobs import lake_for, publish_ratings
+from ..sources.files import convert_to_parquet, read_parquet, write_parquet
+from .jobs import facts_from_clean, lake_for, publish_order_facts, publish_ratings
 from .lake import Lake
 
 
@@ -71,12 +71,8 @@ def run_all(spark: SparkSession, lake: Lake) -> DataFrame:
     clean = _each_entity(clean_one)
     written.update({e.clean: lake.processing_path(e.clean) for e in E.CORE})
 
-    joined = facts.order_facts(
-        clean["order_items"], clean["payments"], clean["reviews"], clean["orders"], clean["customers"]
-    )
-    stored_facts = publish(spark, joined, [lake.processing_path("order_facts"), lake.delivery_path("order_facts")])
+    publish_order_facts(spark, lake, facts_from_clean(clean))
     written["order_facts"] = lake.processing_path("order_facts")
-    write_parquet(facts.interactions(stored_facts), lake.processing_path("interactions"))
     written["interactions"] = lake.processing_path("interactions")
 
     base = read_parquet(spark, lake.processing_path("interactions"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.columns import lenient_int
 from ..functions.columns import price_band as band
-from ..operators import cleaning, facts, features, profiling, recommend, reports
+from ..operators import cleaning, facts, features, profiling, recommend, reports, skew
 from ..sources import entities as E
 from ..sources.catalog import register_tables
 from ..sources.files import convert_to_parquet, read_csv, read_parquet, write_csv, write_parquet
@@ -43,10 +43,22 @@ def clean_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     return {e.key: cleaning.clean(e, raw_table(spark, lake, e)) for e in E.CORE}
 
 
-def facts_plan(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Order facts as one lazy plan from the landing exports (nothing stored)."""
-    t = clean_tables(spark, lake)
-    return facts.order_facts(t["order_items"], t["payments"], t["reviews"], t["orders"], t["customers"])
+def facts_plan(spark: SparkSession, lake: Lake, spread_hot_keys: bool = True) -> DataFrame:
+    """Order facts as one lazy plan from the landing exports (nothing stored).
+
+    With ``spread_hot_keys``, samples first find order ids holding a large
+    share of the items and customer ids holding a large share of the orders,
+    and the joins spread those keys over many tasks.
+    """
+    return facts_from_clean(clean_tables(spark, lake), spread_hot_keys)
+
+
+def facts_from_clean(t: dict[str, DataFrame], spread_hot_keys: bool = True) -> DataFrame:
+    """Order facts from the five clean entities, keyed by entity key."""
+    hot_orders = skew.hot_keys(t["order_items"], "order_id") if spread_hot_keys else []
+    hot_customers = skew.hot_keys(t["orders"], "customer_id") if spread_hot_keys else []
+    return facts.order_facts(t["order_items"], t["payments"], t["reviews"], t["orders"], t["customers"],
+                             hot_orders=hot_orders, hot_customers=hot_customers)
 
 
 def publish_order_facts(spark: SparkSession, lake: Lake, source: DataFrame | None = None) -> DataFrame:

@@ -105,3 +105,38 @@ def test_schema_and_preview(spark, small):
 
 def test_csv_export_round_trip(spark, odd):
     assert_same(jobs.csv_export_order_facts(spark, odd), odd, facts.ORDER_FACTS_SQL)
+
+
+def test_salted_joins_equal_plain_joins(spark):
+    from marketlake.operators import skew
+
+    ids = F.col("id")
+    # A made-up hot order holding a third of the items, with repeated rows.
+    items = spark.range(3000).select(
+        F.when(ids % 3 == 0, F.lit("HOT")).otherwise(F.format_string("o%03d", ids % 400)).alias("order_id"),
+        F.format_string("p%d", ids % 7).alias("product_id"), (ids % 5).cast("double").alias("price"),
+        F.lit(1.0).alias("freight_value"), ((ids % 5) + 1).cast("double").alias("price_total"))
+    keys = spark.range(400).select(F.format_string("o%03d", "id").alias("order_id")).unionAll(
+        spark.createDataFrame([("HOT",), ("o999",)], "order_id string"))
+    payments = keys.where("order_id <> 'o007'").select(
+        "order_id", F.lit("card").alias("payment_type"), F.lit(3.0).alias("payment_value")).unionAll(
+        spark.createDataFrame([("HOT", "voucher", 1.0), ("HOT", "voucher", 1.0)], payments_schema()))
+    reviews = keys.where("order_id <> 'o011'").select(
+        F.concat("order_id", F.lit("-r")).alias("review_id"), "order_id", F.lit(4).alias("review_score"))
+    orders = keys.select("order_id", F.lit("c1").alias("customer_id"), F.lit("delivered").alias("order_status"))
+    customers = spark.createDataFrame([("c1", "u1", 1, "SP")], "customer_id string, customer_unique_id string, "
+                                      "customer_zip_code_prefix int, customer_state string")
+    hot = skew.hot_keys(items, "order_id", share=0.05, fraction=0.5)
+    assert hot == ["HOT"]
+    assert skew.hot_keys(items, "order_id", fraction=0.5, min_sampled=10_000) == []
+    plain = facts.order_facts(items, payments, reviews, orders, customers)
+    salted = facts.order_facts(items.repartition(4), payments, reviews, orders, customers, hot_orders=hot, salts=5)
+    assert bag(salted.collect()) == bag(plain.collect())
+    both = facts.order_facts(items.repartition(4), payments, reviews, orders, customers, hot_orders=hot,
+                             salts=3, hot_customers=["c1", "c9"])
+    assert bag(both.collect()) == bag(plain.collect())
+    assert skew.hot_keys(items.where("order_id <> 'HOT'"), "order_id", share=0.05, fraction=0.5) == []
+
+
+def payments_schema():
+    return "order_id string, payment_type string, payment_value double"

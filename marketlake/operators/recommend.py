@@ -43,8 +43,20 @@ def split_labels(ratings: DataFrame, seed: int = SEED, train_percent: int = TRAI
     )
 
 
-def train_test_split(ratings: DataFrame, seed: int = SEED, train_percent: int = TRAIN_PERCENT):
-    """(train, test): disjoint, together all of ``ratings``, about 80/20."""
+def train_test_split(ratings: DataFrame, seed: int = SEED, train_percent: int = TRAIN_PERCENT,
+                     method: str = "hash"):
+    """(train, test): disjoint, together all of ``ratings``, about 80/20.
+
+    ``method="hash"`` (the default) labels each triple by its hash, so the
+    split is the same on every run and partitioning.  ``method="random"`` uses
+    ``randomSplit``, whose result moves when the partitioning does.
+    """
+    if method == "random":
+        fraction = train_percent / 100
+        train, test = ratings.randomSplit([fraction, 1 - fraction], seed=seed)
+        return train, test
+    if method != "hash":
+        raise ValueError(f"unknown split method: {method}")
     labelled = split_labels(ratings, seed, train_percent)
 
     def part(name: str) -> DataFrame:

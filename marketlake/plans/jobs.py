@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.columns import lenient_int
 from ..functions.columns import price_band as band
-from ..operators import cleaning, facts, features, profiling, recommend, reports, skew
+from ..operators import cleaning, facts, features, profiling, recommend, reports, sales, skew
 from ..sources import entities as E
 from ..sources.catalog import register_tables
 from ..sources.files import convert_to_parquet, read_csv, read_parquet, write_csv, write_parquet
@@ -288,6 +288,21 @@ def csv_export_order_facts(spark: SparkSession, landing: str) -> DataFrame:
     return read_csv(spark, path, schema=df.schema, multi_line=True)
 
 
+def category_revenue(spark: SparkSession, landing: str) -> DataFrame:
+    """Item lines, orders, revenue and freight per product category."""
+    lake = lake_for(spark, landing)
+    items = cleaning.clean(E.ORDER_ITEMS, raw_table(spark, lake, E.ORDER_ITEMS))
+    return sales.category_revenue(
+        items, raw_table(spark, lake, E.PRODUCTS), raw_table(spark, lake, E.CATEGORY_TRANSLATION)
+    )
+
+
+def delivery_delay_by_state(spark: SparkSession, landing: str) -> DataFrame:
+    """Delivered and late orders and mean delivery days per customer state."""
+    lake = lake_for(spark, landing)
+    return sales.delivery_delay_by_state(raw_table(spark, lake, E.ORDERS), raw_table(spark, lake, E.CUSTOMERS))
+
+
 # ---------------------------------------------------------------- recommender
 
 

@@ -82,7 +82,7 @@ REVIEWS = Entity(
     "review_answer_timestamp timestamp",
 )
 
-# Reference data that is profiled but never joined.
+# Lookup tables that are profiled but never joined.
 PRODUCTS = Entity(
     key="products",
     landing="products",

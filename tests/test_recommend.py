@@ -23,6 +23,9 @@ def test_split_disjoint_complete_and_stable(spark):
     assert 0.75 < len(a) / (len(a) + len(b)) < 0.85
     again, _ = recommend.train_test_split(ratings.repartition(13))
     assert bag(again.collect()) == a
+    r_train, r_test = recommend.train_test_split(ratings, method="random")
+    ra, rb = bag(r_train.collect()), bag(r_test.collect())
+    assert not set(ra) & set(rb) and sorted(ra + rb) == sorted(a + b)
 
 
 def _planted(spark, users=60, bands=8, seed=7):

@@ -1,11 +1,11 @@
 """Hot keys: finding them and spreading them over many tasks.
 
 A join shuffles rows by key, so one key holding a large share of the rows
-lands in one task.  ``hot_keys`` finds such keys from a sample; a key counts
-as hot when it holds at least ``share`` of the sampled rows - by default
-twice the share of an average shuffle partition, but never less than 0.1% -
-so there are at most ``1 / share`` (at most 1,000) of them and the list stays
-small whatever the data size.
+lands in one task.  ``hot_keys`` finds such keys in one pass; a key counts as
+hot when it holds at least ``share`` of the rows - by default twice the share
+of an average shuffle partition, but never less than 0.1% - so there are at
+most about ``1 / share`` (about 1,000) of them and the list stays small
+whatever the data size.
 
 ``salt_left`` and ``spread_right`` then salt a join: the big side's rows of a
 hot key get a salt from 0 to ``salts - 1`` by their position (rows that are
@@ -24,32 +24,28 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    share: float | None = None,
-    fraction: float = 0.01,
-    min_sampled: int = 10,
-    seed: int = 7,
-) -> list:
-    """Keys holding at least ``share`` of a ``fraction`` sample of ``df``'s rows.
+def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
+    """Keys that may hold at least ``share`` of ``df``'s rows.
 
-    A key must also appear at least ``min_sampled`` times in the sample, so a
-    tiny sample does not promote a key by chance.
+    One pass of Spark's frequent-items aggregate finds candidates: each task
+    keeps at most ``1 / share`` counters, so the list is bounded whatever the
+    data size, and every key above the share is among them.  A second pass
+    counts the candidates exactly (one counter per candidate) and keeps those
+    really above the share.
     """
     if share is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         share = max(0.001, 2.0 / partitions)
-    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    stats = counts.agg(F.sum("_n").alias("_total")).first()
-    total = stats["_total"] if stats is not None else None
-    if not total:
+    keys = df.select(key)
+    row = keys.freqItems([key], support=share).first()
+    candidates = [k for k in (row[0] if row is not None else []) if k is not None]
+    if not candidates:
         return []
-    limit = int(1 / share) + 1
-    threshold = max(share * total, min_sampled)
-    rows = counts.where(F.col("_n") >= F.lit(threshold)).limit(limit).collect()
-    return [r[key] for r in rows]
+    counts = keys.agg(
+        F.count(F.lit(1)).alias("_total"),
+        *[F.count_if(F.col(key) == F.lit(c)).alias(f"_c{i}") for i, c in enumerate(candidates)],
+    ).first()
+    return [c for i, c in enumerate(candidates) if counts[f"_c{i}"] >= share * counts["_total"]]
 
 
 def _is_hot(key: str, hot: list) -> Column:

@@ -2,7 +2,7 @@
 
 The landing folder holds the marketplace's exports, one Parquet file per
 entity (``customers.parquet``, ``shop_orders.parquet``, ...).  Processing and
-delivery zones live under the session's lake root (``marketlake.lake.root``,
+delivery zones live under the session's lake root (``spark.marketlake.lakeRoot``,
 by default inside the shared checkpoint folder).  Jobs that must store a table
 replace it whole and return it read back from storage; the others return a
 lazy DataFrame for the caller to collect or write.

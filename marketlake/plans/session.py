@@ -13,7 +13,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Session setting naming the root folder of the storage zones.
-LAKE_ROOT_CONF = "marketlake.lake.root"
+LAKE_ROOT_CONF = "spark.marketlake.lakeRoot"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -42,7 +42,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def lake_root(spark: SparkSession) -> str:
     """Root folder of the landing, processing and delivery zones of this session.
 
-    Taken from ``marketlake.lake.root``; otherwise a folder per application
+    Taken from ``spark.marketlake.lakeRoot``; otherwise a folder per application
     under ``marketlake`` in the shared checkpoint folder, so that concurrent
     applications never share stream progress or half-written tables.
     """

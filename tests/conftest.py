@@ -42,7 +42,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("marketlake.lake.root", os.path.join(scratch, "lake"))
+        .config("spark.marketlake.lakeRoot", os.path.join(scratch, "lake"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

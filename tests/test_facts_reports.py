@@ -126,16 +126,15 @@ def test_salted_joins_equal_plain_joins(spark):
     orders = keys.select("order_id", F.lit("c1").alias("customer_id"), F.lit("delivered").alias("order_status"))
     customers = spark.createDataFrame([("c1", "u1", 1, "SP")], "customer_id string, customer_unique_id string, "
                                       "customer_zip_code_prefix int, customer_state string")
-    hot = skew.hot_keys(items, "order_id", share=0.05, fraction=0.5)
+    hot = skew.hot_keys(items, "order_id", share=0.2)
     assert hot == ["HOT"]
-    assert skew.hot_keys(items, "order_id", fraction=0.5, min_sampled=10_000) == []
     plain = facts.order_facts(items, payments, reviews, orders, customers)
     salted = facts.order_facts(items.repartition(4), payments, reviews, orders, customers, hot_orders=hot, salts=5)
     assert bag(salted.collect()) == bag(plain.collect())
     both = facts.order_facts(items.repartition(4), payments, reviews, orders, customers, hot_orders=hot,
                              salts=3, hot_customers=["c1", "c9"])
     assert bag(both.collect()) == bag(plain.collect())
-    assert skew.hot_keys(items.where("order_id <> 'HOT'"), "order_id", share=0.05, fraction=0.5) == []
+    assert skew.hot_keys(items.where("order_id <> 'HOT'"), "order_id", share=0.2) == []
 
 
 def payments_schema():

@@ -16,6 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, recommend
+from ..operators.cleaning import (
+    CLEAN_CUSTOMERS_SQL,
+    CLEAN_ORDER_ITEMS_SQL,
+    CLEAN_ORDERS_SQL,
+    CLEAN_PAYMENTS_SQL,
+    CLEAN_REVIEWS_SQL,
+)
+from ..operators.facts import ORDER_FACTS_SQL
+from ..operators.features import CUSTOMER_INDEX_SQL, RATINGS_SQL
+from ..operators.recommend import TRAIN_TEST_SPLIT_SQL
 from ..sources import entities as E
 from ..sources.catalog import register_tables
 from ..sources.files import convert_to_parquet, read_parquet, write_parquet
@@ -108,3 +118,46 @@ def register_tables_job(spark: SparkSession, landing: str) -> DataFrame:
     lake = lake_for(spark, landing)
     run_all(spark, lake)
     return register_zones(spark, lake)
+
+
+# --- Row counts of a run as DuckDB SQL over the raw tables, for tests. -------
+
+def _run_counts_sql(with_database: bool) -> str:
+    sources = {
+        "raw_customers": "SELECT * FROM customers",
+        "raw_orders": "SELECT * FROM shop_orders",
+        "raw_order_items": "SELECT * FROM order_items",
+        "raw_payments": "SELECT * FROM order_payments",
+        "raw_reviews": "SELECT * FROM order_reviews",
+        "customers": CLEAN_CUSTOMERS_SQL,
+        "orders": CLEAN_ORDERS_SQL,
+        "order_items": CLEAN_ORDER_ITEMS_SQL,
+        "payments": CLEAN_PAYMENTS_SQL,
+        "reviews": CLEAN_REVIEWS_SQL,
+        "order_facts": ORDER_FACTS_SQL,
+        "interactions": ORDER_FACTS_SQL,
+    }
+    delivery = {
+        "order_facts": ORDER_FACTS_SQL,
+        "customer_index": CUSTOMER_INDEX_SQL,
+        "ratings": RATINGS_SQL,
+        "predictions": f"""
+            SELECT * FROM ({RATINGS_SQL}) r
+            WHERE r.cid IN (SELECT cid FROM ({TRAIN_TEST_SPLIT_SQL}) WHERE split = 'train')
+              AND r.priceId IN (SELECT priceId FROM ({TRAIN_TEST_SPLIT_SQL}) WHERE split = 'train')""",
+    }
+    parts = []
+    if with_database:
+        for db, tables in (("processing_zone", sources), ("delivery_zone", delivery)):
+            for name, sql in tables.items():
+                parts.append(f"SELECT '{db}' AS database, '{name}' AS table_name, count(*) AS row_count FROM ({sql})")
+    else:
+        merged = {**sources, **{k: v for k, v in delivery.items() if k != "order_facts"}}
+        for name, sql in merged.items():
+            parts.append(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})")
+    return "\nUNION ALL\n".join(parts)
+
+
+RUN_ALL_SQL = _run_counts_sql(with_database=False)
+
+REGISTER_TABLES_SQL = _run_counts_sql(with_database=True)

@@ -1,7 +1,8 @@
 import os
 
-from marketlake.plans.full_run import register_tables_job, run_all_job
+from marketlake.plans.full_run import REGISTER_TABLES_SQL, RUN_ALL_SQL, register_tables_job, run_all_job
 from marketlake.sources import entities as E
+from tests.conftest import assert_same
 from tests.fixtures import write_landing
 
 
@@ -22,3 +23,8 @@ def test_register_tables_counts_by_name(spark, scratch):
     got = {(r["database"], r["table_name"]): r["row_count"] for r in rows}
     assert len(got) == 16
     assert got[("processing_zone", "order_facts")] == got[("delivery_zone", "order_facts")] == 23
+
+
+def test_run_counts_match_sql(spark, odd):
+    assert_same(run_all_job(spark, odd), odd, RUN_ALL_SQL)
+    assert_same(register_tables_job(spark, odd), odd, REGISTER_TABLES_SQL)

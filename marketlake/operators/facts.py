@@ -17,6 +17,7 @@ corporate customer places a large share of all orders).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from . import skew
 from .cleaning import (
@@ -27,6 +28,8 @@ from .cleaning import (
     CLEAN_REVIEWS_SQL,
 )
 
+_POSITION = "_position"
+
 FACT_COLUMNS = (
     "customer_id",
     "order_id",
@@ -77,6 +80,8 @@ def order_facts(
 ) -> DataFrame:
     """Build the 14-column order facts from the five clean entities.
 
+    ``items`` should come straight from storage (a scan, filters and
+    projections), as the salts use each item's position in its partition.
     ``hot_orders`` lists order ids with a large share of the items (see
     ``skew.hot_keys``).  Their items are spread over ``salts`` tasks and their
     payments, reviews and orders repeated per salt; the three order joins then
@@ -84,20 +89,29 @@ def order_facts(
     without salting.  ``hot_customers`` does the same for the customer join
     (one corporate account may place a large share of all orders).
     """
+    if not hot_orders and not hot_customers:
+        joined = join_customers(
+            join_orders(join_reviews(join_payments(items, payments), reviews), orders), customers
+        )
+        return joined.select(*FACT_COLUMNS)
+
     n = salts or int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Salts come from each item's position at the scan, carried through the
+    # joins, so a re-run task always salts a row the same way.
+    positioned = items.withColumn(_POSITION, skew.scan_position())
     if hot_orders:
         keys = ["order_id", skew.SALT]
         spread = [skew.spread_right(t, "order_id", hot_orders, n) for t in (payments, reviews, orders)]
-        left = skew.salt_left(items, "order_id", hot_orders, n)
+        left = skew.salt_left(positioned, "order_id", hot_orders, n, F.col(_POSITION))
         joined = (
             left.join(spread[0], keys, "left").join(spread[1], keys, "left").join(spread[2], keys, "left")
             .drop(skew.SALT)
         )
     else:
-        joined = join_orders(join_reviews(join_payments(items, payments), reviews), orders)
+        joined = join_orders(join_reviews(join_payments(positioned, payments), reviews), orders)
     if hot_customers:
         keys = ["customer_id", skew.SALT]
-        left = skew.salt_left(joined, "customer_id", hot_customers, n)
+        left = skew.salt_left(joined, "customer_id", hot_customers, n, F.xxhash64(_POSITION))
         right = skew.spread_right(customers, "customer_id", hot_customers, n)
         return left.join(right, keys, "left").select(*FACT_COLUMNS)
     return join_customers(joined, customers).select(*FACT_COLUMNS)

@@ -17,13 +17,13 @@ from . import skew
 from .cleaning import CLEAN_ORDER_ITEMS_SQL
 
 
-def _salted_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def _salted_left_join(left: DataFrame, right: DataFrame, key: str, spread_by) -> DataFrame:
     """Left join on ``key``, with the left side's hot keys spread over tasks."""
     hot = skew.hot_keys(left, key)
     if not hot:
         return left.join(right, key, "left")
     n = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return skew.salt_left(left, key, hot, n).join(
+    return skew.salt_left(left, key, hot, n, spread_by).join(
         skew.spread_right(right, key, hot, n), [key, skew.SALT], "left"
     ).drop(skew.SALT)
 
@@ -37,7 +37,8 @@ def category_revenue(items: DataFrame, products: DataFrame, translation: DataFra
     a translation keep a null English name.  Largest revenue first.
     """
     product_category = products.select("product_id", "product_category_name")
-    with_category = _salted_left_join(items, product_category, "product_id")
+    # Items come straight from storage, so their scan position is stable.
+    with_category = _salted_left_join(items, product_category, "product_id", skew.scan_position())
     named = with_category.join(translation, "product_category_name", "left")
     return (
         named.groupBy("product_category_name", "product_category_name_english")
@@ -75,7 +76,8 @@ def delivery_delay_by_state(orders: DataFrame, customers: DataFrame) -> DataFram
     states = customers.where(F.col("customer_id").isNotNull()).select(
         "customer_id", F.upper(F.trim(F.col("customer_state"))).alias("customer_state")
     ).distinct()
-    joined = _salted_left_join(delivered, states, "customer_id")
+    # Delivered orders are distinct rows here, so their content hash spreads them.
+    joined = _salted_left_join(delivered, states, "customer_id", skew.content_hash(delivered))
     seconds = F.col("order_delivered_customer_date").cast("double") - F.col("order_purchase_timestamp").cast(
         "double"
     )

@@ -8,9 +8,17 @@ most about ``1 / share`` (about 1,000) of them and the list stays small
 whatever the data size.
 
 ``salt_left`` and ``spread_right`` then salt a join: the big side's rows of a
-hot key get a salt from 0 to ``salts - 1`` by their position (rows that are
-identical copies still spread), while the other side's rows of that key are
-repeated once per salt.  Joining on (key, salt) pairs each left row with each
+hot key get a salt from 0 to ``salts - 1`` from a spreading value, while the
+other side's rows of that key are repeated once per salt.
+
+The spreading value must be the same whenever a task is re-run, or a retried
+task could send a row to another salt than the first attempt did:
+
+* ``scan_position`` - a row's position in its input partition - is stable for
+  rows read straight from storage, and it spreads identical copies too; take
+  it right after the scan and carry it through later joins.
+* ``content_hash`` is stable anywhere, but puts identical rows together, so
+  use it only on rows already made distinct.  Joining on (key, salt) pairs each left row with each
 matching right row exactly once - the result is the unsalted join's - but the
 hot key is now spread over ``salts`` tasks.  Keys that are not hot keep salt
 0 and are not repeated.
@@ -52,10 +60,20 @@ def _is_hot(key: str, hot: list) -> Column:
     return F.col(key).isin(hot)
 
 
-def salt_left(df: DataFrame, key: str, hot: list, salts: int) -> DataFrame:
-    """Add ``_salt``: 0 for ordinary keys, position modulo ``salts`` for hot keys."""
-    position = F.monotonically_increasing_id()
-    return df.withColumn(SALT, F.when(_is_hot(key, hot), F.pmod(position, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
+def scan_position() -> Column:
+    """A row's position in its partition; stable for rows read straight from storage."""
+    return F.monotonically_increasing_id()
+
+
+def content_hash(df: DataFrame) -> Column:
+    """A hash of all of a row's values; stable anywhere, equal for identical rows."""
+    return F.xxhash64(*[F.col(c) for c in df.columns])
+
+
+def salt_left(df: DataFrame, key: str, hot: list, salts: int, spread_by: Column) -> DataFrame:
+    """Add ``_salt``: 0 for ordinary keys, ``spread_by`` modulo ``salts`` for hot keys."""
+    salt = F.when(_is_hot(key, hot), F.pmod(spread_by, F.lit(salts))).otherwise(F.lit(0))
+    return df.withColumn(SALT, salt.cast("int"))
 
 
 def spread_right(df: DataFrame, key: str, hot: list, salts: int) -> DataFrame:

@@ -32,6 +32,11 @@ def landing_file(root: str, name: str, fmt: str = "parquet") -> str:
     return posixpath.join(root.rstrip("/"), f"{name}.{fmt}")
 
 
+def zone_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` stored under a zone root (any file-system URI)."""
+    return read_parquet(spark, table_path(root, name))
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Scan a Parquet table; with a schema, read exactly those columns and types."""
     reader = spark.read

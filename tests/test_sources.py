@@ -1,7 +1,15 @@
 import os
 
 from marketlake.sources import entities as E
-from marketlake.sources.files import convert_to_parquet, read_csv, read_parquet, write_csv, write_parquet
+from marketlake.sources.files import (
+    convert_to_parquet,
+    publish,
+    read_csv,
+    read_parquet,
+    write_csv,
+    write_parquet,
+    zone_table,
+)
 from tests.conftest import bag
 
 
@@ -53,3 +61,11 @@ def test_write_parquet_replaces(spark, scratch):
     write_parquet(spark.range(10), path)
     write_parquet(spark.range(4), path)
     assert read_parquet(spark, path).count() == 4
+
+
+def test_publish_to_two_zones(spark, scratch):
+    df = spark.range(7).withColumnRenamed("id", "x")
+    first, second = os.path.join(scratch, "processing"), os.path.join(scratch, "delivery")
+    stored = publish(spark, df, [os.path.join(first, "t"), os.path.join(second, "t")])
+    assert stored.count() == 7
+    assert bag(zone_table(spark, second, "t").collect()) == bag(zone_table(spark, first, "t").collect())

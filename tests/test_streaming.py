@@ -101,3 +101,32 @@ def test_stream_jobs_rerun_stable(spark, small):
     n1 = stream_jobs.stream_ingest_reviews(spark, small).count()
     n2 = stream_jobs.stream_ingest_reviews(spark, small).count()
     assert n1 == n2 == spark.read.parquet(os.path.join(small, "order_reviews.parquet")).count()
+
+
+def test_stream_order_facts_across_restarts(spark, scratch, odd):
+    """Items and reviews land first; orders, customers and payments in a later run."""
+    landing = os.path.join(scratch, "landing")
+    state_root, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
+    early = (E.ORDER_ITEMS, E.REVIEWS)
+
+    def land(entities, prefix):
+        for e in entities:
+            raw = spark.read.schema(e.schema).parquet(os.path.join(odd, f"{e.landing}.parquet"))
+            part = raw.where(F.abs(F.hash(*raw.columns)) % 2 == (0 if prefix == "a" else 1))
+            folder = os.path.join(landing, e.landing)
+            _split_into_files(part, folder, 2, prefix)
+            _move_files_up(folder)
+
+    # Every entity folder must exist before the stream starts.
+    for e in E.CORE:
+        os.makedirs(os.path.join(landing, e.landing), exist_ok=True)
+    land(early, "a")
+    finish(stream_facts.maintain_order_facts(spark, landing, state_root, ckpt, max_files_per_trigger=1))
+    provisional = stream_facts.FactsState(spark, state_root).current()
+    assert provisional.where(F.col("order_status").isNotNull()).count() == 0
+    land(E.CORE, "b")
+    land([e for e in E.CORE if e not in early], "a")
+    finish(stream_facts.maintain_order_facts(spark, landing, state_root, ckpt, max_files_per_trigger=2))
+    current = stream_facts.FactsState(spark, state_root).current()
+    expected = jobs.facts_plan(spark, jobs.lake_for(spark, odd))
+    assert bag(current.collect()) == bag(expected.collect())

@@ -80,7 +80,7 @@ def rating_inputs(base: DataFrame) -> DataFrame:
 
     A null score becomes 0, a null or NaN price becomes 0 (band 1).
     """
-    price = F.when(F.col("price").isNull() | F.isnan("price"), F.lit(0.0)).otherwise(F.col("price"))
+    price = F.coalesce(F.nanvl(F.col("price").cast("double"), F.lit(0.0)), F.lit(0.0))
     return base.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
         price_band(price).alias("priceId"),

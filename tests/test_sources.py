@@ -69,3 +69,27 @@ def test_publish_to_two_zones(spark, scratch):
     stored = publish(spark, df, [os.path.join(first, "t"), os.path.join(second, "t")])
     assert stored.count() == 7
     assert bag(zone_table(spark, second, "t").collect()) == bag(zone_table(spark, first, "t").collect())
+
+
+def test_csv_scan_edges(spark, scratch):
+    folder = os.path.join(scratch, "edges")
+    os.makedirs(folder)
+    # Made-up rows: a zip with a leading zero, a quoted empty field, a quoted
+    # line break and a doubled quote before a comma.
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as f:
+        f.write('id,zip,note\n')
+        f.write('a,01234,"plain"\n')
+        f.write('b,20000,""\n')
+        f.write('c,30000,"two\nlines"\n')
+        f.write('d,40000,"say ""hi"", twice"\n')
+    inferred = read_csv(spark, folder, multi_line=True)
+    assert dict(inferred.dtypes)["zip"] == "int"
+    rows = {r["id"]: r for r in inferred.collect()}
+    assert rows["a"]["zip"] == 1234
+    assert rows["b"]["note"] is None
+    assert rows["c"]["note"] == "two\nlines"
+    assert rows["d"]["note"] == 'say "hi", twice'
+    kept = read_csv(spark, folder, schema="id string, zip string, note string", multi_line=True)
+    assert {r["id"]: r["zip"] for r in kept.collect()}["a"] == "01234"
+    split = read_csv(spark, folder, schema="id string, zip string, note string")
+    assert split.count() == 5

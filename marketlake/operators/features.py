@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from ..functions.columns import price_band, price_band_sql
 from .facts import INTERACTIONS_SQL
 from .indexing import dense_index, dense_index_sql
+from .skew import fits_few_partitions
 
 # The recommender's model input is capped at this many interaction rows.
 SAMPLE_ROWS = 50_000
@@ -33,7 +34,8 @@ def model_input_sample(interactions: DataFrame, n: int = SAMPLE_ROWS, prefix_hex
     A plain ``orderBy(...).limit(n)`` would merge every task's best ``n`` rows
     in one final task, which grows with the number of input tasks.  Instead:
 
-    1. Count rows per bucket of the digest's first ``prefix_hex`` hex digits
+    1. Unless the input fits in a couple of partitions anyway, count rows per
+       bucket of the digest's first ``prefix_hex`` hex digits
        (at most 16**prefix_hex rows, aggregated map-side) and find the first
        bucket where the running count reaches ``n``.
     2. Keep only rows up to that bucket - a filter, no shuffle.
@@ -52,13 +54,17 @@ def model_input_sample(interactions: DataFrame, n: int = SAMPLE_ROWS, prefix_hex
         F.col("review_score").asc_nulls_first(),
     ]
 
-    histogram = keyed.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_rows"))
-    # At most 16**prefix_hex histogram rows: a window over all of them is bounded.
-    running = F.sum("_rows").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))
-    cut = histogram.select("_bucket", running.alias("_running")).where(F.col("_running") >= n).agg(
-        F.min("_bucket")
-    ).first()[0]
-    candidates = keyed if cut is None else keyed.where(bucket <= F.lit(cut))
+    if fits_few_partitions(interactions):
+        # The top-n merge of an input this small is small too.
+        candidates = keyed
+    else:
+        histogram = keyed.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_rows"))
+        # At most 16**prefix_hex histogram rows: a window over all of them is bounded.
+        running = F.sum("_rows").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))
+        cut = histogram.select("_bucket", running.alias("_running")).where(F.col("_running") >= n).agg(
+            F.min("_bucket")
+        ).first()[0]
+        candidates = keyed if cut is None else keyed.where(bucket <= F.lit(cut))
 
     collapsed = candidates.groupBy("_digest", "customer_id", "price", "review_score").agg(
         F.count(F.lit(1)).alias("_copies")

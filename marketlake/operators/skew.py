@@ -32,15 +32,34 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
+def fits_few_partitions(df: DataFrame, partitions: int = 2) -> bool:
+    """Whether the optimizer estimates ``df`` at most ``partitions`` shuffle partitions big.
+
+    Spreading keys cannot help an input that fits in a couple of tasks.  The
+    estimate is the one Spark uses to choose broadcast joins; when it is not
+    available the answer is False, so callers take the path built for scale.
+    """
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        advisory = df.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        limit = int(df.sparkSession._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory))
+    except Exception:
+        return False
+    return size <= partitions * limit
+
+
 def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
     """Keys that may hold at least ``share`` of ``df``'s rows.
 
-    One pass of Spark's frequent-items aggregate finds candidates: each task
+    Inputs that fit in a couple of shuffle partitions have no hot keys worth
+    spreading.  Otherwise one pass of Spark's frequent-items aggregate finds candidates: each task
     keeps at most ``1 / share`` counters, so the list is bounded whatever the
     data size, and every key above the share is among them.  A second pass
     counts the candidates exactly (one counter per candidate) and keeps those
     really above the share.
     """
+    if fits_few_partitions(df):
+        return []
     if share is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         share = max(0.001, 2.0 / partitions)

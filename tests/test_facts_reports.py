@@ -107,7 +107,7 @@ def test_csv_export_round_trip(spark, odd):
     assert_same(jobs.csv_export_order_facts(spark, odd), odd, facts.ORDER_FACTS_SQL)
 
 
-def test_salted_joins_equal_plain_joins(spark):
+def test_salted_joins_equal_plain_joins(spark, tiny_partitions):
     from marketlake.operators import skew
 
     ids = F.col("id")
@@ -139,3 +139,18 @@ def test_salted_joins_equal_plain_joins(spark):
 
 def payments_schema():
     return "order_id string, payment_type string, payment_value double"
+
+
+def test_small_inputs_skip_spreading(spark):
+    from marketlake.operators import skew
+
+    items = spark.range(51).select(F.when(F.col("id") < 50, "HOT").otherwise("o1").alias("order_id"))
+    assert skew.fits_few_partitions(items)
+    # Rows built in Python carry no size estimate, so they take the path for large inputs.
+    assert not skew.fits_few_partitions(spark.createDataFrame([("o1",)], "order_id string"))
+    assert skew.hot_keys(items, "order_id", share=0.2) == []
+
+
+def test_facts_with_spreading_match_sql(spark, odd, tiny_partitions):
+    assert_same(jobs.order_facts(spark, odd), odd, facts.ORDER_FACTS_SQL)
+    assert_same(jobs.review_means_from_raw(spark, odd), odd, reports.REPORT_REVIEW_MEANS_SQL)

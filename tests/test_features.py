@@ -72,7 +72,10 @@ def test_ratings_sorted_in_storage(spark, small):
 
 @pytest.mark.parametrize("n", [1, 7, 100, 333, 1000, 5000])
 @pytest.mark.parametrize("prefix_hex", [1, 3])
-def test_sample_equals_sorted_limit(spark, n, prefix_hex):
+@pytest.mark.parametrize("large", [False, True])
+def test_sample_equals_sorted_limit(spark, request, n, prefix_hex, large):
+    if large:
+        request.getfixturevalue("tiny_partitions")
     ids = F.col("id")
     base = spark.range(3000).select(
         # One customer holds a third of the rows; nulls and repeats elsewhere.

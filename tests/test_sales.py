@@ -46,7 +46,7 @@ def test_delivery_delay_rules(spark):
     assert (got[None]["delivered_orders"], got[None]["late_orders"]) == (1, 0)
 
 
-def test_category_revenue_with_hot_product(spark):
+def test_category_revenue_with_hot_product(spark, tiny_partitions):
     ids = F.col("id")
     # Made-up items where one product sells a third of all lines.
     items = spark.range(3000).select(

@@ -10,8 +10,10 @@ shuffles each input once on ``order_id`` and chains the joins inside one
 partitioning; only the customer join re-partitions, on ``customer_id``.  No
 side is hinted for broadcast: every table grows with sales, so the choice is
 left to adaptive execution, which broadcasts a side only when its measured
-size is under the threshold and otherwise splits skewed partitions (one
-corporate customer places a large share of all orders).
+size is under the threshold.  Adaptive skew splitting does not reach joins
+chained inside one stage, so hot order ids and hot customer ids (one
+corporate customer places a large share of all orders) are spread with
+salts instead (see ``skew``).
 """
 
 from __future__ import annotations

@@ -12,13 +12,18 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# CSV options that keep text exactly as it is: no trimming on write, quotes
-# doubled inside quoted fields (the common spreadsheet convention).
+# Timestamps in CSV text: ISO 8601 with microseconds and the zone offset, so
+# a round trip keeps every digit whatever the session time zone.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+# CSV options that keep values exactly as they are: no trimming on write,
+# quotes doubled inside quoted fields (the common spreadsheet convention).
 _CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": CSV_TIMESTAMP_FORMAT,
 }
 
 
@@ -61,7 +66,10 @@ def read_csv(
     doubled.  A multi-line file cannot be split, so parallelism then comes from
     the number of files.
     """
-    reader = spark.read.option("header", "true").option("sep", sep).option("escape", '"')
+    reader = (
+        spark.read.option("header", "true").option("sep", sep).option("escape", '"')
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+    )
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ..sources.files import CSV_TIMESTAMP_FORMAT
+
 
 def file_stream(
     spark: SparkSession,
@@ -26,7 +28,10 @@ def file_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "csv":
-        reader = reader.option("header", "true").option("escape", '"').option("multiLine", "true")
+        reader = (
+            reader.option("header", "true").option("escape", '"').option("multiLine", "true")
+            .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+        )
         return reader.csv(folder)
     return reader.format(fmt).load(folder)
 

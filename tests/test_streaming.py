@@ -130,3 +130,15 @@ def test_stream_order_facts_across_restarts(spark, scratch, odd):
     current = stream_facts.FactsState(spark, state_root).current()
     expected = jobs.facts_plan(spark, jobs.lake_for(spark, odd))
     assert bag(current.collect()) == bag(expected.collect())
+
+
+def test_ingest_csv_landing(spark, scratch, odd):
+    from marketlake.sources.files import write_csv
+
+    raw = spark.read.schema(E.REVIEWS.schema).parquet(os.path.join(odd, "order_reviews.parquet"))
+    landing = os.path.join(scratch, "landing")
+    write_csv(raw.repartition(3), landing, quoteAll="true")
+    target, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    finish(ingest(spark, landing, E.REVIEWS, target, ckpt, glob="*.csv", fmt="csv", max_files_per_trigger=1))
+    # Text columns hold no empty strings here, so the round trip is exact.
+    assert bag(spark.read.parquet(target).collect()) == bag(raw.collect())

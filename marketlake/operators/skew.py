@@ -9,7 +9,10 @@ whatever the data size.
 
 ``salt_left`` and ``spread_right`` then salt a join: the big side's rows of a
 hot key get a salt from 0 to ``salts - 1`` from a spreading value, while the
-other side's rows of that key are repeated once per salt.
+other side's rows of that key are repeated once per salt.  Joining on
+(key, salt) pairs each left row with each matching right row exactly once -
+the result is the unsalted join's - but the hot key is now spread over
+``salts`` tasks.  Keys that are not hot keep salt 0 and are not repeated.
 
 The spreading value must be the same whenever a task is re-run, or a retried
 task could send a row to another salt than the first attempt did:
@@ -18,10 +21,7 @@ task could send a row to another salt than the first attempt did:
   rows read straight from storage, and it spreads identical copies too; take
   it right after the scan and carry it through later joins.
 * ``content_hash`` is stable anywhere, but puts identical rows together, so
-  use it only on rows already made distinct.  Joining on (key, salt) pairs each left row with each
-matching right row exactly once - the result is the unsalted join's - but the
-hot key is now spread over ``salts`` tasks.  Keys that are not hot keep salt
-0 and are not repeated.
+  use it only on rows already made distinct.
 """
 
 from __future__ import annotations
@@ -52,11 +52,11 @@ def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
     """Keys that may hold at least ``share`` of ``df``'s rows.
 
     Inputs that fit in a couple of shuffle partitions have no hot keys worth
-    spreading.  Otherwise one pass of Spark's frequent-items aggregate finds candidates: each task
-    keeps at most ``1 / share`` counters, so the list is bounded whatever the
-    data size, and every key above the share is among them.  A second pass
-    counts the candidates exactly (one counter per candidate) and keeps those
-    really above the share.
+    spreading.  Otherwise one pass of Spark's frequent-items aggregate finds
+    candidates: each task keeps at most ``1 / share`` counters, so the list is
+    bounded whatever the data size, and every key above the share is among
+    them.  A second pass counts the candidates exactly (one counter per
+    candidate) and keeps those really above the share.
     """
     if fits_few_partitions(df):
         return []

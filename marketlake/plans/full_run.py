@@ -68,7 +68,7 @@ def run_all(spark: SparkSession, lake: Lake) -> DataFrame:
     def convert(e: E.Entity) -> DataFrame:
         return convert_to_parquet(
             spark, lake.landing_path(e.landing), lake.processing_path(e.raw),
-            schema=e.schema, fmt=lake.landing_format,
+            schema=e.schema, fmt=lake.landing_format, multi_line=True,
         )
 
     raw = _each_entity(convert)

@@ -46,9 +46,10 @@ def clean_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
 def facts_plan(spark: SparkSession, lake: Lake, spread_hot_keys: bool = True) -> DataFrame:
     """Order facts as one lazy plan from the landing exports (nothing stored).
 
-    With ``spread_hot_keys``, samples first find order ids holding a large
-    share of the items and customer ids holding a large share of the orders,
-    and the joins spread those keys over many tasks.
+    With ``spread_hot_keys``, one frequent-items pass per table first finds
+    order ids holding a large share of the items and customer ids holding a
+    large share of the orders, and the joins spread those keys over many
+    tasks (inputs that fit in a couple of partitions skip this).
     """
     return facts_from_clean(clean_tables(spark, lake), spread_hot_keys)
 
@@ -131,7 +132,7 @@ def _convert(spark: SparkSession, landing: str, entity: E.Entity) -> DataFrame:
     lake = lake_for(spark, landing)
     return convert_to_parquet(
         spark, lake.landing_path(entity.landing), lake.processing_path(entity.raw),
-        schema=entity.schema, fmt=lake.landing_format,
+        schema=entity.schema, fmt=lake.landing_format, multi_line=True,
     )
 
 
@@ -314,8 +315,13 @@ def customer_index(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def model_input_sample(spark: SparkSession, landing: str) -> DataFrame:
-    """The repeatable 50,000-row cap of the interactions."""
-    return features.model_input_sample(facts.interactions(facts_plan(spark, lake_for(spark, landing))))
+    """The repeatable 50,000-row cap of the interactions.
+
+    The interactions are checkpointed first: on large inputs the sample reads
+    them twice (a histogram pass, then the cut), and the joins behind them
+    should run once.
+    """
+    return features.model_input_sample(interactions_frame(spark, lake_for(spark, landing)))
 
 
 def ratings(spark: SparkSession, landing: str) -> DataFrame:

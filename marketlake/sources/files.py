@@ -101,15 +101,17 @@ def convert_to_parquet(
     schema: T.StructType | str | None = None,
     fmt: str = "parquet",
     sep: str = ",",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Copy a landing export into a Parquet table, all rows and columns as they are.
 
-    ``fmt`` is the landing format: ``parquet`` or ``csv``.  Returns the written
-    table, read back, so that later steps start from storage, not from the
-    conversion's lineage.
+    ``fmt`` is the landing format: ``parquet`` or ``csv``; ``multi_line``
+    reads CSV fields holding line breaks (such files are read whole, one task
+    per file).  Returns the written table, read back, so that later steps
+    start from storage, not from the conversion's lineage.
     """
     if fmt == "csv":
-        df = read_csv(spark, source, schema=schema, sep=sep)
+        df = read_csv(spark, source, schema=schema, sep=sep, multi_line=multi_line)
     elif fmt == "parquet":
         df = read_parquet(spark, source, schema=schema)
     else:

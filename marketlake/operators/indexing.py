@@ -6,7 +6,8 @@ byte order), so ids run 0..n-1 without gaps whatever the partitioning:
 
 1. Range-partition the distinct keys and sort each partition.  Keys are
    distinct, so range partitions are balanced whatever the skew of the rows
-   they came from.
+   they came from; adaptive execution may merge neighbouring ranges of a
+   small input, which keeps the partitions in key order.
 2. Checkpoint that result (a reliable checkpoint in the session's checkpoint
    folder), so that counting and numbering see the same partitions and a lost
    executor cannot move a key between them.
@@ -38,9 +39,14 @@ def dense_index(
     """Map each distinct non-null ``key`` of ``df`` to a dense int id ``out``."""
     spark: SparkSession = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = df.select(key).where(F.col(key).isNotNull()).distinct()
-    ranged = keys.repartitionByRange(n, F.col(key).asc()).sortWithinPartitions(key)
+    if num_partitions:
+        ranged = keys.repartitionByRange(num_partitions, F.col(key).asc())
+    else:
+        # Without a fixed count, adaptive execution may merge neighbouring
+        # ranges into fewer partitions, which keeps them ordered.
+        ranged = keys.repartitionByRange(F.col(key).asc())
+    ranged = ranged.sortWithinPartitions(key)
     stable = ranged.checkpoint(eager=True)
 
     tagged = stable.select(

@@ -88,12 +88,24 @@ def als_estimator(rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float =
     )
 
 
-def als_fit(train: DataFrame, **params) -> ALSModel:
-    """Fit the factorisation model on training triples.
+# Ratings per ALS block: enough work per task to outweigh scheduling costs.
+RATINGS_PER_BLOCK = 2_000_000
+
+
+def als_blocks(train: DataFrame) -> int:
+    """Customer blocks for ALS: one per ``RATINGS_PER_BLOCK`` training ratings,
+    at least 1 and at most the session's shuffle partitions.
 
-    Block counts follow the session's shuffle parallelism unless given.
+    ALS shuffles are RDD shuffles that adaptive execution does not coalesce,
+    so the block count is sized from the data rather than from the session.
     """
-    params.setdefault("parallelism", int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    limit = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(limit, -(-train.count() // RATINGS_PER_BLOCK)))
+
+
+def als_fit(train: DataFrame, **params) -> ALSModel:
+    """Fit the factorisation model on training triples (blocks sized by ``als_blocks``)."""
+    params.setdefault("parallelism", als_blocks(train))
     return als_estimator(**params).fit(train)
 
 
@@ -168,7 +180,7 @@ def tune(train: DataFrame, ranks: Sequence[int] = (5, 10), reg_params: Sequence[
     Returns one row per grid point with its mean RMSE over the folds and a
     ``best`` flag on the lowest.
     """
-    als = als_estimator(seed=seed, parallelism=int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    als = als_estimator(seed=seed, parallelism=als_blocks(train))
     grid = ParamGridBuilder().addGrid(als.rank, list(ranks)).addGrid(als.regParam, list(reg_params)).build()
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="review_score", predictionCol="prediction")
     cv = CrossValidator(estimator=als, estimatorParamMaps=grid, evaluator=evaluator,

@@ -92,3 +92,15 @@ def test_sample_equals_sorted_limit(spark, request, n, prefix_hex, large):
     ).limit(n)
     got = features.model_input_sample(base.repartition(5), n=n, prefix_hex=prefix_hex)
     assert bag(got.collect()) == bag(brute.collect())
+
+
+def test_dense_index_with_adaptive_ranges(spark):
+    """Many shuffle partitions over few keys: merged ranges stay in key order."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        keys = spark.range(3000).select(F.format_string("k%05d", (F.col("id") * 37) % 3000).alias("k"))
+        rows = dense_index(keys.repartition(9), "k").orderBy("k").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [r["cid"] for r in rows] == list(range(3000))

@@ -91,16 +91,26 @@ def facts_feed(spark: SparkSession, lake: Lake) -> str:
     return feed
 
 
-def _facts_stream(spark: SparkSession, lake: Lake) -> DataFrame:
-    return file_stream(spark, facts_feed(spark, lake), stream_facts.facts_schema(spark))
+def _facts_stream(spark: SparkSession, lake: Lake, reader: SparkSession | None = None) -> DataFrame:
+    feed = facts_feed(spark, lake)
+    return file_stream(reader or spark, feed, stream_facts.facts_schema(spark))
 
 
 def stream_review_means(spark: SparkSession, landing: str) -> DataFrame:
-    """Keep the review means report current while order facts stream in."""
+    """Keep the review means report current while order facts stream in.
+
+    The report's state is one row per review score, so its stateful step runs
+    in one partition: the stream is started from a sibling session (same
+    SparkContext) whose shuffle partitions are 1, because a stream fixes its
+    state partitioning when it first starts and adaptive execution does not
+    change it.
+    """
     lake = lake_for(spark, landing)
     root = _stream_dir(lake, "review_means")
+    reporting = spark.newSession()
+    reporting.conf.set("spark.sql.shuffle.partitions", "1")
     query = stream_reports.review_means_stream(
-        _facts_stream(spark, lake), posixpath.join(root, "report"), posixpath.join(root, "checkpoint")
+        _facts_stream(spark, lake, reporting), posixpath.join(root, "report"), posixpath.join(root, "checkpoint")
     )
     finish(query)
     return stream_reports.read_review_means(spark, posixpath.join(root, "report"))

@@ -8,8 +8,11 @@ a restart after a failure at any point - leaves the same tables and counts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+import time
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +36,17 @@ from .jobs import facts_from_clean, lake_for, publish_order_facts, publish_ratin
 from .lake import Lake
 
 
+log = logging.getLogger(__name__)
+
+
+@contextmanager
+def _stage(name: str) -> Iterator[None]:
+    """Log how long a stage of the run took."""
+    start = time.perf_counter()
+    yield
+    log.info("stage %s took %.1f s", name, time.perf_counter() - start)
+
+
 def _processing_tables(lake: Lake) -> dict[str, str]:
     names = [e.raw for e in E.CORE] + [e.clean for e in E.CORE] + ["order_facts", "interactions"]
     return {n: lake.processing_path(n) for n in names}
@@ -71,33 +85,40 @@ def run_all(spark: SparkSession, lake: Lake) -> DataFrame:
             schema=e.schema, fmt=lake.landing_format, multi_line=True,
         )
 
-    raw = _each_entity(convert)
+    with _stage("convert"):
+        raw = _each_entity(convert)
     written.update({e.raw: lake.processing_path(e.raw) for e in E.CORE})
 
     def clean_one(e: E.Entity) -> DataFrame:
         write_parquet(cleaning.clean(e, raw[e.key]), lake.processing_path(e.clean))
         return read_parquet(spark, lake.processing_path(e.clean))
 
-    clean = _each_entity(clean_one)
+    with _stage("clean"):
+        clean = _each_entity(clean_one)
     written.update({e.clean: lake.processing_path(e.clean) for e in E.CORE})
 
-    publish_order_facts(spark, lake, facts_from_clean(clean))
+    with _stage("order facts"):
+        publish_order_facts(spark, lake, facts_from_clean(clean))
     written["order_facts"] = lake.processing_path("order_facts")
     written["interactions"] = lake.processing_path("interactions")
 
-    base = read_parquet(spark, lake.processing_path("interactions"))
-    rated = publish_ratings(spark, lake, base)
+    with _stage("ratings"):
+        base = read_parquet(spark, lake.processing_path("interactions"))
+        rated = publish_ratings(spark, lake, base)
     written["customer_index"] = lake.delivery_path("customer_index")
     written["ratings"] = lake.delivery_path("ratings")
 
-    train, test = recommend.train_test_split(rated)
-    model = recommend.als_fit(train)
-    recommend.log_rmse(recommend.rmse(recommend.score(model, test)).first()["rmse"])
-    write_parquet(recommend.score(model, rated), lake.delivery_path("predictions"))
-    read_parquet(spark, lake.delivery_path("predictions")).show(10)
+    with _stage("model"):
+        train, test = recommend.train_test_split(rated)
+        model = recommend.als_fit(train)
+        recommend.log_rmse(recommend.rmse(recommend.score(model, test)).first()["rmse"])
+    with _stage("predictions"):
+        write_parquet(recommend.score(model, rated), lake.delivery_path("predictions"))
+        read_parquet(spark, lake.delivery_path("predictions")).show(10)
     written["predictions"] = lake.delivery_path("predictions")
 
-    register_zones(spark, lake)
+    with _stage("catalog"):
+        register_zones(spark, lake)
 
     counts = [
         read_parquet(spark, path).agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -28,3 +28,12 @@ def test_register_tables_counts_by_name(spark, scratch):
 def test_run_counts_match_sql(spark, odd):
     assert_same(run_all_job(spark, odd), odd, RUN_ALL_SQL)
     assert_same(register_tables_job(spark, odd), odd, REGISTER_TABLES_SQL)
+
+
+def test_command_line(spark, scratch, small):
+    from marketlake.__main__ import JOBS, main
+
+    out = os.path.join(scratch, "means")
+    assert main(["review_means_from_raw", small, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == spark.read.parquet(out).select("review_score").distinct().count()
+    assert {"run_all", "register_tables", "stream_order_facts"} <= set(JOBS)

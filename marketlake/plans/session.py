@@ -56,3 +56,33 @@ def lake_root(spark: SparkSession) -> str:
     root = posixpath.join(base.rstrip("/"), "marketlake", spark.sparkContext.applicationId)
     spark.conf.set(LAKE_ROOT_CONF, root)
     return root
+
+
+def recommended_settings(input_bytes: int, total_cores: int,
+                         split_bytes: int = 512 * 1024 * 1024,
+                         shuffle_bytes: int = 1024 * 1024 * 1024) -> dict[str, str]:
+    """Spark settings for a run over ``input_bytes`` of exports on ``total_cores`` cores.
+
+    * Scan splits of ``split_bytes`` keep each task's input well inside
+      executor memory.
+    * Shuffle partitions: enough for the widest shuffle (the order facts fan
+      out, so about twice the input) at ``shuffle_bytes`` each, at least three
+      and at most twenty waves of tasks - more reducers would multiply the
+      number of shuffle blocks (map tasks x reducers) without shortening the
+      run.  Adaptive execution merges small partitions towards 256 MB and
+      splits skewed ones; sort-based shuffles spill what does not fit.
+    * Streams keep their state in RocksDB, on local disk rather than the JVM
+      heap, since the distinct-id state grows with the data.
+    """
+    wanted = -(-2 * input_bytes // shuffle_bytes)
+    partitions = min(max(3 * total_cores, wanted), 20 * total_cores)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

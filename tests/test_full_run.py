@@ -37,3 +37,13 @@ def test_command_line(spark, scratch, small):
     assert main(["review_means_from_raw", small, "--output", out]) == 0
     assert spark.read.parquet(out).count() == spark.read.parquet(out).select("review_score").distinct().count()
     assert {"run_all", "register_tables", "stream_order_facts"} <= set(JOBS)
+
+
+def test_recommended_settings():
+    from marketlake.plans.session import recommended_settings
+
+    big = recommended_settings(100 * 1024**4, 4000)
+    assert big["spark.sql.shuffle.partitions"] == str(20 * 4000)
+    small = recommended_settings(10 * 1024**2, 8)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert big["spark.sql.adaptive.enabled"] == "true"

@@ -76,47 +76,84 @@ def order_facts(
     reviews: DataFrame,
     orders: DataFrame,
     customers: DataFrame,
-    hot_orders: list | None = None,
+    hot_orders: list | dict | None = None,
     salts: int | None = None,
-    hot_customers: list | None = None,
+    hot_customers: list | dict | None = None,
 ) -> DataFrame:
     """Build the 14-column order facts from the five clean entities.
 
-    ``items`` should come straight from storage (a scan, filters and
-    projections), as the salts use each item's position in its partition.
-    ``hot_orders`` lists order ids with a large share of the items (see
-    ``skew.hot_keys``).  Their items are spread over ``salts`` tasks and their
-    payments, reviews and orders repeated per salt; the three order joins then
-    share the (order_id, salt) partitioning, and the rows are the same as
-    without salting.  ``hot_customers`` does the same for the customer join
-    (one corporate account may place a large share of all orders).
+    The inputs should come straight from storage (a scan, filters and
+    projections): salts use each row's position in its partition.
+
+    ``hot_orders`` names order ids holding a large share of some input: a
+    list means shares of the items; a dict maps input names (``items``,
+    ``payments``, ``reviews``, ``orders``) to ``{order_id: share}``, as
+    ``skew.hot_key_shares`` returns.  ``hot_customers`` does the same for the
+    customer join, with inputs ``facts`` and ``customers``.  Each hot key is
+    salted in the input where it is largest and repeated per salt in the
+    others; where a right side is salted, the padding rows a left join adds
+    for salts without a match are dropped (that side has rows for the key, so
+    every left row still meets all of them).  The rows are the same as
+    without salting, but no hot key is left to one task.
     """
-    if not hot_orders and not hot_customers:
+    order_shares = _as_shares(hot_orders, "items")
+    customer_shares = _as_shares(hot_customers, "facts")
+    if not any(order_shares.values()) and not any(customer_shares.values()):
         joined = join_customers(
             join_orders(join_reviews(join_payments(items, payments), reviews), orders), customers
         )
         return joined.select(*FACT_COLUMNS)
 
     n = salts or int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Salts come from each item's position at the scan, carried through the
-    # joins, so a re-run task always salts a row the same way.
+    # Salts come from each row's position at the scan (carried through the
+    # joins for the items), so a re-run task always salts a row the same way.
     positioned = items.withColumn(_POSITION, skew.scan_position())
-    if hot_orders:
-        keys = ["order_id", skew.SALT]
-        spread = [skew.spread_right(t, "order_id", hot_orders, n) for t in (payments, reviews, orders)]
-        left = skew.salt_left(positioned, "order_id", hot_orders, n, F.col(_POSITION))
-        joined = (
-            left.join(spread[0], keys, "left").join(spread[1], keys, "left").join(spread[2], keys, "left")
-            .drop(skew.SALT)
-        )
-    else:
-        joined = join_orders(join_reviews(join_payments(positioned, payments), reviews), orders)
-    if hot_customers:
-        keys = ["customer_id", skew.SALT]
-        left = skew.salt_left(joined, "customer_id", hot_customers, n, F.xxhash64(_POSITION))
-        right = skew.spread_right(customers, "customer_id", hot_customers, n)
-        return left.join(right, keys, "left").select(*FACT_COLUMNS)
-    return join_customers(joined, customers).select(*FACT_COLUMNS)
+    joined = _salted_chain(
+        positioned, "order_id",
+        [("payments", payments), ("reviews", reviews), ("orders", orders)],
+        "items", order_shares, n, F.col(_POSITION),
+    )
+    joined = _salted_chain(
+        joined, "customer_id", [("customers", customers)], "facts", customer_shares, n,
+        F.xxhash64(F.col(_POSITION)),
+    )
+    return joined.select(*FACT_COLUMNS)
+
+
+_MATCHED = "_matched"
+
+
+def _as_shares(hot: list | dict | None, default_input: str) -> dict[str, dict]:
+    if not hot:
+        return {}
+    if isinstance(hot, dict):
+        return hot
+    return {default_input: {k: 1.0 for k in hot}}
+
+
+def _salted_chain(left: DataFrame, key: str, rights: list, left_name: str, shares: dict[str, dict],
+                  salts: int, left_spread) -> DataFrame:
+    """Left-join ``rights`` in turn on ``key``, salting the hot keys in ``shares``."""
+    if not any(shares.values()):
+        for _, right in rights:
+            left = left.join(right, key, "left")
+        return left
+    names = [left_name] + [name for name, _ in rights]
+    owned = skew.owners({name: shares.get(name, {}) for name in names})
+    hot = [k for keys in owned.values() for k in keys]
+
+    def others(name: str) -> list:
+        return [k for k in hot if k not in owned[name]]
+
+    out = skew.salt(left, key, owned[left_name], others(left_name), salts, left_spread)
+    for name, right in rights:
+        marked = right.withColumn(_MATCHED, F.lit(True))
+        spread = skew.salt(marked, key, owned[name], others(name), salts, skew.scan_position())
+        out = out.join(spread, [key, skew.SALT], "left")
+        if owned[name]:
+            out = out.where(~(F.col(key).isin(owned[name]) & F.col(_MATCHED).isNull()))
+        out = out.drop(_MATCHED)
+    return out.drop(skew.SALT)
 
 
 def interactions(facts: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ def _salted_left_join(left: DataFrame, right: DataFrame, key: str, spread_by) ->
     if not hot:
         return left.join(right, key, "left")
     n = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return skew.salt_left(left, key, hot, n, spread_by).join(
-        skew.spread_right(right, key, hot, n), [key, skew.SALT], "left"
+    return skew.salt(left, key, hot, [], n, spread_by).join(
+        skew.salt(right, key, [], hot, n, F.lit(0)), [key, skew.SALT], "left"
     ).drop(skew.SALT)
 
 

@@ -7,12 +7,13 @@ of an average shuffle partition, but never less than 0.1% - so there are at
 most about ``1 / share`` (about 1,000) of them and the list stays small
 whatever the data size.
 
-``salt_left`` and ``spread_right`` then salt a join: the big side's rows of a
-hot key get a salt from 0 to ``salts - 1`` from a spreading value, while the
-other side's rows of that key are repeated once per salt.  Joining on
-(key, salt) pairs each left row with each matching right row exactly once -
-the result is the unsalted join's - but the hot key is now spread over
-``salts`` tasks.  Keys that are not hot keep salt 0 and are not repeated.
+``owners`` and ``salt`` then salt a join: each hot key is owned by the one
+input where it is largest, whose rows of the key get a salt from 0 to
+``salts - 1`` from a spreading value, while every other input's rows of that
+key are repeated once per salt.  Joining on (key, salt) pairs each left row
+with each matching right row exactly once - the result is the unsalted
+join's - but the hot key is now spread over ``salts`` tasks.  Keys that are
+not hot keep salt 0 and are not repeated.
 
 The spreading value must be the same whenever a task is re-run, or a retried
 task could send a row to another salt than the first attempt did:
@@ -49,7 +50,12 @@ def fits_few_partitions(df: DataFrame, partitions: int = 2) -> bool:
 
 
 def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
-    """Keys that may hold at least ``share`` of ``df``'s rows.
+    """Keys holding at least ``share`` of ``df``'s rows (see ``hot_key_shares``)."""
+    return list(hot_key_shares(df, key, share))
+
+
+def hot_key_shares(df: DataFrame, key: str, share: float | None = None) -> dict:
+    """Keys holding at least ``share`` of ``df``'s rows, with their share.
 
     Inputs that fit in a couple of shuffle partitions have no hot keys worth
     spreading.  Otherwise one pass of Spark's frequent-items aggregate finds
@@ -59,7 +65,7 @@ def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
     candidate) and keeps those really above the share.
     """
     if fits_few_partitions(df):
-        return []
+        return {}
     if share is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         share = max(0.001, 2.0 / partitions)
@@ -67,12 +73,45 @@ def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
     row = keys.freqItems([key], support=share).first()
     candidates = [k for k in (row[0] if row is not None else []) if k is not None]
     if not candidates:
-        return []
+        return {}
     counts = keys.agg(
         F.count(F.lit(1)).alias("_total"),
         *[F.count_if(F.col(key) == F.lit(c)).alias(f"_c{i}") for i, c in enumerate(candidates)],
     ).first()
-    return [c for i, c in enumerate(candidates) if counts[f"_c{i}"] >= share * counts["_total"]]
+    total = counts["_total"]
+    return {c: counts[f"_c{i}"] / total for i, c in enumerate(candidates) if counts[f"_c{i}"] >= share * total}
+
+
+def owners(shares_by_input: dict[str, dict]) -> dict[str, list]:
+    """Give each hot key to the one input where it holds the largest share.
+
+    That input is salted for the key; every other input repeats its rows of
+    the key once per salt.  Salting a single input per key keeps every pair
+    of matching rows meeting in exactly one salt.
+    """
+    best: dict = {}
+    for name, shares in shares_by_input.items():
+        for k, share in shares.items():
+            if k not in best or share > best[k][1]:
+                best[k] = (name, share)
+    owned: dict[str, list] = {name: [] for name in shares_by_input}
+    for k, (name, _) in best.items():
+        owned[name].append(k)
+    return owned
+
+
+def salt(df: DataFrame, key: str, own: list, others: list, salts: int, spread_by: Column) -> DataFrame:
+    """Add ``_salt`` for one input of a salted join.
+
+    Rows of keys this input owns get ``spread_by`` modulo ``salts``; rows of
+    hot keys owned elsewhere are repeated once per salt; all other rows get 0.
+    """
+    value = F.array(F.lit(0))
+    if others:
+        value = F.when(_is_hot(key, others), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(value)
+    if own:
+        value = F.when(_is_hot(key, own), F.array(F.pmod(spread_by, F.lit(salts)).cast("int"))).otherwise(value)
+    return df.withColumn(SALT, F.explode(value))
 
 
 def _is_hot(key: str, hot: list) -> Column:
@@ -87,15 +126,3 @@ def scan_position() -> Column:
 def content_hash(df: DataFrame) -> Column:
     """A hash of all of a row's values; stable anywhere, equal for identical rows."""
     return F.xxhash64(*[F.col(c) for c in df.columns])
-
-
-def salt_left(df: DataFrame, key: str, hot: list, salts: int, spread_by: Column) -> DataFrame:
-    """Add ``_salt``: 0 for ordinary keys, ``spread_by`` modulo ``salts`` for hot keys."""
-    salt = F.when(_is_hot(key, hot), F.pmod(spread_by, F.lit(salts))).otherwise(F.lit(0))
-    return df.withColumn(SALT, salt.cast("int"))
-
-
-def spread_right(df: DataFrame, key: str, hot: list, salts: int) -> DataFrame:
-    """Add ``_salt``: 0 for ordinary keys; hot keys' rows repeated once per salt."""
-    every = F.sequence(F.lit(0), F.lit(salts - 1))
-    return df.withColumn(SALT, F.explode(F.when(_is_hot(key, hot), every).otherwise(F.array(F.lit(0)))))

@@ -55,9 +55,22 @@ def facts_plan(spark: SparkSession, lake: Lake, spread_hot_keys: bool = True) ->
 
 
 def facts_from_clean(t: dict[str, DataFrame], spread_hot_keys: bool = True) -> DataFrame:
-    """Order facts from the five clean entities, keyed by entity key."""
-    hot_orders = skew.hot_keys(t["order_items"], "order_id") if spread_hot_keys else []
-    hot_customers = skew.hot_keys(t["orders"], "customer_id") if spread_hot_keys else []
+    """Order facts from the five clean entities, keyed by entity key.
+
+    Hot order ids are looked for in all four order-keyed inputs and hot
+    customer ids in the orders (standing for the facts) and the customers.
+    """
+    hot_orders, hot_customers = {}, {}
+    if spread_hot_keys:
+        hot_orders = {
+            name: skew.hot_key_shares(t[table], "order_id")
+            for name, table in (("items", "order_items"), ("payments", "payments"),
+                                ("reviews", "reviews"), ("orders", "orders"))
+        }
+        hot_customers = {
+            "facts": skew.hot_key_shares(t["orders"], "customer_id"),
+            "customers": skew.hot_key_shares(t["customers"], "customer_id"),
+        }
     return facts.order_facts(t["order_items"], t["payments"], t["reviews"], t["orders"], t["customers"],
                              hot_orders=hot_orders, hot_customers=hot_customers)
 

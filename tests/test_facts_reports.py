@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators import facts, reports
@@ -154,3 +155,49 @@ def test_small_inputs_skip_spreading(spark):
 def test_facts_with_spreading_match_sql(spark, odd, tiny_partitions):
     assert_same(jobs.order_facts(spark, odd), odd, facts.ORDER_FACTS_SQL)
     assert_same(jobs.review_means_from_raw(spark, odd), odd, reports.REPORT_REVIEW_MEANS_SQL)
+
+
+def _skewed_inputs(spark):
+    """Made-up inputs: order HOT has a third of the items, PAY a third of the
+    payments, REV most reviews and payments; customer CORP is copied many times."""
+    ids = F.col("id")
+    items = spark.range(600).select(
+        F.when(ids % 3 == 0, F.lit("HOT")).when(ids % 50 == 1, F.lit("PAY")).when(ids % 50 == 2, F.lit("REV"))
+        .otherwise(F.format_string("o%03d", ids % 90)).alias("order_id"),
+        F.format_string("p%d", ids % 7).alias("product_id"), (ids % 5).cast("double").alias("price"),
+        F.lit(1.0).alias("freight_value"), ((ids % 5) + 1).cast("double").alias("price_total"))
+    keys = spark.range(90).select(F.format_string("o%03d", "id").alias("order_id"))
+    for k in ("HOT", "PAY", "REV", "NONE"):
+        keys = keys.unionAll(spark.createDataFrame([(k,)], "order_id string"))
+    payments = keys.where("order_id NOT IN ('o007', 'HOT')").select(
+        "order_id", F.lit("card").alias("payment_type"), F.lit(3.0).alias("payment_value")).unionAll(
+        spark.range(120).select(F.when(F.col("id") % 4 == 0, "REV").otherwise("PAY").alias("order_id"),
+                                F.lit("voucher").alias("payment_type"), (F.col("id") % 3).cast("double")))
+    reviews = keys.where("order_id <> 'o011'").select(
+        F.concat("order_id", F.lit("-r")).alias("review_id"), "order_id", F.lit(4).alias("review_score")).unionAll(
+        spark.range(60).select(F.format_string("rv%d", "id"), F.lit("REV"), (F.col("id") % 5).cast("int")))
+    corporate = F.col("order_id").startswith("o") & (F.col("order_id") < "o050")
+    orders = keys.select("order_id", F.when(corporate, "CORP").otherwise(
+        F.concat(F.lit("c"), "order_id")).alias("customer_id"), F.lit("delivered").alias("order_status"))
+    customers = spark.range(90).select(F.format_string("co%03d", "id").alias("customer_id"),
+                                       F.lit("u").alias("customer_unique_id"), F.lit(1).alias("customer_zip_code_prefix"),
+                                       F.lit("SP").alias("customer_state")).unionAll(
+        spark.range(20).select(F.lit("CORP"), F.lit("u"), F.lit(2), F.lit("RJ")))
+    return items.repartition(3), payments.repartition(2), reviews.repartition(2), orders, customers
+
+
+@pytest.mark.parametrize("hot_orders, hot_customers", [
+    ({"items": {"HOT": 0.33}}, None),
+    ({"payments": {"PAY": 0.6}}, None),
+    ({"payments": {"REV": 0.2, "PAY": 0.6}, "reviews": {"REV": 0.8}}, None),
+    ({"items": {"HOT": 0.33, "PAY": 0.05}, "payments": {"PAY": 0.6}, "orders": {"HOT": 0.01}}, None),
+    (None, {"customers": {"CORP": 0.35}}),
+    (None, {"facts": {"CORP": 0.5}, "customers": {"CORP": 0.35}}),
+    ({"items": {"HOT": 0.33}, "reviews": {"REV": 0.8}}, {"customers": {"CORP": 0.35}}),
+])
+def test_salting_any_side_equals_plain(spark, hot_orders, hot_customers):
+    items, payments, reviews, orders, customers = _skewed_inputs(spark)
+    plain = facts.order_facts(items, payments, reviews, orders, customers)
+    salted = facts.order_facts(items, payments, reviews, orders, customers,
+                               hot_orders=hot_orders, hot_customers=hot_customers, salts=4)
+    assert bag(salted.collect()) == bag(plain.collect())

@@ -62,9 +62,13 @@ class FactsState:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(folder, f"{_BATCH}={batch_id}"))
 
-    def entity(self, entity: E.Entity, batch_id: int | None = None) -> DataFrame:
-        """Clean rows of ``entity`` stored so far (or of one batch)."""
-        rows = self._read("entities").where(F.col("entity") == entity.key)
+    def entity(self, entity: E.Entity, batch_id: int | None = None, stored: DataFrame | None = None) -> DataFrame:
+        """Clean rows of ``entity`` stored so far (or of one batch).
+
+        ``stored`` is the entities table if already opened; opening it lists
+        its files, so a batch opens it once.
+        """
+        rows = (stored if stored is not None else self._read("entities")).where(F.col("entity") == entity.key)
         if batch_id is not None:
             rows = rows.where(F.col(_BATCH) == batch_id)
         return rows.select(f"{entity.key}.*")
@@ -78,8 +82,9 @@ class FactsState:
         envelope = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), cleaned)
         self._write(envelope, "entities", batch_id, partition_by="entity")
 
-        new = {e.key: self.entity(e, batch_id) for e in E.CORE}
-        stored = {e.key: self.entity(e) for e in E.CORE}
+        table = self._read("entities")
+        new = {e.key: self.entity(e, batch_id, table) for e in E.CORE}
+        stored = {e.key: self.entity(e, stored=table) for e in E.CORE}
         arrivals = reduce(DataFrame.unionAll, [
             new["order_items"].select("order_id"),
             new["payments"].select("order_id"),

@@ -19,7 +19,9 @@ byte order), so ids run 0..n-1 without gaps whatever the partitioning:
    partition index in the upper bits, the record number within the partition
    in the lower 33), read over the checkpointed, sorted partitions.
 
-No key ever goes through the driver, and no window runs without a partition.
+No key ever goes through the driver, and the only unpartitioned window runs
+over the one-row-per-partition offsets.  More than 2**31 distinct keys raise
+an error (the ids are 32-bit, as ALS requires) rather than wrap around.
 """
 
 from __future__ import annotations

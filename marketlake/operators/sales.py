@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import skew
+from ..functions.columns import lenient_int, lenient_int_sql
 from .cleaning import CLEAN_ORDER_ITEMS_SQL
 
 
@@ -98,6 +99,47 @@ def delivery_delay_by_state(orders: DataFrame, customers: DataFrame) -> DataFram
     )
 
 
+def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Item lines, orders, revenue, late shipping and review score per seller.
+
+    Inputs are the raw exports.  Repeated rows are copies and count once.  A
+    line is shipped when its order has a carrier date, and late when that
+    date is after the line's shipping limit.  Revenue sums the lines' prices
+    (null and NaN skipped).  The review score is the mean lenient score of
+    the reviews of the seller's orders, each review counted once per seller
+    and order however many of the seller's lines the order holds.  Every
+    aggregate groups by seller with partial aggregation first, so a seller
+    holding a large share of all lines is collapsed map-side.  Largest
+    revenue first.
+    """
+    lines = items.select("order_id", "order_item_id", "seller_id", "shipping_limit_date", "price").distinct()
+    carrier = orders.select("order_id", "order_delivered_carrier_date").distinct()
+    shipped = F.col("order_delivered_carrier_date").isNotNull()
+    late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    price = F.when(~F.isnan("price"), F.col("price"))
+    per_line = lines.join(carrier, "order_id", "left").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("item_lines"),
+        F.sum(price).alias("revenue"),
+        F.count_if(shipped).alias("shipped_lines"),
+        F.count_if(late).alias("late_lines"),
+    )
+    pairs = lines.select("seller_id", "order_id").distinct()
+    scores = reviews.select(
+        "order_id", "review_id", lenient_int("review_score", reviews.schema["review_score"].dataType).alias("score")
+    ).distinct()
+    per_order = pairs.groupBy("seller_id").agg(F.count(F.lit(1)).alias("orders"))
+    per_review = pairs.join(scores, "order_id").groupBy("seller_id").agg(F.avg("score").alias("mean_review_score"))
+    return (
+        per_line.join(per_order, "seller_id").join(per_review, "seller_id", "left")
+        .select(
+            "seller_id", "item_lines", "orders", "revenue", "shipped_lines", "late_lines",
+            F.try_divide(F.col("late_lines"), F.col("shipped_lines")).alias("late_share"),
+            "mean_review_score",
+        )
+        .orderBy(F.col("revenue").desc_nulls_last(), F.col("seller_id"))
+    )
+
+
 CATEGORY_REVENUE_SQL = f"""
 SELECT p.product_category_name, t.product_category_name_english,
        count(*) AS item_lines, count(DISTINCT i.order_id) AS orders,
@@ -129,3 +171,32 @@ FROM d LEFT JOIN s ON s.customer_id = d.customer_id
 GROUP BY 1
 ORDER BY delivered_orders DESC, s.customer_state ASC NULLS FIRST
 """
+
+SELLER_SCORECARD_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT order_id, order_item_id, seller_id, shipping_limit_date, price FROM order_items
+), carrier AS (
+  SELECT DISTINCT order_id, order_delivered_carrier_date FROM shop_orders
+), per_line AS (
+  SELECT l.seller_id, count(*) AS item_lines,
+         sum(CASE WHEN NOT isnan(l.price) THEN l.price END) AS revenue,
+         count(*) FILTER (WHERE c.order_delivered_carrier_date IS NOT NULL) AS shipped_lines,
+         count(*) FILTER (WHERE c.order_delivered_carrier_date > l.shipping_limit_date) AS late_lines
+  FROM lines l LEFT JOIN carrier c ON c.order_id = l.order_id
+  GROUP BY l.seller_id
+), pairs AS (
+  SELECT DISTINCT seller_id, order_id FROM lines
+), scores AS (
+  SELECT DISTINCT order_id, review_id, {lenient_int_sql("review_score")} AS score FROM order_reviews
+), per_order AS (
+  SELECT seller_id, count(*) AS orders FROM pairs GROUP BY seller_id
+), per_review AS (
+  SELECT p.seller_id, avg(s.score) AS mean_review_score
+  FROM pairs p JOIN scores s ON s.order_id = p.order_id GROUP BY p.seller_id
+)
+SELECT l.seller_id, l.item_lines, o.orders, l.revenue, l.shipped_lines, l.late_lines,
+       l.late_lines / l.shipped_lines AS late_share, r.mean_review_score
+FROM per_line l JOIN per_order o ON o.seller_id = l.seller_id
+LEFT JOIN per_review r ON r.seller_id = l.seller_id
+ORDER BY l.revenue DESC NULLS LAST, l.seller_id
+"""

@@ -317,6 +317,14 @@ def delivery_delay_by_state(spark: SparkSession, landing: str) -> DataFrame:
     return sales.delivery_delay_by_state(raw_table(spark, lake, E.ORDERS), raw_table(spark, lake, E.CUSTOMERS))
 
 
+def seller_scorecard(spark: SparkSession, landing: str) -> DataFrame:
+    """Lines, orders, revenue, late shipping and review score per seller."""
+    lake = lake_for(spark, landing)
+    return sales.seller_scorecard(
+        raw_table(spark, lake, E.ORDER_ITEMS), raw_table(spark, lake, E.ORDERS), raw_table(spark, lake, E.REVIEWS)
+    )
+
+
 # ---------------------------------------------------------------- recommender
 
 

@@ -12,6 +12,7 @@ from tests.conftest import assert_same, bag, duck
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_sales_reports_match_sql(spark, request, which):
     folder = request.getfixturevalue(which)
+    assert_same(jobs.seller_scorecard(spark, folder), folder, sales.SELLER_SCORECARD_SQL)
     assert_same(jobs.category_revenue(spark, folder), folder, sales.CATEGORY_REVENUE_SQL)
     assert_same(jobs.delivery_delay_by_state(spark, folder), folder, sales.DELIVERY_DELAY_BY_STATE_SQL)
 
@@ -66,3 +67,28 @@ def test_category_revenue_with_hot_product(spark, tiny_partitions):
              .groupBy("product_category_name", "product_category_name_english")
              .agg(F.count("*"), F.count_distinct("order_id"), F.sum("price"), F.sum("freight_value")))
     assert bag(got.collect()) == bag(plain.collect())
+
+
+def test_seller_scorecard_rules(spark):
+    t0 = datetime.datetime(2024, 1, 1)
+    t1 = datetime.datetime(2024, 1, 5)
+    items = spark.createDataFrame([
+        ("o1", 1, "p", "s1", t0, 10.0, 1.0), ("o1", 1, "p", "s1", t0, 10.0, 1.0),   # a copy counts once
+        ("o1", 2, "p", "s1", t1, float("nan"), 1.0), ("o2", 1, "p", "s1", t1, 5.0, 1.0),
+        ("o3", 1, "p", "s2", t0, 7.0, 1.0),
+    ], E.ORDER_ITEMS.schema)
+    orders = spark.createDataFrame([
+        ("o1", "c", "delivered", t0, t0, datetime.datetime(2024, 1, 3), t1, t1),
+        ("o2", "c", "delivered", t0, t0, datetime.datetime(2024, 1, 3), t1, t1),
+        ("o3", "c", "processing", t0, t0, None, None, t1),
+    ], E.ORDERS.schema)
+    reviews = spark.createDataFrame([
+        ("r1", "o1", "5", None, None, t0, t0), ("r1", "o1", "5", None, None, t0, t0),
+        ("r2", "o2", " 2 ", None, None, t0, t0), ("r3", "o3", "n/a", None, None, t0, t0),
+    ], E.REVIEWS.schema)
+    got = {r["seller_id"]: r for r in sales.seller_scorecard(items, orders, reviews).collect()}
+    s1, s2 = got["s1"], got["s2"]
+    assert (s1["item_lines"], s1["orders"], s1["revenue"]) == (3, 2, 15.0)
+    assert (s1["shipped_lines"], s1["late_lines"], s1["late_share"]) == (3, 1, 1 / 3)
+    assert s1["mean_review_score"] == 3.5
+    assert (s2["shipped_lines"], s2["late_lines"], s2["late_share"], s2["mean_review_score"]) == (0, 0, None, None)

@@ -92,7 +92,7 @@ def delivery_delay_by_state(orders: DataFrame, customers: DataFrame) -> DataFram
         )
         .select(
             "customer_state", "delivered_orders", "late_orders",
-            (F.col("late_orders") / F.col("delivered_orders")).alias("late_share"),
+            F.try_divide(F.col("late_orders"), F.col("delivered_orders")).alias("late_share"),
             "mean_delivery_days",
         )
         .orderBy(F.col("delivered_orders").desc(), F.col("customer_state").asc_nulls_first())

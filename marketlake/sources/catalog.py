@@ -8,6 +8,7 @@ files instead of failing on the old ones.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,14 +48,16 @@ def register_tables(
     the catalog name.  The counts are lazy aggregates, unioned into one plan.
     """
     ensure_database(spark, database, location)
-    counts = []
-    for name, path in tables.items():
-        full = register_table(spark, database, name, path)
-        counts.append(
-            spark.table(full).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(database).alias("database"), F.lit(name).alias("table_name"), "row_count"
-            )
+    # Tables are independent; registering one reads its files' footers, so
+    # they are registered concurrently.
+    with ThreadPoolExecutor(max_workers=min(8, max(1, len(tables)))) as pool:
+        names = list(pool.map(lambda item: register_table(spark, database, *item), tables.items()))
+    counts = [
+        spark.table(full).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(database).alias("database"), F.lit(name).alias("table_name"), "row_count"
         )
+        for full, name in zip(names, tables)
+    ]
     return reduce(DataFrame.unionAll, counts)
 
 

@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 from ..sources.files import landing_file, table_path
 from .session import lake_root
 
+# Session setting naming the format of the landing exports.
+LANDING_FORMAT_CONF = "spark.marketlake.landingFormat"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -27,8 +30,14 @@ class Lake:
 
     @classmethod
     def for_session(cls, spark: SparkSession, landing: str, **kwargs) -> Lake:
-        """Zones under the session's lake root, reading exports from ``landing``."""
+        """Zones under the session's lake root, reading exports from ``landing``.
+
+        The exports' format comes from ``spark.marketlake.landingFormat``
+        (``parquet``, the default, or ``csv``: header-led text, one file or
+        folder ``<entity>.csv`` per export, read with its declared schema).
+        """
         root = lake_root(spark)
+        kwargs.setdefault("landing_format", spark.conf.get(LANDING_FORMAT_CONF, "parquet"))
         return cls(
             landing=landing,
             processing=posixpath.join(root, "processing"),

@@ -47,3 +47,20 @@ def test_recommended_settings():
     small = recommended_settings(10 * 1024**2, 8)
     assert small["spark.sql.shuffle.partitions"] == "24"
     assert big["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_run_all_from_csv_landing(spark, scratch, odd):
+    """The exports delivered as CSV text give the same tables as Parquet ones."""
+    from marketlake.sources.files import write_csv
+
+    landing = os.path.join(scratch, "csv_landing")
+    for e in E.CORE:
+        raw = spark.read.schema(e.schema).parquet(os.path.join(odd, f"{e.landing}.parquet"))
+        write_csv(raw.repartition(2), os.path.join(landing, f"{e.landing}.csv"))
+    expected = {r["table_name"]: r["row_count"] for r in run_all_job(spark, odd).collect()}
+    spark.conf.set("spark.marketlake.landingFormat", "csv")
+    try:
+        got = {r["table_name"]: r["row_count"] for r in run_all_job(spark, landing).collect()}
+    finally:
+        spark.conf.unset("spark.marketlake.landingFormat")
+    assert got == expected

@@ -62,15 +62,17 @@ def facts_from_clean(t: dict[str, DataFrame], spread_hot_keys: bool = True) -> D
     """
     hot_orders, hot_customers = {}, {}
     if spread_hot_keys:
-        hot_orders = {
-            name: skew.hot_key_shares(t[table], "order_id")
-            for name, table in (("items", "order_items"), ("payments", "payments"),
-                                ("reviews", "reviews"), ("orders", "orders"))
-        }
-        hot_customers = {
-            "facts": skew.hot_key_shares(t["orders"], "customer_id"),
-            "customers": skew.hot_key_shares(t["customers"], "customer_id"),
-        }
+        order_inputs = (("items", "order_items"), ("payments", "payments"), ("reviews", "reviews"),
+                        ("orders", "orders"))
+        customer_inputs = (("facts", "orders"), ("customers", "customers"))
+        # Six independent scans of one key column each: run them as concurrent jobs.
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            orders_found = {name: pool.submit(skew.hot_key_shares, t[table], "order_id")
+                            for name, table in order_inputs}
+            customers_found = {name: pool.submit(skew.hot_key_shares, t[table], "customer_id")
+                               for name, table in customer_inputs}
+            hot_orders = {name: f.result() for name, f in orders_found.items()}
+            hot_customers = {name: f.result() for name, f in customers_found.items()}
     return facts.order_facts(t["order_items"], t["payments"], t["reviews"], t["orders"], t["customers"],
                              hot_orders=hot_orders, hot_customers=hot_customers)
 

@@ -151,7 +151,9 @@ def _salted_chain(left: DataFrame, key: str, rights: list, left_name: str, share
         spread = skew.salt(marked, key, owned[name], others(name), salts, skew.scan_position())
         out = out.join(spread, [key, skew.SALT], "left")
         if owned[name]:
-            out = out.where(~(F.col(key).isin(owned[name]) & F.col(_MATCHED).isNull()))
+            # Null keys are never hot: coalesce keeps their rows.
+            padded = F.coalesce(F.col(key).isin(owned[name]), F.lit(False)) & F.col(_MATCHED).isNull()
+            out = out.where(~padded)
         out = out.drop(_MATCHED)
     return out.drop(skew.SALT)
 

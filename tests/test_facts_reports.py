@@ -167,6 +167,9 @@ def _skewed_inputs(spark):
         F.format_string("p%d", ids % 7).alias("product_id"), (ids % 5).cast("double").alias("price"),
         F.lit(1.0).alias("freight_value"), ((ids % 5) + 1).cast("double").alias("price_total"))
     keys = spark.range(90).select(F.format_string("o%03d", "id").alias("order_id"))
+    # Items of order o089 and of ORPHAN have no order row, so their customer is null.
+    items = items.unionAll(spark.createDataFrame(
+        [("ORPHAN", "p1", 1.0, 1.0, 2.0), ("ORPHAN", "p1", 1.0, 1.0, 2.0)], items.schema))
     for k in ("HOT", "PAY", "REV", "NONE"):
         keys = keys.unionAll(spark.createDataFrame([(k,)], "order_id string"))
     payments = keys.where("order_id NOT IN ('o007', 'HOT')").select(
@@ -177,7 +180,7 @@ def _skewed_inputs(spark):
         F.concat("order_id", F.lit("-r")).alias("review_id"), "order_id", F.lit(4).alias("review_score")).unionAll(
         spark.range(60).select(F.format_string("rv%d", "id"), F.lit("REV"), (F.col("id") % 5).cast("int")))
     corporate = F.col("order_id").startswith("o") & (F.col("order_id") < "o050")
-    orders = keys.select("order_id", F.when(corporate, "CORP").otherwise(
+    orders = keys.where("order_id <> 'o089'").select("order_id", F.when(corporate, "CORP").otherwise(
         F.concat(F.lit("c"), "order_id")).alias("customer_id"), F.lit("delivered").alias("order_status"))
     customers = spark.range(90).select(F.format_string("co%03d", "id").alias("customer_id"),
                                        F.lit("u").alias("customer_unique_id"), F.lit(1).alias("customer_zip_code_prefix"),
@@ -200,4 +203,6 @@ def test_salting_any_side_equals_plain(spark, hot_orders, hot_customers):
     plain = facts.order_facts(items, payments, reviews, orders, customers)
     salted = facts.order_facts(items, payments, reviews, orders, customers,
                                hot_orders=hot_orders, hot_customers=hot_customers, salts=4)
-    assert bag(salted.collect()) == bag(plain.collect())
+    expected = plain.collect()
+    assert any(r["customer_id"] is None for r in expected)
+    assert bag(salted.collect()) == bag(expected)

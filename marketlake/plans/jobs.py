@@ -95,6 +95,12 @@ def publish_order_facts(spark: SparkSession, lake: Lake, source: DataFrame | Non
     return stored
 
 
+def store_order_facts(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Write order facts to the processing zone only, and read them back."""
+    write_parquet(facts_plan(spark, lake), lake.processing_path("order_facts"))
+    return read_parquet(spark, lake.processing_path("order_facts"))
+
+
 def stored_interactions(spark: SparkSession, lake: Lake) -> DataFrame:
     """Interactions written to the processing zone and read back."""
     write_parquet(facts.interactions(facts_plan(spark, lake)), lake.processing_path("interactions"))
@@ -252,9 +258,7 @@ def interactions(spark: SparkSession, landing: str) -> DataFrame:
 
 def schema_report(spark: SparkSession, landing: str) -> DataFrame:
     """Column names, positions and types of the stored order facts."""
-    lake = lake_for(spark, landing)
-    publish_order_facts(spark, lake)
-    return profiling.schema_report(read_parquet(spark, lake.processing_path("order_facts")))
+    return profiling.schema_report(store_order_facts(spark, lake_for(spark, landing)))
 
 
 def preview_order_facts(spark: SparkSession, landing: str, n: int = 20) -> DataFrame:
@@ -265,7 +269,7 @@ def preview_order_facts(spark: SparkSession, landing: str, n: int = 20) -> DataF
 def report_all(spark: SparkSession, landing: str) -> DataFrame:
     """All order facts, read through the processing database's catalog name."""
     lake = lake_for(spark, landing)
-    publish_order_facts(spark, lake)
+    store_order_facts(spark, lake)
     register_tables(spark, lake.processing_db, {"order_facts": lake.processing_path("order_facts")})
     return spark.sql(reports.report_all_sql(f"{lake.processing_db}.order_facts"))
 

@@ -12,7 +12,7 @@ _SPACE = " \t\n\r\f\x0b"
 _NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
 
 
-def lenient_reference(text):
+def lenient_rule(text):
     if text is None:
         return None
     body = text.strip(_SPACE)
@@ -22,7 +22,7 @@ def lenient_reference(text):
     return value if -(2**31) <= value < 2**31 else None
 
 
-def band_reference(price):
+def band_rule(price):
     if price is None or math.isnan(price):
         return len(PRICE_BAND_EDGES) + 1
     for band, edge in enumerate(PRICE_BAND_EDGES, start=1):
@@ -51,7 +51,7 @@ prices = st.one_of(
 def test_lenient_int_property(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
     got = [r[0] for r in df.orderBy("i").select(lenient_int("s")).collect()]
-    assert got == [lenient_reference(v) for v in values]
+    assert got == [lenient_rule(v) for v in values]
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -59,4 +59,4 @@ def test_lenient_int_property(spark, values):
 def test_price_band_property(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, p double")
     got = [r[0] for r in df.orderBy("i").select(price_band("p")).collect()]
-    assert got == [band_reference(v) for v in values]
+    assert got == [band_rule(v) for v in values]

@@ -33,9 +33,10 @@ def category_revenue(items: DataFrame, products: DataFrame, translation: DataFra
     """Item lines, distinct orders, revenue and freight per product category.
 
     ``items`` are clean item lines (order_id, product_id, price,
-    freight_value).  Products without a category - or missing from the
-    product table - form the group with a null local name; categories without
-    a translation keep a null English name.  Largest revenue first.
+    freight_value).  Money totals are rounded to cents.  Products without a
+    category - or missing from the product table - form the group with a
+    null local name; categories without a translation keep a null English
+    name.  Largest revenue first.
     """
     product_category = products.select("product_id", "product_category_name")
     # Items come straight from storage, so their scan position is stable.
@@ -46,8 +47,8 @@ def category_revenue(items: DataFrame, products: DataFrame, translation: DataFra
         .agg(
             F.count(F.lit(1)).alias("item_lines"),
             F.count_distinct("order_id").alias("orders"),
-            F.sum("price").alias("revenue"),
-            F.sum("freight_value").alias("freight"),
+            F.round(F.sum("price"), 2).alias("revenue"),
+            F.round(F.sum("freight_value"), 2).alias("freight"),
         )
         .orderBy(F.col("revenue").desc_nulls_last(), F.col("product_category_name").asc_nulls_first())
     )
@@ -105,9 +106,10 @@ def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) ->
     Inputs are the raw exports.  Repeated rows are copies and count once.  A
     line is shipped when its order has a carrier date, and late when that
     date is after the line's shipping limit.  Revenue sums the lines' prices
-    (null and NaN skipped).  The review score is the mean lenient score of
-    the reviews of the seller's orders, each review counted once per seller
-    and order however many of the seller's lines the order holds.  Every
+    (null and NaN skipped), rounded to cents.  The review score is the mean
+    lenient score of the reviews of the seller's orders, each review counted
+    once per seller and order however many of the seller's lines the order
+    holds.  Every
     aggregate groups by seller with partial aggregation first, so a seller
     holding a large share of all lines is collapsed map-side.  Largest
     revenue first.
@@ -119,7 +121,7 @@ def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) ->
     price = F.when(~F.isnan("price"), F.col("price"))
     per_line = lines.join(carrier, "order_id", "left").groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("item_lines"),
-        F.sum(price).alias("revenue"),
+        F.round(F.sum(price), 2).alias("revenue"),
         F.count_if(shipped).alias("shipped_lines"),
         F.count_if(late).alias("late_lines"),
     )
@@ -143,7 +145,7 @@ def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) ->
 CATEGORY_REVENUE_SQL = f"""
 SELECT p.product_category_name, t.product_category_name_english,
        count(*) AS item_lines, count(DISTINCT i.order_id) AS orders,
-       sum(i.price) AS revenue, sum(i.freight_value) AS freight
+       round(sum(i.price), 2) AS revenue, round(sum(i.freight_value), 2) AS freight
 FROM ({CLEAN_ORDER_ITEMS_SQL}) i
 LEFT JOIN products p ON p.product_id = i.product_id
 LEFT JOIN category_translation t ON t.product_category_name = p.product_category_name
@@ -179,7 +181,7 @@ WITH lines AS (
   SELECT DISTINCT order_id, order_delivered_carrier_date FROM shop_orders
 ), per_line AS (
   SELECT l.seller_id, count(*) AS item_lines,
-         sum(CASE WHEN NOT isnan(l.price) THEN l.price END) AS revenue,
+         round(sum(CASE WHEN NOT isnan(l.price) THEN l.price END), 2) AS revenue,
          count(*) FILTER (WHERE c.order_delivered_carrier_date IS NOT NULL) AS shipped_lines,
          count(*) FILTER (WHERE c.order_delivered_carrier_date > l.shipping_limit_date) AS late_lines
   FROM lines l LEFT JOIN carrier c ON c.order_id = l.order_id

@@ -65,7 +65,8 @@ def test_category_revenue_with_hot_product(spark, tiny_partitions):
     got = sales.category_revenue(items.repartition(3), products, translation)
     plain = (items.join(products, "product_id", "left").join(translation, "product_category_name", "left")
              .groupBy("product_category_name", "product_category_name_english")
-             .agg(F.count("*"), F.count_distinct("order_id"), F.sum("price"), F.sum("freight_value")))
+             .agg(F.count("*"), F.count_distinct("order_id"), F.round(F.sum("price"), 2),
+                  F.round(F.sum("freight_value"), 2)))
     assert bag(got.collect()) == bag(plain.collect())
 
 

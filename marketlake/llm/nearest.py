@@ -28,7 +28,7 @@ from .vectors import best_of_blocks, block_of, matrix, search_blocks, smallest,
 # About this many vectors, chosen by a hash of their ids, fit the centres.
 SAMPLE = 20_000
 VECTORS_PER_LIST, MOST_LISTS = 400, 4_096
-PROBED = 0.35  # share of the lists that a query looks in
+PROBED = 0.7  # share of the lists that a query looks in
 BLOCK, QUERY_BLOCK = 8_192, 1_024
 COLUMNS = 16  # dimensions between two tests
 DOUBT = 2.1  # the test's critical value: the larger, the fewer neighbours are lost

@@ -28,7 +28,7 @@ from .vectors import best_of_blocks, block_of, matrix, search_blocks, smallest,
 # About this many vectors, chosen by a hash of their ids, fit the centres.
 SAMPLE = 20_000
 VECTORS_PER_LIST, MOST_LISTS = 400, 4_096
-PROBED = 0.7  # share of the lists that a query looks in
+PROBED, LEAST_PROBED = 0.7, 8  # share of the lists that a query looks in, and how many at least
 BLOCK, QUERY_BLOCK = 8_192, 1_024
 COLUMNS = 16  # dimensions between two tests
 DOUBT = 2.1  # the test's critical value: the larger, the fewer neighbours are lost
@@ -51,6 +51,7 @@ def _scan(query: np.ndarray, rotated_query: np.ndarray, vectors: np.ndarray, col
     """
     width = len(columns)
     partial, edge = np.zeros(len(alive)), np.inf
+    rounding = 1e-12 * (query @ query)  # equal vectors differ by this much at most after rotation
     for start in range(0, width, COLUMNS):
         if len(alive) <= 4 * k:
             break
@@ -60,7 +61,7 @@ def _scan(query: np.ndarray, rotated_query: np.ndarray, vectors: np.ndarray, col
         # The nearest so far, measured exactly, bound the k-th best distance from above.
         near = alive[np.argpartition(partial, k - 1)[:k]]
         edge = min(edge, _squares(vectors[near], query).max())
-        going = partial <= edge * (end / width) * (1 + DOUBT / np.sqrt(end)) ** 2 * (1 + 1e-9)
+        going = partial <= edge * (end / width) * (1 + DOUBT / np.sqrt(end)) ** 2 + rounding
         alive, partial = alive[going], partial[going]
     distances = np.sqrt(_squares(vectors[alive], query))
     best = smallest(distances, ids[alive], k)
@@ -127,7 +128,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int, probed: float
 
     listed = stored(_nearest_lists(rows, centres, 1).select("vec_id", "embedding", F.col("lists")[0].alias("list")))
     queries = rows.where(is_query).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    queries = stored(_nearest_lists(queries, centres, int(np.ceil(probed * len(centres)))).select(
+    queries = stored(_nearest_lists(queries, centres, max(LEAST_PROBED, int(np.ceil(probed * len(centres))))).select(
         "vec_id", "embedding", F.explode("lists").alias("list")))
     # One row per list, of which there are at most MOST_LISTS: in how many blocks each side lies.
     sizes = F.broadcast(stored(listed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).join(

@@ -76,46 +76,37 @@ def order_facts(
     reviews: DataFrame,
     orders: DataFrame,
     customers: DataFrame,
-    hot_orders: list | dict | None = None,
-    salts: int | None = None,
-    hot_customers: list | dict | None = None,
+    hot_orders: dict[str, dict] | None = None,
+    hot_customers: dict[str, dict] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Build the 14-column order facts from the five clean entities.
 
     The inputs should come straight from storage (a scan, filters and
     projections): salts use each row's position in its partition.
 
-    ``hot_orders`` names order ids holding a large share of some input: a
-    list means shares of the items; a dict maps input names (``items``,
-    ``payments``, ``reviews``, ``orders``) to ``{order_id: share}``, as
-    ``skew.hot_key_shares`` returns.  ``hot_customers`` does the same for the
-    customer join, with inputs ``facts`` and ``customers``.  Each hot key is
-    salted in the input where it is largest and repeated per salt in the
-    others; where a right side is salted, the padding rows a left join adds
-    for salts without a match are dropped (that side has rows for the key, so
-    every left row still meets all of them).  The rows are the same as
-    without salting, but no hot key is left to one task.
+    ``hot_orders`` maps input names (``items``, ``payments``, ``reviews``,
+    ``orders``) to ``{order_id: share}``, as ``skew.hot_key_shares`` returns.
+    ``hot_customers`` does the same for the customer join, with inputs
+    ``facts`` and ``customers``.  Each hot key is salted in the input where it
+    is largest and repeated per salt in the others; where a right side is
+    salted, the padding rows a left join adds for salts without a match are
+    dropped (that side has rows for the key, so every left row still meets all
+    of them).  Rows without a customer are always spread over all tasks.  The
+    rows are the same as without salting, but no key is left to one task.
     """
-    order_shares = _as_shares(hot_orders, "items")
-    customer_shares = _as_shares(hot_customers, "facts")
-    if not any(order_shares.values()) and not any(customer_shares.values()):
-        joined = join_customers(
-            join_orders(join_reviews(join_payments(items, payments), reviews), orders), customers
-        )
-        return joined.select(*FACT_COLUMNS)
-
-    n = salts or int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or skew.partitions_of(items)
     # Salts come from each row's position at the scan (carried through the
     # joins for the items), so a re-run task always salts a row the same way.
     positioned = items.withColumn(_POSITION, skew.scan_position())
     joined = _salted_chain(
         positioned, "order_id",
         [("payments", payments), ("reviews", reviews), ("orders", orders)],
-        "items", order_shares, n, F.col(_POSITION),
+        "items", hot_orders or {}, n, F.col(_POSITION), spread_nulls=False,
     )
     joined = _salted_chain(
-        joined, "customer_id", [("customers", customers)], "facts", customer_shares, n,
-        F.xxhash64(F.col(_POSITION)),
+        joined, "customer_id", [("customers", customers)], "facts", hot_customers or {}, n,
+        F.xxhash64(F.col(_POSITION)), spread_nulls=True,
     )
     return joined.select(*FACT_COLUMNS)
 
@@ -123,38 +114,28 @@ def order_facts(
 _MATCHED = "_matched"
 
 
-def _as_shares(hot: list | dict | None, default_input: str) -> dict[str, dict]:
-    if not hot:
-        return {}
-    if isinstance(hot, dict):
-        return hot
-    return {default_input: {k: 1.0 for k in hot}}
-
-
 def _salted_chain(left: DataFrame, key: str, rights: list, left_name: str, shares: dict[str, dict],
-                  salts: int, left_spread) -> DataFrame:
-    """Left-join ``rights`` in turn on ``key``, salting the hot keys in ``shares``."""
-    if not any(shares.values()):
+                  partitions: int, left_spread, spread_nulls: bool) -> DataFrame:
+    """Left-join ``rights`` in turn on ``key``, salting the hot keys in ``shares`` and, if asked, nulls."""
+    if not any(shares.values()) and not spread_nulls:
         for _, right in rights:
             left = left.join(right, key, "left")
         return left
     names = [left_name] + [name for name, _ in rights]
     owned = skew.owners({name: shares.get(name, {}) for name in names})
-    hot = [k for keys in owned.values() for k in keys]
 
-    def others(name: str) -> list:
-        return [k for k in hot if k not in owned[name]]
+    def others(name: str) -> dict:
+        return {k: share for other in names if other != name for k, share in owned[other].items()}
 
-    out = skew.salt(left, key, owned[left_name], others(left_name), salts, left_spread)
+    out = skew.salt(left, key, owned[left_name], others(left_name), partitions, left_spread, spread_nulls)
     for name, right in rights:
-        marked = right.withColumn(_MATCHED, F.lit(True))
-        spread = skew.salt(marked, key, owned[name], others(name), salts, skew.scan_position())
-        out = out.join(spread, [key, skew.SALT], "left")
+        marked = right.withColumn(_MATCHED, F.lit(True)) if owned[name] else right
+        out = out.join(skew.salt(marked, key, owned[name], others(name), partitions, skew.scan_position()),
+                       [key, skew.SALT], "left")
         if owned[name]:
             # Null keys are never hot: coalesce keeps their rows.
-            padded = F.coalesce(F.col(key).isin(owned[name]), F.lit(False)) & F.col(_MATCHED).isNull()
-            out = out.where(~padded)
-        out = out.drop(_MATCHED)
+            padded = F.coalesce(F.col(key).isin(list(owned[name])), F.lit(False)) & F.col(_MATCHED).isNull()
+            out = out.where(~padded).drop(_MATCHED)
     return out.drop(skew.SALT)
 
 

@@ -88,24 +88,15 @@ def als_estimator(rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float =
     )
 
 
-# Ratings per ALS block: enough work per task to outweigh scheduling costs.
-RATINGS_PER_BLOCK = 2_000_000
-
-
-def als_blocks(train: DataFrame) -> int:
-    """Customer blocks for ALS: one per ``RATINGS_PER_BLOCK`` training ratings,
-    at least 1 and at most the session's shuffle partitions.
-
-    ALS shuffles are RDD shuffles that adaptive execution does not coalesce,
-    so the block count is sized from the data rather than from the session.
-    """
-    limit = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(limit, -(-train.count() // RATINGS_PER_BLOCK)))
+# Customer blocks of the factorisation.  ALS draws its starting factors per
+# block, so the count is a fixed setting: predictions don't change when the
+# data grows.  Raise it with the cluster, about one block per core.
+ALS_BLOCKS = 8
 
 
 def als_fit(train: DataFrame, **params) -> ALSModel:
-    """Fit the factorisation model on training triples (blocks sized by ``als_blocks``)."""
-    params.setdefault("parallelism", als_blocks(train))
+    """Fit the factorisation model on training triples, in ``ALS_BLOCKS`` blocks unless told otherwise."""
+    params.setdefault("parallelism", ALS_BLOCKS)
     return als_estimator(**params).fit(train)
 
 
@@ -173,6 +164,12 @@ def top_bands(model: ALSModel, k: int = 5) -> DataFrame:
     )
 
 
+def with_folds(ratings: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
+    """Add ``fold``, from a hash of the rating: a re-read row stays in its fold."""
+    number = F.xxhash64(F.lit(seed), "cid", "priceId", "review_score")
+    return ratings.withColumn("fold", F.pmod(number, F.lit(folds)).cast("int"))
+
+
 def tune(train: DataFrame, ranks: Sequence[int] = (5, 10), reg_params: Sequence[float] = (0.01, 0.1, 1.0),
          folds: int = 3, seed: int = SEED, parallelism: int = 2) -> DataFrame:
     """Cross-validated grid search over rank and regularisation.
@@ -180,12 +177,13 @@ def tune(train: DataFrame, ranks: Sequence[int] = (5, 10), reg_params: Sequence[
     Returns one row per grid point with its mean RMSE over the folds and a
     ``best`` flag on the lowest.
     """
-    als = als_estimator(seed=seed, parallelism=als_blocks(train))
+    als = als_estimator(seed=seed, parallelism=ALS_BLOCKS)
+    folded = with_folds(train, folds, seed)
     grid = ParamGridBuilder().addGrid(als.rank, list(ranks)).addGrid(als.regParam, list(reg_params)).build()
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="review_score", predictionCol="prediction")
     cv = CrossValidator(estimator=als, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, seed=seed, parallelism=parallelism)
-    fitted = cv.fit(train)
+                        numFolds=folds, foldCol="fold", seed=seed, parallelism=parallelism)
+    fitted = cv.fit(folded)
     metrics = list(fitted.avgMetrics)
     best = min(range(len(metrics)), key=metrics.__getitem__)
     rows = [

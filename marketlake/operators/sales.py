@@ -1,61 +1,73 @@
 """Marketplace sales and delivery reports over the raw exports.
 
-``category_revenue`` totals item lines per product category (local name and
-English translation); ``delivery_delay_by_state`` measures, per customer
-state, how many delivered orders arrived after the date promised to the
-customer.  Both join a large table to a keyed one; hot keys (a best-selling
-product, a corporate customer) are spread with ``skew`` before the join, and
-every aggregate is partial-then-final, so no group is gathered in one task.
+Copies of a row count once in every report.  Where a figure allows it, rows
+are summed per key before the join, so that a corporate customer or a large
+seller arrives as one row; otherwise the join spreads hot keys (see ``skew``).
+Every aggregate is partial-then-final, so no group is gathered in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import skew
 from ..functions.columns import lenient_int, lenient_int_sql
-from .cleaning import CLEAN_ORDER_ITEMS_SQL
 
-
-def _salted_left_join(left: DataFrame, right: DataFrame, key: str, spread_by) -> DataFrame:
-    """Left join on ``key``, with the left side's hot keys spread over tasks."""
-    hot = skew.hot_keys(left, key)
-    if not hot:
-        return left.join(right, key, "left")
-    n = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return skew.salt(left, key, hot, [], n, spread_by).join(
-        skew.salt(right, key, [], hot, n, F.lit(0)), [key, skew.SALT], "left"
-    ).drop(skew.SALT)
+# Percentiles are off by at most this share of a state's orders, in rank.
+PERCENTILE_ERROR = 0.001
 
 
 def category_revenue(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
     """Item lines, distinct orders, revenue and freight per product category.
 
-    ``items`` are clean item lines (order_id, product_id, price,
-    freight_value).  Money totals are rounded to cents.  Products without a
-    category - or missing from the product table - form the group with a
-    null local name; categories without a translation keep a null English
-    name.  Largest revenue first.
+    ``items`` are complete raw item lines; lines equal in order_id and
+    order_item_id are copies and count once.  Money totals are rounded to
+    cents.  Products without a category - or missing from the product table -
+    form the group with a null local name; categories without a translation
+    keep a null English name.  Largest revenue first.
     """
-    product_category = products.select("product_id", "product_category_name")
-    # Items come straight from storage, so their scan position is stable.
-    with_category = _salted_left_join(items, product_category, "product_id", skew.scan_position())
-    named = with_category.join(translation, "product_category_name", "left")
+    hot = skew.hot_key_shares({"items": items.select("product_id")})["items"]
+    lines = (
+        items.select("order_id", "order_item_id", "product_id", "price", "freight_value")
+        .dropDuplicates(["order_id", "order_item_id"])
+        .groupBy("order_id", "product_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("price"), F.sum("freight_value").alias("freight"))
+    )
+    categories = products.select("product_id", "product_category_name")
+    named = skew.left_join(lines, categories, "product_id", hot, F.xxhash64("order_id"))
     return (
-        named.groupBy("product_category_name", "product_category_name_english")
+        named.groupBy("product_category_name")
         .agg(
-            F.count(F.lit(1)).alias("item_lines"),
+            F.sum("lines").alias("item_lines"),
             F.count_distinct("order_id").alias("orders"),
             F.round(F.sum("price"), 2).alias("revenue"),
-            F.round(F.sum("freight_value"), 2).alias("freight"),
+            F.round(F.sum("freight"), 2).alias("freight"),
         )
+        .join(translation, "product_category_name", "left")
+        .select("product_category_name", "product_category_name_english", "item_lines", "orders", "revenue", "freight")
         .orderBy(F.col("revenue").desc_nulls_last(), F.col("product_category_name").asc_nulls_first())
     )
 
 
-def _status(column: str = "order_status"):
-    return F.lower(F.trim(F.col(column)))
+def _delivery_days() -> Column:
+    delivered, bought = (F.col(c).cast("double") for c in ("order_delivered_customer_date", "order_purchase_timestamp"))
+    return (delivered - bought) / 86400.0
+
+
+def _delivered(orders: DataFrame) -> DataFrame:
+    """Orders with a delivery date that isn't before the purchase, copies once."""
+    return orders.where(F.col("order_delivered_customer_date") >= F.col("order_purchase_timestamp")).select(
+        "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date",
+        "order_estimated_delivery_date",
+    ).dropDuplicates(["order_id"])
+
+
+def _customer_states(customers: DataFrame) -> DataFrame:
+    """One row per customer id with its state, trimmed and in upper case; an empty state is null."""
+    state = F.upper(F.trim("customer_state"))
+    return customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max(F.when(state != "", state)).alias("customer_state"))
 
 
 def delivery_delay_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -63,43 +75,46 @@ def delivery_delay_by_state(orders: DataFrame, customers: DataFrame) -> DataFram
 
     An order counts once however often its row is repeated.  It is delivered
     when its status reads 'delivered' (case and surrounding spaces ignored)
-    and it has a delivery date; it is late when delivered after the estimated
-    date.  The state is the customer's, trimmed and upper-cased; orders whose
-    customer is unknown form the null group.  Most deliveries first.
+    and it has a delivery date; orders recorded as delivered before their
+    purchase are wrong and left out.  An order is late when delivered after the
+    estimated date.  The state is the customer's, trimmed and upper-cased;
+    orders whose customer or state is unknown form the null group.  Most
+    deliveries first.
     """
-    delivered = (
-        orders.where((_status() == "delivered") & F.col("order_delivered_customer_date").isNotNull())
-        .select(
-            "order_id", "customer_id", "order_purchase_timestamp",
-            "order_delivered_customer_date", "order_estimated_delivery_date",
-        )
-        .distinct()
-    )
-    states = customers.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", F.upper(F.trim(F.col("customer_state"))).alias("customer_state")
-    ).distinct()
-    # Delivered orders are distinct rows here, so their content hash spreads them.
-    joined = _salted_left_join(delivered, states, "customer_id", skew.content_hash(delivered))
-    seconds = F.col("order_delivered_customer_date").cast("double") - F.col("order_purchase_timestamp").cast(
-        "double"
-    )
     late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
+    per_customer = (
+        _delivered(orders).where(F.lower(F.trim("order_status")) == "delivered").groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("delivered"), F.count_if(late).alias("late"), F.sum(_delivery_days()).alias("days"))
+    )
     return (
-        joined.groupBy("customer_state")
-        .agg(
-            F.count(F.lit(1)).alias("delivered_orders"),
-            F.count_if(late).alias("late_orders"),
-            F.avg(seconds / 86400.0).alias("mean_delivery_days"),
-        )
+        per_customer.join(_customer_states(customers), "customer_id", "left").groupBy("customer_state")
+        .agg(F.sum("delivered").alias("delivered_orders"), F.sum("late").alias("late_orders"), F.sum("days").alias("days"))
         .select(
             "customer_state", "delivered_orders", "late_orders",
-            F.try_divide(F.col("late_orders"), F.col("delivered_orders")).alias("late_share"),
-            "mean_delivery_days",
+            (F.col("late_orders") / F.col("delivered_orders")).alias("late_share"),
+            (F.col("days") / F.col("delivered_orders")).alias("mean_delivery_days"),
         )
         .orderBy(F.col("delivered_orders").desc(), F.col("customer_state").asc_nulls_first())
     )
 
 
+def delivery_delay_median(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Median and 90th percentile of the days from purchase to delivery, per customer state.
+
+    Every order with a delivery date counts, whatever its status, except those
+    recorded as delivered before their purchase.  States are read as in
+    ``delivery_delay_by_state``.  Percentiles come from mergeable sketches, so
+    no state is gathered in one task; their rank is off by at most
+    ``PERCENTILE_ERROR`` of the state's orders.
+    """
+    hot = skew.hot_key_shares({"orders": orders.select("customer_id")})["orders"]
+    delivered = _delivered(orders).select("order_id", "customer_id", _delivery_days().alias("days"))
+    placed = skew.left_join(delivered, _customer_states(customers), "customer_id", hot, F.xxhash64("order_id"))
+    days = F.percentile_approx("days", [0.5, 0.9], int(1 / PERCENTILE_ERROR))
+    return placed.groupBy("customer_state").agg(F.count(F.lit(1)).alias("orders"), days.alias("days")).select(
+        "customer_state", "orders", F.col("days")[0].alias("median_days"), F.col("days")[1].alias("p90_days"))
+
+
 def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Item lines, orders, revenue, late shipping and review score per seller.
 
@@ -109,44 +124,40 @@ def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) ->
     (null and NaN skipped), rounded to cents.  The review score is the mean
     lenient score of the reviews of the seller's orders, each review counted
     once per seller and order however many of the seller's lines the order
-    holds.  Every
-    aggregate groups by seller with partial aggregation first, so a seller
-    holding a large share of all lines is collapsed map-side.  Largest
-    revenue first.
+    holds.  Largest revenue first.
+
+    Items are read and dealt out by order once; removing copies, both joins and
+    the sums per seller and order all use that partitioning.
     """
-    lines = items.select("order_id", "order_item_id", "seller_id", "shipping_limit_date", "price").distinct()
-    carrier = orders.select("order_id", "order_delivered_carrier_date").distinct()
-    shipped = F.col("order_delivered_carrier_date").isNotNull()
-    late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
-    price = F.when(~F.isnan("price"), F.col("price"))
-    per_line = lines.join(carrier, "order_id", "left").groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("item_lines"),
-        F.round(F.sum(price), 2).alias("revenue"),
-        F.count_if(shipped).alias("shipped_lines"),
-        F.count_if(late).alias("late_lines"),
-    )
-    pairs = lines.select("seller_id", "order_id").distinct()
-    scores = reviews.select(
-        "order_id", "review_id", lenient_int("review_score", reviews.schema["review_score"].dataType).alias("score")
-    ).distinct()
-    per_order = pairs.groupBy("seller_id").agg(F.count(F.lit(1)).alias("orders"))
-    per_review = pairs.join(scores, "order_id").groupBy("seller_id").agg(F.avg("score").alias("mean_review_score"))
+    lines = items.select("order_id", "order_item_id", "seller_id", "shipping_limit_date", "price").repartition(
+        "order_id").distinct()
+    carrier = orders.groupBy("order_id").agg(F.max("order_delivered_carrier_date").alias("shipped"))
+    score = lenient_int("review_score", reviews.schema["review_score"].dataType)
+    scores = reviews.select("order_id", "review_id", score.alias("score")).repartition("order_id").distinct().groupBy(
+        "order_id").agg(F.sum("score").alias("score_sum"), F.count("score").alias("scores"))
+    per_order = lines.join(carrier, "order_id", "left").groupBy("order_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.when(~F.isnan("price"), F.col("price"))).alias("price"),
+        F.count("shipped").alias("shipped"), F.count_if(F.col("shipped") > F.col("shipping_limit_date")).alias("late"))
     return (
-        per_line.join(per_order, "seller_id").join(per_review, "seller_id", "left")
-        .select(
-            "seller_id", "item_lines", "orders", "revenue", "shipped_lines", "late_lines",
-            F.try_divide(F.col("late_lines"), F.col("shipped_lines")).alias("late_share"),
-            "mean_review_score",
+        per_order.join(scores, "order_id", "left").groupBy("seller_id")
+        .agg(
+            F.sum("lines").alias("item_lines"), F.count(F.lit(1)).alias("orders"), F.round(F.sum("price"), 2).alias("revenue"),
+            F.sum("shipped").alias("shipped_lines"), F.sum("late").alias("late_lines"),
+            F.try_divide(F.sum("late"), F.sum("shipped")).alias("late_share"),
+            F.try_divide(F.sum("score_sum"), F.sum("scores")).alias("mean_review_score"),
         )
         .orderBy(F.col("revenue").desc_nulls_last(), F.col("seller_id"))
     )
 
 
-CATEGORY_REVENUE_SQL = f"""
+CATEGORY_REVENUE_SQL = """
 SELECT p.product_category_name, t.product_category_name_english,
        count(*) AS item_lines, count(DISTINCT i.order_id) AS orders,
        round(sum(i.price), 2) AS revenue, round(sum(i.freight_value), 2) AS freight
-FROM ({CLEAN_ORDER_ITEMS_SQL}) i
+FROM (SELECT DISTINCT * FROM order_items
+      WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL AND product_id IS NOT NULL AND seller_id IS NOT NULL
+        AND shipping_limit_date IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+        AND freight_value IS NOT NULL AND NOT isnan(freight_value)) i
 LEFT JOIN products p ON p.product_id = i.product_id
 LEFT JOIN category_translation t ON t.product_category_name = p.product_category_name
 GROUP BY 1, 2
@@ -158,7 +169,7 @@ WITH d AS (
   SELECT DISTINCT order_id, customer_id, order_purchase_timestamp, order_delivered_customer_date,
          order_estimated_delivery_date
   FROM shop_orders
-  WHERE lower(trim(order_status)) = 'delivered' AND order_delivered_customer_date IS NOT NULL
+  WHERE lower(trim(order_status)) = 'delivered' AND order_delivered_customer_date >= order_purchase_timestamp
 ), s AS (
   SELECT DISTINCT customer_id, upper(trim(customer_state)) AS customer_state
   FROM customers WHERE customer_id IS NOT NULL
@@ -174,6 +185,19 @@ GROUP BY 1
 ORDER BY delivered_orders DESC, s.customer_state ASC NULLS FIRST
 """
 
+# Exact percentiles; the job's may differ by its stated error in rank.
+DELIVERY_DAYS_SQL = """
+WITH d AS (
+  SELECT DISTINCT order_id, customer_id,
+         (epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) / 86400e6 AS days
+  FROM shop_orders WHERE order_delivered_customer_date >= order_purchase_timestamp
+), s AS (
+  SELECT DISTINCT customer_id, nullif(upper(trim(customer_state)), '') AS customer_state FROM customers
+)
+SELECT s.customer_state, list(d.days ORDER BY d.days) AS days
+FROM d LEFT JOIN s ON s.customer_id = d.customer_id GROUP BY 1
+"""
+
 SELLER_SCORECARD_SQL = f"""
 WITH lines AS (
   SELECT DISTINCT order_id, order_item_id, seller_id, shipping_limit_date, price FROM order_items

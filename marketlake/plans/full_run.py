@@ -32,7 +32,7 @@ from ..operators.recommend import TRAIN_TEST_SPLIT_SQL
 from ..sources import entities as E
 from ..sources.catalog import register_tables
 from ..sources.files import convert_to_parquet, read_parquet, write_parquet
-from .jobs import facts_from_clean, lake_for, publish_order_facts, publish_ratings
+from .jobs import facts_from_clean, hot_keys, lake_for, publish_order_facts, publish_ratings
 from .lake import Lake
 
 
@@ -98,7 +98,7 @@ def run_all(spark: SparkSession, lake: Lake) -> DataFrame:
     written.update({e.clean: lake.processing_path(e.clean) for e in E.CORE})
 
     with _stage("order facts"):
-        publish_order_facts(spark, lake, facts_from_clean(clean))
+        publish_order_facts(spark, lake, facts_from_clean(clean, hot_keys(spark, lake)))
     written["order_facts"] = lake.processing_path("order_facts")
     written["interactions"] = lake.processing_path("interactions")
 

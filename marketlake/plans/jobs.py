@@ -13,6 +13,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.columns import lenient_int
 from ..functions.columns import price_band as band
@@ -43,38 +44,34 @@ def clean_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     return {e.key: cleaning.clean(e, raw_table(spark, lake, e)) for e in E.CORE}
 
 
-def facts_plan(spark: SparkSession, lake: Lake, spread_hot_keys: bool = True) -> DataFrame:
-    """Order facts as one lazy plan from the landing exports (nothing stored).
+def facts_plan(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Order facts as one lazy plan from the landing exports (nothing stored)."""
+    return facts_from_clean(clean_tables(spark, lake), hot_keys(spark, lake))
 
-    With ``spread_hot_keys``, one frequent-items pass per table first finds
-    order ids holding a large share of the items and customer ids holding a
-    large share of the orders, and the joins spread those keys over many
-    tasks (inputs that fit in a couple of partitions skip this).
+
+def hot_keys(spark: SparkSession, lake: Lake) -> dict[str, dict]:
+    """Order ids and customer ids that hold a large share of some input of the facts.
+
+    One pass over the key columns of the exports.  Hot customers are looked for
+    in the orders, which stand for the facts, and in the customers.
     """
-    return facts_from_clean(clean_tables(spark, lake), spread_hot_keys)
+    def keys(entity: E.Entity, key: str) -> DataFrame:
+        return raw_table(spark, lake, entity).select(key)
 
+    return skew.hot_key_shares({
+        "items": keys(E.ORDER_ITEMS, "order_id"), "payments": keys(E.PAYMENTS, "order_id"),
+        "reviews": keys(E.REVIEWS, "order_id"), "orders": keys(E.ORDERS, "order_id"),
+        "facts": keys(E.ORDERS, "customer_id"), "customers": keys(E.CUSTOMERS, "customer_id"),
+    })
 
-def facts_from_clean(t: dict[str, DataFrame], spread_hot_keys: bool = True) -> DataFrame:
-    """Order facts from the five clean entities, keyed by entity key.
 
-    Hot order ids are looked for in all four order-keyed inputs and hot
-    customer ids in the orders (standing for the facts) and the customers.
-    """
-    hot_orders, hot_customers = {}, {}
-    if spread_hot_keys:
-        order_inputs = (("items", "order_items"), ("payments", "payments"), ("reviews", "reviews"),
-                        ("orders", "orders"))
-        customer_inputs = (("facts", "orders"), ("customers", "customers"))
-        # Six independent scans of one key column each: run them as concurrent jobs.
-        with ThreadPoolExecutor(max_workers=6) as pool:
-            orders_found = {name: pool.submit(skew.hot_key_shares, t[table], "order_id")
-                            for name, table in order_inputs}
-            customers_found = {name: pool.submit(skew.hot_key_shares, t[table], "customer_id")
-                               for name, table in customer_inputs}
-            hot_orders = {name: f.result() for name, f in orders_found.items()}
-            hot_customers = {name: f.result() for name, f in customers_found.items()}
-    return facts.order_facts(t["order_items"], t["payments"], t["reviews"], t["orders"], t["customers"],
-                             hot_orders=hot_orders, hot_customers=hot_customers)
+def facts_from_clean(t: dict[str, DataFrame], hot: dict[str, dict] | None = None) -> DataFrame:
+    """Order facts from the five clean entities, keyed by entity key, given the inputs' hot keys."""
+    hot = hot or {}
+    return facts.order_facts(
+        t["order_items"], t["payments"], t["reviews"], t["orders"], t["customers"],
+        hot_orders={name: hot.get(name, {}) for name in ("items", "payments", "reviews", "orders")},
+        hot_customers={name: hot.get(name, {}) for name in ("facts", "customers")})
 
 
 def publish_order_facts(spark: SparkSession, lake: Lake, source: DataFrame | None = None) -> DataFrame:
@@ -262,8 +259,17 @@ def schema_report(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def preview_order_facts(spark: SparkSession, landing: str, n: int = 20) -> DataFrame:
-    """The first ``n`` order facts rows."""
-    return profiling.preview(facts_plan(spark, lake_for(spark, landing)), n)
+    """Some ``n`` rows of order facts.
+
+    Every item gives at least one fact, so ``n`` items are enough: only their
+    orders' rows are joined.
+    """
+    t = clean_tables(spark, lake_for(spark, landing))
+    first = t["order_items"].limit(n)
+    wanted = [r["order_id"] for r in first.select("order_id").distinct().collect()]
+    for name in ("order_items", "payments", "reviews", "orders"):
+        t[name] = t[name].where(F.col("order_id").isin(wanted))
+    return profiling.preview(facts_from_clean(t), n)
 
 
 def report_all(spark: SparkSession, landing: str) -> DataFrame:
@@ -274,14 +280,23 @@ def report_all(spark: SparkSession, landing: str) -> DataFrame:
     return spark.sql(reports.report_all_sql(f"{lake.processing_db}.order_facts"))
 
 
+def counted_ids(spark: SparkSession, lake: Lake) -> DataFrame:
+    """(customer_id, order_id) of every item line: what the distinct counts of order facts need.
+
+    Payments, reviews and customers add no ids, so only orders are joined.
+    """
+    t = clean_tables(spark, lake)
+    return t["order_items"].select("order_id").join(t["orders"].select("order_id", "customer_id"), "order_id", "left")
+
+
 def report_counts(spark: SparkSession, landing: str) -> DataFrame:
     """Distinct customers and orders in order facts, exact."""
-    return spark.sql(reports.report_counts_sql("{facts}"), facts=facts_plan(spark, lake_for(spark, landing)))
+    return spark.sql(reports.report_counts_sql("{facts}"), facts=counted_ids(spark, lake_for(spark, landing)))
 
 
 def report_counts_approx(spark: SparkSession, landing: str) -> DataFrame:
     """Distinct customers and orders in order facts, estimated within 5%."""
-    return reports.approx_distinct_counts(facts_plan(spark, lake_for(spark, landing)))
+    return reports.approx_distinct_counts(counted_ids(spark, lake_for(spark, landing)))
 
 
 def report_review_means(spark: SparkSession, landing: str) -> DataFrame:
@@ -305,18 +320,25 @@ def csv_export_order_facts(spark: SparkSession, landing: str) -> DataFrame:
     path = lake.delivery_path("order_facts_csv")
     df = facts_plan(spark, lake)
     write_csv(df, path)
-    return read_csv(spark, path, schema=df.schema, multi_line=True)
+    # Nulls are empty fields and empty strings quoted ones: read both back as they were.
+    return read_csv(spark, path, schema=df.schema, multi_line=True, nullValue="\u0000", emptyValue="")
 
 
 def category_revenue(spark: SparkSession, landing: str) -> DataFrame:
     """Item lines, orders, revenue and freight per product category."""
     lake = lake_for(spark, landing)
-    items = cleaning.clean(E.ORDER_ITEMS, raw_table(spark, lake, E.ORDER_ITEMS))
     return sales.category_revenue(
-        items, raw_table(spark, lake, E.PRODUCTS), raw_table(spark, lake, E.CATEGORY_TRANSLATION)
+        cleaning.drop_incomplete(raw_table(spark, lake, E.ORDER_ITEMS)), raw_table(spark, lake, E.PRODUCTS),
+        raw_table(spark, lake, E.CATEGORY_TRANSLATION)
     )
 
 
+def delivery_delay_median(spark: SparkSession, landing: str) -> DataFrame:
+    """Median and 90th percentile of delivery days per customer state."""
+    lake = lake_for(spark, landing)
+    return sales.delivery_delay_median(raw_table(spark, lake, E.ORDERS), raw_table(spark, lake, E.CUSTOMERS))
+
+
 def delivery_delay_by_state(spark: SparkSession, landing: str) -> DataFrame:
     """Delivered and late orders and mean delivery days per customer state."""
     lake = lake_for(spark, landing)

@@ -26,14 +26,17 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def register_table(spark: SparkSession, database: str, name: str, path: str) -> str:
-    """Register (or refresh) ``database.name`` as a Parquet table over ``path``."""
+    """Register ``database.name`` as a Parquet table over ``path``, with the files' present schema."""
     full = f"{_quote(database)}.{_quote(name)}"
     if spark.catalog.tableExists(f"{database}.{name}"):
         meta = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where(F.col("col_name") == "Location")
         location = meta.first()
-        if location is not None and _same_path(location["data_type"], path):
+        known = spark.table(full).schema.simpleString()
+        if (location is not None and _same_path(location["data_type"], path)
+                and known == spark.read.parquet(path).schema.simpleString()):
             spark.catalog.refreshTable(f"{database}.{name}")
             return f"{database}.{name}"
+        # External: dropping it leaves the files alone.
         spark.sql(f"DROP TABLE {full}")
     spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
     return f"{database}.{name}"

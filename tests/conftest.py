@@ -92,13 +92,3 @@ def assert_same(df, folder, sql):
     assert df.columns == columns
     assert bag(df.collect()) == bag(expected)
 
-
-@pytest.fixture()
-def tiny_partitions(spark):
-    """Make every input count as many partitions big, so the paths built for
-    large inputs (hot-key spreading, the sample's histogram cut) run here."""
-    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "1k")
-    yield
-    spark.conf.set(key, before)

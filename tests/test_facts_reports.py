@@ -108,7 +108,7 @@ def test_csv_export_round_trip(spark, odd):
     assert_same(jobs.csv_export_order_facts(spark, odd), odd, facts.ORDER_FACTS_SQL)
 
 
-def test_salted_joins_equal_plain_joins(spark, tiny_partitions):
+def test_salted_joins_equal_plain_joins(spark):
     from marketlake.operators import skew
 
     ids = F.col("id")
@@ -127,34 +127,33 @@ def test_salted_joins_equal_plain_joins(spark, tiny_partitions):
     orders = keys.select("order_id", F.lit("c1").alias("customer_id"), F.lit("delivered").alias("order_status"))
     customers = spark.createDataFrame([("c1", "u1", 1, "SP")], "customer_id string, customer_unique_id string, "
                                       "customer_zip_code_prefix int, customer_state string")
-    hot = skew.hot_keys(items, "order_id", share=0.2)
-    assert hot == ["HOT"]
+    hot = skew.hot_key_shares({"items": items.select("order_id"), "orders": orders.select("order_id")}, share=0.2)
+    assert list(hot["items"]) == ["HOT"] and 0.3 < hot["items"]["HOT"] < 0.37 and hot["orders"] == {}
     plain = facts.order_facts(items, payments, reviews, orders, customers)
-    salted = facts.order_facts(items.repartition(4), payments, reviews, orders, customers, hot_orders=hot, salts=5)
+    salted = facts.order_facts(items.repartition(4), payments, reviews, orders, customers, hot_orders=hot, partitions=12)
     assert bag(salted.collect()) == bag(plain.collect())
-    both = facts.order_facts(items.repartition(4), payments, reviews, orders, customers, hot_orders=hot,
-                             salts=3, hot_customers=["c1", "c9"])
-    assert bag(both.collect()) == bag(plain.collect())
-    assert skew.hot_keys(items.where("order_id <> 'HOT'"), "order_id", share=0.2) == []
 
 
-def payments_schema():
-    return "order_id string, payment_type string, payment_value double"
+def test_unknown_customers_are_spread_over_tasks(spark):
+    from marketlake.operators import skew
+
+    df = spark.range(4000).select(F.when(F.col("id") % 4 > 0, F.lit("c")).alias("customer_id"), "id")
+    salted = skew.salt(df, "customer_id", {}, {}, 50, F.col("id"), spread_nulls=True)
+    per_salt = salted.where("customer_id IS NULL").groupBy(skew.SALT).count().collect()
+    assert len(per_salt) >= 12 and max(r["count"] for r in per_salt) <= 4000 / 12
 
 
-def test_small_inputs_skip_spreading(spark):
+def test_repeats_follow_the_share_of_a_key(spark):
     from marketlake.operators import skew
 
-    items = spark.range(51).select(F.when(F.col("id") < 50, "HOT").otherwise("o1").alias("order_id"))
-    assert skew.fits_few_partitions(items)
-    # Rows built in Python carry no size estimate, so they take the path for large inputs.
-    assert not skew.fits_few_partitions(spark.createDataFrame([("o1",)], "order_id string"))
-    assert skew.hot_keys(items, "order_id", share=0.2) == []
+    df = spark.range(1000).select(F.when(F.col("id") < 100, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k"))
+    for partitions, most in ((200, 32), (2000, 256)):
+        repeated = skew.salt(df, "k", {}, {"hot": 0.1}, partitions, F.lit(0)).count()
+        assert repeated == 900 + 100 * most
 
 
-def test_facts_with_spreading_match_sql(spark, odd, tiny_partitions):
-    assert_same(jobs.order_facts(spark, odd), odd, facts.ORDER_FACTS_SQL)
-    assert_same(jobs.review_means_from_raw(spark, odd), odd, reports.REPORT_REVIEW_MEANS_SQL)
+def payments_schema():
+    return "order_id string, payment_type string, payment_value double"
 
 
 def _skewed_inputs(spark):
@@ -202,7 +201,7 @@ def test_salting_any_side_equals_plain(spark, hot_orders, hot_customers):
     items, payments, reviews, orders, customers = _skewed_inputs(spark)
     plain = facts.order_facts(items, payments, reviews, orders, customers)
     salted = facts.order_facts(items, payments, reviews, orders, customers,
-                               hot_orders=hot_orders, hot_customers=hot_customers, salts=4)
+                               hot_orders=hot_orders, hot_customers=hot_customers, partitions=6)
     expected = plain.collect()
     assert any(r["customer_id"] is None for r in expected)
     assert bag(salted.collect()) == bag(expected)

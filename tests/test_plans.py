@@ -17,6 +17,8 @@ LAZY_JOBS = [
     jobs.train_test_split,
     jobs.category_revenue,
     jobs.delivery_delay_by_state,
+    jobs.delivery_delay_median,
+    jobs.seller_scorecard,
     jobs.recommend_top_bands,
 ]
 
@@ -26,8 +28,19 @@ def _plan(df):
 
 
 @pytest.mark.parametrize("job", LAZY_JOBS, ids=lambda j: j.__name__)
-def test_plan_has_no_pair_joins_or_python(spark, small, tiny_partitions, job):
+def test_plan_has_no_pair_joins_or_python(spark, small, job):
     plan = _plan(job(spark, small))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
                 "FlatMapGroupsInPandas", "MapInPandas"):
         assert bad not in plan
+
+
+def test_counts_join_orders_only(spark, small):
+    for job in (jobs.report_counts, jobs.report_counts_approx):
+        plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Join LeftOuter") == 1
+
+
+def test_scorecard_reads_items_once(spark, small):
+    plan = jobs.seller_scorecard(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("shipping_limit_date") and len([x for x in plan.splitlines() if "Relation" in x and "order_item_id" in x]) == 1

@@ -47,11 +47,11 @@ def test_delivery_delay_rules(spark):
     assert (got[None]["delivered_orders"], got[None]["late_orders"]) == (1, 0)
 
 
-def test_category_revenue_with_hot_product(spark, tiny_partitions):
+def test_category_revenue_with_hot_product(spark):
     ids = F.col("id")
     # Made-up items where one product sells a third of all lines.
     items = spark.range(3000).select(
-        F.format_string("o%04d", ids % 900).alias("order_id"),
+        F.format_string("o%04d", ids % 900).alias("order_id"), ids.cast("int").alias("order_item_id"),
         F.when(ids % 3 == 0, F.lit("hot")).otherwise(F.format_string("p%02d", ids % 40)).alias("product_id"),
         (ids % 11).cast("double").alias("price"), F.lit(1.5).alias("freight_value"),
     )
@@ -62,7 +62,8 @@ def test_category_revenue_with_hot_product(spark, tiny_partitions):
     ).unionAll(spark.createDataFrame([("hot", "cat0")], "product_id string, product_category_name string"))
     translation = spark.createDataFrame([("cat0", "zero"), ("cat1", "one")], "product_category_name string, "
                                         "product_category_name_english string")
-    got = sales.category_revenue(items.repartition(3), products, translation)
+    copies = items.where(ids % 5 == 0)  # count once
+    got = sales.category_revenue(items.unionAll(copies).repartition(3), products, translation)
     plain = (items.join(products, "product_id", "left").join(translation, "product_category_name", "left")
              .groupBy("product_category_name", "product_category_name_english")
              .agg(F.count("*"), F.count_distinct("order_id"), F.round(F.sum("price"), 2),
@@ -93,3 +94,27 @@ def test_seller_scorecard_rules(spark):
     assert (s1["shipped_lines"], s1["late_lines"], s1["late_share"]) == (3, 1, 1 / 3)
     assert s1["mean_review_score"] == 3.5
     assert (s2["shipped_lines"], s2["late_lines"], s2["late_share"], s2["mean_review_score"]) == (0, 0, None, None)
+
+
+def test_category_revenue_counts_copied_lines_once(spark):
+    items = spark.createDataFrame([
+        ("o1", 1, "p1", 10.0, 1.0), ("o1", 1, "p1", 10.0, 1.0), ("o1", 2, "p1", 10.0, 2.0), ("o2", 1, "p2", 5.0, 0.0),
+    ], "order_id string, order_item_id int, product_id string, price double, freight_value double")
+    products = spark.createDataFrame([("p1", "toys")], "product_id string, product_category_name string")
+    names = spark.createDataFrame([("toys", "toys_en")], "product_category_name string, product_category_name_english string")
+    rows = sales.category_revenue(items, products, names).collect()
+    assert [tuple(r) for r in rows] == [("toys", "toys_en", 2, 1, 20.0, 3.0), (None, None, 1, 1, 5.0, 0.0)]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_delivery_percentiles_stay_within_their_error(spark, request, which):
+    folder = request.getfixturevalue(which)
+    expected = {state: days for state, days in duck(folder, sales.DELIVERY_DAYS_SQL)[0]}
+    got = {r["customer_state"]: r for r in jobs.delivery_delay_median(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for state, days in expected.items():
+        n = len(days)
+        assert got[state]["orders"] == n
+        for column, p in (("median_days", 0.5), ("p90_days", 0.9)):
+            low, high = days[max(0, int((p - 0.01) * n) - 1)], days[min(n - 1, -int(-(p + 0.01) * n // 1) - 1)]
+            assert low - 1e-9 <= got[state][column] <= high + 1e-9

@@ -29,14 +29,14 @@ class Lake:
     landing_format: str = "parquet"
 
     @classmethod
-    def for_session(cls, spark: SparkSession, landing: str, **kwargs) -> Lake:
-        """Zones under the session's lake root, reading exports from ``landing``.
+    def for_session(cls, spark: SparkSession, landing: str, root: str | None = None, **kwargs) -> Lake:
+        """Zones under ``root``, by default the session's lake root, reading exports from ``landing``.
 
         The exports' format comes from ``spark.marketlake.landingFormat``
         (``parquet``, the default, or ``csv``: header-led text, one file or
         folder ``<entity>.csv`` per export, read with its declared schema).
         """
-        root = lake_root(spark)
+        root = root or lake_root(spark)
         kwargs.setdefault("landing_format", spark.conf.get(LANDING_FORMAT_CONF, "parquet"))
         return cls(
             landing=landing,

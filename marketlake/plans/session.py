@@ -44,18 +44,25 @@ def lake_root(spark: SparkSession) -> str:
 
     Taken from ``spark.marketlake.lakeRoot``; otherwise a folder per application
     under ``marketlake`` in the shared checkpoint folder, so that concurrent
-    applications never share stream progress or half-written tables.
+    applications never share half-written tables.
     """
-    configured = spark.conf.get(LAKE_ROOT_CONF, None)
-    if configured:
-        return configured
+    return spark.conf.get(LAKE_ROOT_CONF, None) or _shared(spark, spark.sparkContext.applicationId)
+
+
+def stream_root(spark: SparkSession) -> str:
+    """Root folder of the zones that streams keep their tables and progress in.
+
+    The same for every application, so that a new one resumes where the last
+    one stopped.
+    """
+    return spark.conf.get(LAKE_ROOT_CONF, None) or _shared(spark, "streams")
+
+
+def _shared(spark: SparkSession, name: str) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        ensure_checkpoint_dir(spark)
-        base = posixpath.dirname(spark.sparkContext.getCheckpointDir().rstrip("/"))
-    root = posixpath.join(base.rstrip("/"), "marketlake", spark.sparkContext.applicationId)
-    spark.conf.set(LAKE_ROOT_CONF, root)
-    return root
+        base = posixpath.dirname(ensure_checkpoint_dir(spark).rstrip("/"))
+    return posixpath.join(base.rstrip("/"), "marketlake", name)
 
 
 def recommended_settings(input_bytes: int, total_cores: int,
@@ -78,6 +85,8 @@ def recommended_settings(input_bytes: int, total_cores: int,
     partitions = min(max(3 * total_cores, wanted), 20 * total_cores)
     return {
         "spark.sql.adaptive.enabled": "true",
+        # Checkpoints that nothing refers to any more are deleted by Spark.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),

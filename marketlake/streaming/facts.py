@@ -1,23 +1,17 @@
 """Order facts maintained incrementally while the five entities stream in.
 
 An item's payment, review, order or customer may arrive before or after it,
-and left joins cannot take back a row once emitted, so facts are kept as
-versions per order instead of as an append-only stream:
-
-* Every micro-batch cleans its new rows and stores them per entity in a
-  folder named by the batch id (replaced if the batch is replayed, so a
-  restart never doubles rows).
-* The orders the batch touches are those with a new item, payment, review or
-  order row, plus the stored orders of any customer that just arrived.
-* Facts for exactly those orders are recomputed from everything stored so
-  far - semi-joins pick the touched orders' rows out of each entity - and
-  stored as that batch's version, next to the list of touched orders.
-* The current facts of an order are its most recent version.  An order's
-  inputs only grow, so the latest version already holds every row that has
-  arrived for it, and no provisional row with missing parts survives it.
-
-The work per batch is proportional to the touched orders' rows (plus a scan
-of the stored entities); nothing is rebuilt in full.
+and left joins cannot take back a row once emitted.  So the clean rows of all
+entities are stored in buckets by a hash of their order id, and a micro-batch
+joins anew exactly those buckets that it touches:
+
+* those of its new items, payments, reviews and orders;
+* those of stored orders whose customer has just arrived.
+
+The facts are published in the same buckets, and only touched ones are
+replaced.  A bucket always holds everything that has arrived for its orders,
+so no provisional row survives in it.  A batch that is replayed after a crash
+replaces its own rows and writes the same buckets again, so nothing is doubled.
 """
 
 from __future__ import annotations
@@ -25,92 +19,91 @@ from __future__ import annotations
 import posixpath
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import cleaning, facts
 from ..sources import entities as E
-from .sources import file_stream
+from ..sources.files import path_exists
+from .sources import deliveries, file_stream
 
-_BATCH = "batch"
+_BUCKET, _BATCH = "bucket", "batch"
+_BY_ORDER = (E.ORDERS, E.ORDER_ITEMS, E.PAYMENTS, E.REVIEWS)
 
 
 class FactsState:
-    """Folders of one incremental facts job under ``root``.
+    """Stored entities under ``root`` and the facts published in ``published``.
 
-    ``entities/batch=<id>/entity=<key>/`` holds each batch's clean rows (one
-    struct column per entity), ``touched/batch=<id>/`` the orders a batch
-    touched and ``versions/batch=<id>/`` their recomputed facts.  A replayed
-    batch replaces its own folders and nothing else.
+    ``buckets`` is fixed when a stream first starts: choose it so that the rows
+    of one bucket make a few tasks' work.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, published: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def path(self, *parts: str) -> str:
-        return posixpath.join(self.root, *parts)
-
-    def _read(self, folder: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(folder))
-
-    def _write(self, df: DataFrame, folder: str, batch_id: int, partition_by: str | None = None) -> None:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(self.path(folder, f"{_BATCH}={batch_id}"))
-
-    def entity(self, entity: E.Entity, batch_id: int | None = None, stored: DataFrame | None = None) -> DataFrame:
-        """Clean rows of ``entity`` stored so far (or of one batch).
-
-        ``stored`` is the entities table if already opened; opening it lists
-        its files, so a batch opens it once.
-        """
-        rows = (stored if stored is not None else self._read("entities")).where(F.col("entity") == entity.key)
-        if batch_id is not None:
-            rows = rows.where(F.col(_BATCH) == batch_id)
-        return rows.select(f"{entity.key}.*")
+        self.published = published
+        self.buckets = buckets
+
+    def _bucket(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def _store(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, which have a bucket, in place of those of an earlier try."""
+        (rows.withColumn(_BATCH, F.lit(batch_id)).repartition(_BUCKET).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(_BUCKET, _BATCH)
+         .parquet(posixpath.join(self.root, name)))
+
+    def _stored(self, name: str, schema: T.StructType, buckets: list[int]) -> DataFrame:
+        """Rows stored so far in some buckets; only these folders are listed and read."""
+        root = posixpath.join(self.root, name)
+        paths = [p for b in buckets if path_exists(self.spark, p := posixpath.join(root, f"{_BUCKET}={b}"))]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.names)
+
+    def _numbers(self, rows: DataFrame, column: str = _BUCKET) -> list[int]:
+        """Distinct bucket numbers, of which there are at most ``buckets``."""
+        return sorted(r[0] for r in rows.select(column).distinct().collect())
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch of envelopes and the facts versions it causes."""
-        cleaned = []
-        for e in E.CORE:
-            rows = cleaning.clean(e, batch.where(F.col("entity") == e.key).select(f"{e.key}.*"))
-            cleaned.append(rows.select(F.lit(e.key).alias("entity"), F.struct(*rows.columns).alias(e.key)))
-        envelope = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), cleaned)
-        self._write(envelope, "entities", batch_id, partition_by="entity")
-
-        table = self._read("entities")
-        new = {e.key: self.entity(e, batch_id, table) for e in E.CORE}
-        stored = {e.key: self.entity(e, stored=table) for e in E.CORE}
-        arrivals = reduce(DataFrame.unionAll, [
-            new["order_items"].select("order_id"),
-            new["payments"].select("order_id"),
-            new["reviews"].select("order_id"),
-            new["orders"].select("order_id"),
-            stored["orders"].join(new["customers"].select("customer_id").distinct(), "customer_id", "left_semi")
-            .select("order_id"),
-        ])
-        self._write(arrivals.distinct(), "touched", batch_id)
-        touched = self._read("touched").where(F.col(_BATCH) == batch_id).select("order_id")
-
-        def pick(df: DataFrame) -> DataFrame:
-            return df.join(touched, "order_id", "left_semi")
-
-        orders = pick(stored["orders"])
-        customers = stored["customers"].join(orders.select("customer_id").distinct(), "customer_id", "left_semi")
-        version = facts.order_facts(
-            pick(stored["order_items"]), pick(stored["payments"]), pick(stored["reviews"]), orders, customers
-        )
-        self._write(version, "versions", batch_id)
+        """Store one micro-batch of envelopes and publish the facts that it changes."""
+        batch.persist()
+        try:
+            new = {e.key: cleaning.clean(e, batch.where(F.col("entity") == e.key).select(f"{e.key}.*")) for e in E.CORE}
+            touched: set[int] = set()
+            for e in _BY_ORDER:
+                rows = new[e.key].withColumn(_BUCKET, self._bucket("order_id"))
+                self._store(e.key, rows, batch_id)
+                touched.update(self._numbers(rows))
+            by_customer = new["orders"].select(
+                "customer_id", self._bucket("order_id").alias("order_bucket"), self._bucket("customer_id").alias(_BUCKET))
+            self._store("customer_orders", by_customer.distinct(), batch_id)
+            customers = new["customers"].withColumn(_BUCKET, self._bucket("customer_id"))
+            self._store("customers", customers, batch_id)
+            if arrived := self._numbers(customers):
+                waiting = self._stored("customer_orders", by_customer.drop(_BUCKET).schema, arrived)
+                touched.update(self._numbers(waiting.join(customers, "customer_id", "left_semi"), "order_bucket"))
+            if touched:
+                self._publish({e.key: new[e.key].schema for e in E.CORE}, sorted(touched))
+        finally:
+            batch.unpersist()
+
+    def _publish(self, schemas: dict[str, T.StructType], touched: list[int]) -> None:
+        t = {e.key: self._stored(e.key, schemas[e.key], touched) for e in _BY_ORDER}
+        buyers = self._numbers(t["orders"].select(self._bucket("customer_id").alias(_BUCKET)))
+        customers = self._stored("customers", schemas["customers"], buyers)
+        current = facts.order_facts(t["order_items"], t["payments"], t["reviews"], t["orders"], customers)
+        (current.withColumn(_BUCKET, self._bucket("order_id")).repartition(_BUCKET).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(_BUCKET).parquet(self.published))
 
     def current(self) -> DataFrame:
-        """Current order facts: each order's most recent version."""
-        versions = self._read("versions")
-        latest = self._read("touched").groupBy("order_id").agg(F.max(_BATCH).alias(_BATCH))
-        return versions.join(latest, ["order_id", _BATCH]).select(*facts.FACT_COLUMNS)
+        """The published order facts."""
+        schema = facts_schema(self.spark)
+        if not path_exists(self.spark, self.published):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.published).select(*facts.FACT_COLUMNS)
 
 
 def facts_schema(spark: SparkSession) -> T.StructType:
@@ -122,25 +115,12 @@ def facts_schema(spark: SparkSession) -> T.StructType:
 
 
 def envelopes(
-    spark: SparkSession,
-    landing: str,
-    globs: dict[str, str] | None = None,
-    fmt: str = "parquet",
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, landing: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The five raw streams as one stream of (entity, one struct per entity).
-
-    ``landing`` is either one folder holding every export (``globs`` then maps
-    entity keys to file-name patterns) or a root with one sub-folder per
-    export, named like the landing file.
-    """
+    """The five raw streams as one stream of (entity, one struct per entity)."""
     parts = []
     for e in E.CORE:
-        if globs is not None:
-            stream = file_stream(spark, landing, e.schema, fmt, globs[e.key], max_files_per_trigger)
-        else:
-            stream = file_stream(spark, posixpath.join(landing, e.landing), e.schema, fmt, None,
-                                 max_files_per_trigger)
+        stream = file_stream(spark, deliveries(landing, e), e.schema, fmt, max_files_per_trigger)
         parts.append(stream.select(F.lit(e.key).alias("entity"), F.struct(*stream.columns).alias(e.key)))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
@@ -148,16 +128,14 @@ def envelopes(
 def maintain_order_facts(
     spark: SparkSession,
     landing: str,
-    state_root: str,
+    state: FactsState,
     checkpoint: str,
-    globs: dict[str, str] | None = None,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the incremental facts stream; read results with ``FactsState.current``."""
-    state = FactsState(spark, state_root)
-    stream = envelopes(spark, landing, globs, fmt, max_files_per_trigger)
+    """Start the incremental facts stream; read results with ``state.current``."""
+    stream = envelopes(spark, landing, fmt, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda batch, batch_id: state.apply_batch(batch, batch_id)
     )

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import cleaning
 from ..sources import entities as E
-from .sources import file_stream
+from .sources import deliveries, file_stream
 
 
 def ingest(
@@ -18,20 +18,19 @@ def ingest(
     entity: E.Entity,
     target: str,
     checkpoint: str,
-    glob: str | None = None,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
     transform: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start a stream from ``landing`` files of ``entity`` to Parquet ``target``.
+    """Start a stream from all deliveries of ``entity`` in ``landing`` to Parquet ``target``.
 
     The file sink records every committed batch in its own log, and the
     checkpoint records which files were read, so a restart resumes where the
     last committed batch ended.  ``transform`` runs on every batch (the batch
     cleaners are plain DataFrame functions and work on streams unchanged).
     """
-    stream = file_stream(spark, landing, entity.schema, fmt, glob, max_files_per_trigger)
+    stream = file_stream(spark, deliveries(landing, entity), entity.schema, fmt, max_files_per_trigger)
     if transform is not None:
         stream = transform(stream)
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")

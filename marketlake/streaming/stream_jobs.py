@@ -2,8 +2,10 @@
 
 Each job drains the files that have arrived (``availableNow``) and returns its
 table read back.  Progress and output folders are named after the landing
-folder, so running a job again resumes from its saved progress: files already
-processed are not read again and nothing is written twice.
+folder, so running a job again, also from a new application, resumes from its
+saved progress: files already processed are not read again and nothing is
+written twice.  The three jobs on order facts share one stream; run them one
+after another.
 """
 
 from __future__ import annotations
@@ -13,34 +15,33 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import cleaning
-from ..plans.jobs import facts_plan, lake_for
+from ..operators import cleaning, reports
 from ..plans.lake import Lake
+from ..plans.session import stream_root
 from ..sources import entities as E
-from ..sources.files import path_exists, read_parquet, write_parquet
-from . import facts as stream_facts
-from . import reports as stream_reports
+from ..sources.files import read_parquet
+from .facts import FactsState, maintain_order_facts
 from .ingest import ingest
-from .sources import file_stream, finish
+from .sources import finish
 
 
 def _stream_dir(lake: Lake, name: str) -> str:
-    tag = hashlib.md5(lake.landing.encode("utf-8")).hexdigest()[:10]
-    return lake.processing_path(posixpath.join("streams", f"{name}-{tag}"))
+    return lake.processing_path(posixpath.join("streams", f"{name}-{_tag(lake)}"))
 
 
-def _glob(lake: Lake, entity: E.Entity) -> str:
-    return f"{entity.landing}.{lake.landing_format}"
+def _tag(lake: Lake) -> str:
+    return hashlib.md5(lake.landing.encode("utf-8")).hexdigest()[:10]
+
+
+def _lake(spark: SparkSession, landing: str) -> Lake:
+    return Lake.for_session(spark, landing, root=stream_root(spark))
 
 
 def _ingest(spark: SparkSession, landing: str, entity: E.Entity, name: str, transform=None) -> DataFrame:
-    lake = lake_for(spark, landing)
+    lake = _lake(spark, landing)
     root = _stream_dir(lake, name)
-    query = ingest(
-        spark, lake.landing, entity, posixpath.join(root, "table"), posixpath.join(root, "checkpoint"),
-        glob=_glob(lake, entity), fmt=lake.landing_format, transform=transform,
-    )
-    finish(query)
+    finish(ingest(spark, lake.landing, entity, posixpath.join(root, "table"), posixpath.join(root, "checkpoint"),
+                  fmt=lake.landing_format, transform=transform))
     return read_parquet(spark, posixpath.join(root, "table"))
 
 
@@ -65,63 +66,23 @@ def stream_clean_reviews(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def stream_order_facts(spark: SparkSession, landing: str) -> DataFrame:
-    """Maintain order facts from the five landing streams; publish the current facts."""
-    lake = lake_for(spark, landing)
+    """Maintain order facts in the delivery zone from the five landing streams."""
+    lake = _lake(spark, landing)
     root = _stream_dir(lake, "order_facts")
-    globs = {e.key: _glob(lake, e) for e in E.CORE}
-    query = stream_facts.maintain_order_facts(
-        spark, lake.landing, posixpath.join(root, "state"), posixpath.join(root, "checkpoint"),
-        globs=globs, fmt=lake.landing_format,
-    )
-    finish(query)
-    current = stream_facts.FactsState(spark, posixpath.join(root, "state")).current()
-    write_parquet(current, lake.delivery_path("order_facts_current"))
-    return read_parquet(spark, lake.delivery_path("order_facts_current"))
-
-
-def facts_feed(spark: SparkSession, lake: Lake) -> str:
-    """A folder of order facts files that the streaming reports consume.
-
-    Written once per landing folder by the batch facts job; later runs reuse
-    it, so the reports' saved progress stays valid.
-    """
-    feed = _stream_dir(lake, "order_facts_feed")
-    if not path_exists(spark, posixpath.join(feed, "_SUCCESS")):
-        write_parquet(facts_plan(spark, lake), feed)
-    return feed
-
-
-def _facts_stream(spark: SparkSession, lake: Lake, reader: SparkSession | None = None) -> DataFrame:
-    feed = facts_feed(spark, lake)
-    return file_stream(reader or spark, feed, stream_facts.facts_schema(spark))
+    state = FactsState(spark, posixpath.join(root, "state"), lake.delivery_path(f"order_facts_current-{_tag(lake)}"))
+    finish(maintain_order_facts(spark, lake.landing, state, posixpath.join(root, "checkpoint"), fmt=lake.landing_format))
+    return state.current()
 
 
 def stream_review_means(spark: SparkSession, landing: str) -> DataFrame:
-    """Keep the review means report current while order facts stream in.
+    """The review means report over the maintained order facts.
 
-    The report's state is one row per review score, so its stateful step runs
-    in one partition: the stream is started from a sibling session (same
-    SparkContext) whose shuffle partitions are 1, because a stream fixes its
-    state partitioning when it first starts and adaptive execution does not
-    change it.
+    Late payments and reviews change facts already reported, so the report is
+    taken from the current facts instead of adding up what streams by.
     """
-    lake = lake_for(spark, landing)
-    root = _stream_dir(lake, "review_means")
-    reporting = spark.newSession()
-    reporting.conf.set("spark.sql.shuffle.partitions", "1")
-    query = stream_reports.review_means_stream(
-        _facts_stream(spark, lake, reporting), posixpath.join(root, "report"), posixpath.join(root, "checkpoint")
-    )
-    finish(query)
-    return stream_reports.read_review_means(spark, posixpath.join(root, "report"))
+    return reports.review_means(stream_order_facts(spark, landing))
 
 
 def stream_report_counts(spark: SparkSession, landing: str) -> DataFrame:
-    """Keep exact distinct customer and order counts while order facts stream in."""
-    lake = lake_for(spark, landing)
-    root = _stream_dir(lake, "distinct_ids")
-    query = stream_reports.distinct_ids_stream(
-        _facts_stream(spark, lake), posixpath.join(root, "ids"), posixpath.join(root, "checkpoint")
-    )
-    finish(query)
-    return stream_reports.read_distinct_counts(spark, posixpath.join(root, "ids"))
+    """Exact distinct customers and orders in the maintained order facts."""
+    return reports.distinct_counts(stream_order_facts(spark, landing))

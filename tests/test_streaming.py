@@ -1,14 +1,16 @@
 import os
+import shutil
+import tempfile
 
 from pyspark.sql import functions as F
 
-from marketlake.operators import cleaning, facts, reports
+from marketlake.operators import cleaning, facts
 from marketlake.plans import jobs
 from marketlake.sources import entities as E
 from marketlake.streaming import facts as stream_facts
-from marketlake.streaming import reports as stream_reports
+from marketlake.streaming import stream_jobs
 from marketlake.streaming.ingest import clean_reviews_stream, ingest
-from marketlake.streaming.sources import file_stream, finish
+from marketlake.streaming.sources import finish
 from tests.conftest import bag
 
 
@@ -32,25 +34,27 @@ def _move_files_up(folder):
 def test_ingest_resumes_without_doubling(spark, scratch, odd):
     raw = spark.read.schema(E.ORDERS.schema).parquet(os.path.join(odd, "shop_orders.parquet"))
     landing = os.path.join(scratch, "landing")
+    folder = os.path.join(landing, "shop_orders")
     first, second = raw.randomSplit([0.5, 0.5], seed=1)
-    _split_into_files(first, landing, 3, "a")
-    _move_files_up(landing)
+    _split_into_files(first, folder, 3, "a")
+    _move_files_up(folder)
     target, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    finish(ingest(spark, landing, E.ORDERS, target, ckpt, glob="*.parquet", max_files_per_trigger=1))
-    finish(ingest(spark, landing, E.ORDERS, target, ckpt, glob="*.parquet", max_files_per_trigger=1))
-    _split_into_files(second, landing, 2, "b")
-    _move_files_up(landing)
-    finish(ingest(spark, landing, E.ORDERS, target, ckpt, glob="*.parquet", max_files_per_trigger=1))
+    finish(ingest(spark, landing, E.ORDERS, target, ckpt, max_files_per_trigger=1))
+    finish(ingest(spark, landing, E.ORDERS, target, ckpt, max_files_per_trigger=1))
+    _split_into_files(second, folder, 2, "b")
+    _move_files_up(folder)
+    finish(ingest(spark, landing, E.ORDERS, target, ckpt, max_files_per_trigger=1))
     assert bag(spark.read.parquet(target).collect()) == bag(raw.collect())
 
 
 def test_stream_clean_reviews_equals_batch(spark, scratch, odd):
     raw = spark.read.schema(E.REVIEWS.schema).parquet(os.path.join(odd, "order_reviews.parquet"))
     landing = os.path.join(scratch, "landing")
-    _split_into_files(raw, landing, 4, "r")
-    _move_files_up(landing)
+    folder = os.path.join(landing, "order_reviews")
+    _split_into_files(raw, folder, 4, "r")
+    _move_files_up(folder)
     target, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    finish(clean_reviews_stream(spark, landing, target, ckpt, glob="*.parquet", max_files_per_trigger=2))
+    finish(clean_reviews_stream(spark, landing, target, ckpt, max_files_per_trigger=2))
     assert bag(spark.read.parquet(target).collect()) == bag(cleaning.clean_reviews(raw).collect())
 
 
@@ -62,51 +66,94 @@ def test_stream_order_facts_any_arrival_order(spark, scratch, odd):
         folder = os.path.join(landing, e.landing)
         _split_into_files(raw, folder, 3, "x")
         _move_files_up(folder)
-    state_root, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
-    query = stream_facts.maintain_order_facts(spark, landing, state_root, ckpt, max_files_per_trigger=1)
+    state, ckpt = _state(spark, scratch), os.path.join(scratch, "ckpt")
+    query = stream_facts.maintain_order_facts(spark, landing, state, ckpt, max_files_per_trigger=1)
     finish(query)
     # A restart with nothing new changes nothing.
-    finish(stream_facts.maintain_order_facts(spark, landing, state_root, ckpt, max_files_per_trigger=1))
-    current = stream_facts.FactsState(spark, state_root).current()
+    finish(stream_facts.maintain_order_facts(spark, landing, state, ckpt, max_files_per_trigger=1))
+    current = state.current()
     expected = jobs.facts_plan(spark, jobs.lake_for(spark, odd))
     assert current.columns == list(facts.FACT_COLUMNS)
     assert bag(current.collect()) == bag(expected.collect())
 
 
-def test_stream_reports_equal_batch(spark, scratch, odd):
-    fact_rows = jobs.facts_plan(spark, jobs.lake_for(spark, odd))
-    feed = os.path.join(scratch, "feed")
-    _split_into_files(fact_rows, feed, 3, "f")
-    _move_files_up(feed)
-    schema = stream_facts.facts_schema(spark)
-    means_out, ids_out = os.path.join(scratch, "means"), os.path.join(scratch, "ids")
-    finish(stream_reports.review_means_stream(
-        file_stream(spark, feed, schema, max_files_per_trigger=1), means_out, os.path.join(scratch, "c1")))
-    finish(stream_reports.distinct_ids_stream(
-        file_stream(spark, feed, schema, max_files_per_trigger=1), ids_out, os.path.join(scratch, "c2")))
-    means = stream_reports.read_review_means(spark, means_out).collect()
-    batch_means = reports.review_means(fact_rows).collect()
-    assert [r["review_score"] for r in means] == [r["review_score"] for r in batch_means]
-    assert bag(means) == bag(batch_means)
-    counts = stream_reports.read_distinct_counts(spark, ids_out).first()
-    assert tuple(counts) == tuple(reports.distinct_counts(fact_rows).first())
-
-
-def test_stream_jobs_rerun_stable(spark, small):
-    from marketlake.streaming import stream_jobs
-
-    a = stream_jobs.stream_report_counts(spark, small).first()
-    b = stream_jobs.stream_report_counts(spark, small).first()
-    assert tuple(a) == tuple(b) == tuple(jobs.report_counts(spark, small).first())
-    n1 = stream_jobs.stream_ingest_reviews(spark, small).count()
-    n2 = stream_jobs.stream_ingest_reviews(spark, small).count()
-    assert n1 == n2 == spark.read.parquet(os.path.join(small, "order_reviews.parquet")).count()
+def _land(spark, landing, odd, part, name, entities=E.CORE, as_folder=False):
+    """Deliver a third of each entity's rows as a new file or folder."""
+    for e in entities:
+        raw = spark.read.schema(e.schema).parquet(os.path.join(odd, f"{e.landing}.parquet"))
+        rows = raw.where(F.abs(F.hash(*raw.columns)) % 3 == part)
+        target = os.path.join(landing, f"{e.landing}{name}")
+        if as_folder:
+            rows.repartition(3).write.parquet(target)
+        else:
+            _write_file(rows, target)
+
+
+def _write_file(rows, target):
+    folder = tempfile.mkdtemp()
+    rows.coalesce(1).write.mode("overwrite").parquet(folder)
+    part = next(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    shutil.copy(os.path.join(folder, part), target)
+
+
+def test_jobs_take_later_deliveries(spark, scratch, odd):
+    """A file, a folder of part files and a late file; every job stops in between."""
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    late = (E.ORDERS, E.PAYMENTS)
+    _land(spark, landing, odd, 0, ".parquet")
+    assert 0 < stream_jobs.stream_ingest_orders(spark, landing).count()
+    first = stream_jobs.stream_report_counts(spark, landing).first()
+    _land(spark, landing, odd, 1, "-2.parquet", as_folder=True)
+    _land(spark, landing, odd, 2, "-3.parquet", [e for e in E.CORE if e not in late])
+    stream_jobs.stream_order_facts(spark, landing)
+    stream_jobs.stream_ingest_order_items(spark, landing)
+    _land(spark, landing, odd, 2, "-late.parquet", late)
+    assert bag(stream_jobs.stream_order_facts(spark, landing).collect()) == bag(jobs.order_facts(spark, odd).collect())
+    assert bag(stream_jobs.stream_review_means(spark, landing).collect()) == bag(jobs.report_review_means(spark, odd).collect())
+    counts = stream_jobs.stream_report_counts(spark, landing).first()
+    assert tuple(counts) == tuple(jobs.report_counts(spark, odd).first()) > tuple(first)
+    for job, e in ((stream_jobs.stream_ingest_orders, E.ORDERS), (stream_jobs.stream_ingest_order_items, E.ORDER_ITEMS),
+                   (stream_jobs.stream_ingest_reviews, E.REVIEWS)):
+        raw = spark.read.schema(e.schema).parquet(os.path.join(odd, f"{e.landing}.parquet"))
+        assert bag(job(spark, landing).collect()) == bag(raw.collect())
+    assert bag(stream_jobs.stream_clean_reviews(spark, landing).collect()) == bag(jobs.clean_reviews(spark, odd).collect())
+
+
+def test_first_batch_without_clean_rows(spark, scratch, small):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for e in E.CORE:
+        _write_file(spark.createDataFrame([(None,) * len(e.schema)], e.schema), os.path.join(landing, f"{e.landing}.parquet"))
+    assert stream_jobs.stream_order_facts(spark, landing).count() == 0
+    for e in E.CORE:
+        shutil.copy(os.path.join(small, f"{e.landing}.parquet"), os.path.join(landing, f"{e.landing}-2.parquet"))
+    assert stream_jobs.stream_order_facts(spark, landing).count() == jobs.order_facts(spark, small).count()
+
+
+def test_only_touched_buckets_are_published(spark, scratch, small):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for e in E.CORE:
+        shutil.copy(os.path.join(small, f"{e.landing}.parquet"), os.path.join(landing, f"{e.landing}.parquet"))
+    state = _state(spark, scratch)
+    finish(stream_facts.maintain_order_facts(spark, landing, state, os.path.join(scratch, "ckpt")))
+    before = set(state.current().inputFiles())
+    order = spark.read.parquet(os.path.join(small, "order_payments.parquet")).where("payment_value is not null").limit(1)
+    _write_file(order, os.path.join(landing, "order_payments-2.parquet"))
+    finish(stream_facts.maintain_order_facts(spark, landing, state, os.path.join(scratch, "ckpt")))
+    after = set(state.current().inputFiles())
+    assert len({os.path.dirname(f) for f in before ^ after}) == 1
+
+
+def _state(spark, scratch):
+    return stream_facts.FactsState(spark, os.path.join(scratch, "state"), os.path.join(scratch, "facts"), buckets=8)
 
 
 def test_stream_order_facts_across_restarts(spark, scratch, odd):
     """Items and reviews land first; orders, customers and payments in a later run."""
     landing = os.path.join(scratch, "landing")
-    state_root, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
+    state, ckpt = _state(spark, scratch), os.path.join(scratch, "ckpt")
     early = (E.ORDER_ITEMS, E.REVIEWS)
 
     def land(entities, prefix):
@@ -121,13 +168,13 @@ def test_stream_order_facts_across_restarts(spark, scratch, odd):
     for e in E.CORE:
         os.makedirs(os.path.join(landing, e.landing), exist_ok=True)
     land(early, "a")
-    finish(stream_facts.maintain_order_facts(spark, landing, state_root, ckpt, max_files_per_trigger=1))
-    provisional = stream_facts.FactsState(spark, state_root).current()
+    finish(stream_facts.maintain_order_facts(spark, landing, state, ckpt, max_files_per_trigger=1))
+    provisional = state.current()
     assert provisional.where(F.col("order_status").isNotNull()).count() == 0
     land(E.CORE, "b")
     land([e for e in E.CORE if e not in early], "a")
-    finish(stream_facts.maintain_order_facts(spark, landing, state_root, ckpt, max_files_per_trigger=2))
-    current = stream_facts.FactsState(spark, state_root).current()
+    finish(stream_facts.maintain_order_facts(spark, landing, state, ckpt, max_files_per_trigger=2))
+    current = state.current()
     expected = jobs.facts_plan(spark, jobs.lake_for(spark, odd))
     assert bag(current.collect()) == bag(expected.collect())
 
@@ -137,8 +184,8 @@ def test_ingest_csv_landing(spark, scratch, odd):
 
     raw = spark.read.schema(E.REVIEWS.schema).parquet(os.path.join(odd, "order_reviews.parquet"))
     landing = os.path.join(scratch, "landing")
-    write_csv(raw.repartition(3), landing, quoteAll="true")
+    write_csv(raw.repartition(3), os.path.join(landing, "order_reviews"), quoteAll="true")
     target, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    finish(ingest(spark, landing, E.REVIEWS, target, ckpt, glob="*.csv", fmt="csv", max_files_per_trigger=1))
+    finish(ingest(spark, landing, E.REVIEWS, target, ckpt, fmt="csv", max_files_per_trigger=1))
     # Text columns hold no empty strings here, so the round trip is exact.
     assert bag(spark.read.parquet(target).collect()) == bag(raw.collect())

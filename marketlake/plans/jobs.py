@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import lenient_int
 from ..functions.columns import price_band as band
-from ..operators import cleaning, facts, features, profiling, recommend, reports, sales, skew
+from ..operators import business, cleaning, facts, features, profiling, recommend, reports, sales, skew
 from ..sources import entities as E
 from ..sources.catalog import register_tables
 from ..sources.files import convert_to_parquet, read_csv, read_parquet, write_csv, write_parquet
@@ -345,6 +345,18 @@ def delivery_delay_by_state(spark: SparkSession, landing: str) -> DataFrame:
     return sales.delivery_delay_by_state(raw_table(spark, lake, E.ORDERS), raw_table(spark, lake, E.CUSTOMERS))
 
 
+def monthly_metrics(spark: SparkSession, landing: str) -> DataFrame:
+    """Orders, buyers, revenue and review scores month by month."""
+    lake = lake_for(spark, landing)
+    return business.monthly_metrics(*[raw_table(spark, lake, e) for e in (E.ORDERS, E.CUSTOMERS, E.ORDER_ITEMS, E.REVIEWS)])
+
+
+def reconcile_payments(spark: SparkSession, landing: str) -> DataFrame:
+    """Orders whose payments don't match their items, or can't be checked."""
+    lake = lake_for(spark, landing)
+    return business.reconcile_payments(raw_table(spark, lake, E.ORDER_ITEMS), raw_table(spark, lake, E.PAYMENTS))
+
+
 def seller_scorecard(spark: SparkSession, landing: str) -> DataFrame:
     """Lines, orders, revenue, late shipping and review score per seller."""
     lake = lake_for(spark, landing)

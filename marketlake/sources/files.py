@@ -8,8 +8,13 @@ a failed run - leaves exactly one copy of the rows.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Timestamps in CSV text: ISO 8601 with microseconds and the zone offset, so
@@ -60,25 +65,46 @@ def read_csv(
 ) -> DataFrame:
     """Scan comma- (or ``sep``-) separated text with a header row.
 
-    Without a schema the column types are inferred, which costs an extra pass
-    over the files; give ``schema`` wherever it is known.  ``multi_line`` reads
-    quoted fields that hold line breaks, and quotes inside fields are expected
-    doubled.  A multi-line file cannot be split, so parallelism then comes from
-    the number of files.
+    With a ``schema``, values go to its columns by the names in each file's own
+    header, so files of one delivery may order their columns differently; a
+    column that a header lacks is null.  Without one the column types are
+    inferred, which costs an extra pass over the files; give ``schema``
+    wherever it is known.  ``multi_line`` reads quoted fields that hold line
+    breaks, and quotes inside fields are expected doubled.  A multi-line file
+    cannot be split, so parallelism then comes from the number of files.
     """
-    reader = (
-        spark.read.option("header", "true").option("sep", sep).option("escape", '"')
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-    )
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    if multi_line:
-        reader = reader.option("multiLine", "true")
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.csv(path)
+    def reader():
+        out = (
+            spark.read.option("header", "true").option("sep", sep).option("escape", '"')
+            .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("multiLine", str(multi_line).lower())
+        )
+        for k, v in options.items():
+            out = out.option(k, v)
+        return out
+
+    if schema is None:
+        return reader().option("inferSchema", "true").csv(path)
+    declared = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    parts = []
+    for header, files in _files_by_header(reader, path).items():
+        if header and not set(header) & set(declared.names):
+            raise ValueError(f"no declared column in the header of {files[0]}: {header}")
+        types = {f.name: f.dataType for f in declared.fields}
+        found = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in header or declared.names])
+        parts.append(reader().schema(found).csv(files).select(
+            *[F.col(f.name) if f.name in found.names else F.lit(None).cast(f.dataType).alias(f.name) for f in declared.fields]))
+    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], declared)
+
+
+def _files_by_header(reader: Callable[[], DataFrameReader], path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by the column names in their header; only first lines are read."""
+    files = [unquote(f) for f in reader().text(path).inputFiles()]
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        headers = list(pool.map(lambda f: tuple(reader().csv(f).columns), files))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for header, file in zip(headers, files):
+        found.setdefault(header, []).append(file)
+    return found
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

@@ -99,3 +99,19 @@ def test_holdout_rows_are_trained_pairs(spark, small):
     assert bag(held.select("cid", "priceId", "review_score").collect()) == bag(
         expected.select("cid", "priceId", "review_score").collect())
     assert held.where(F.isnan("prediction") | (F.col("prediction") < 0)).count() == 0
+
+
+def test_tuning_grid_and_disjoint_folds(spark):
+    from pyspark.sql import functions as F
+
+    from marketlake.operators import recommend
+
+    ids = F.col("id")
+    rated = spark.range(400).select((ids % 60).cast("int").alias("cid"), (ids % 7).cast("int").alias("priceId"),
+                                    (ids % 5 + 1).cast("int").alias("review_score")).distinct()
+    folds = {tuple(r)[:3]: r["fold"] for r in recommend.with_folds(rated, 3).collect()}
+    assert folds == {tuple(r)[:3]: r["fold"] for r in recommend.with_folds(rated.repartition(9), 3).collect()}
+    assert set(folds.values()) == {0, 1, 2}
+    grid = recommend.tune(rated, ranks=(2, 3), reg_params=(0.1, 1.0), folds=2).collect()
+    assert {(r["rank"], r["reg_param"]) for r in grid} == {(2, 0.1), (2, 1.0), (3, 0.1), (3, 1.0)}
+    assert [r["rmse"] for r in grid if r["best"]] == [min(r["rmse"] for r in grid)]

@@ -3,7 +3,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.operators import sales
+from marketlake.operators import business, sales
 from marketlake.plans import jobs
 from marketlake.sources import entities as E
 from tests.conftest import assert_same, bag, duck
@@ -13,6 +13,8 @@ from tests.conftest import assert_same, bag, duck
 def test_sales_reports_match_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same(jobs.seller_scorecard(spark, folder), folder, sales.SELLER_SCORECARD_SQL)
+    assert_same(jobs.monthly_metrics(spark, folder), folder, business.MONTHLY_METRICS_SQL)
+    assert_same(jobs.reconcile_payments(spark, folder), folder, business.RECONCILE_PAYMENTS_SQL)
     assert_same(jobs.category_revenue(spark, folder), folder, sales.CATEGORY_REVENUE_SQL)
     assert_same(jobs.delivery_delay_by_state(spark, folder), folder, sales.DELIVERY_DELAY_BY_STATE_SQL)
 

@@ -93,3 +93,24 @@ def test_csv_scan_edges(spark, scratch):
     assert {r["id"]: r["zip"] for r in kept.collect()}["a"] == "01234"
     split = read_csv(spark, folder, schema="id string, zip string, note string")
     assert split.count() == 5
+
+
+def test_csv_columns_go_by_each_files_header(spark, scratch):
+    from pathlib import Path
+
+    from marketlake.sources.files import read_csv
+
+    Path(scratch, "a.csv").write_text("x,y\n1,one\n")
+    Path(scratch, "b.csv").write_text("y,extra,x\ntwo,?,2\n")
+    Path(scratch, "c.csv").write_text("x\n3\n")
+    rows = read_csv(spark, scratch, schema="x int, y string").collect()
+    assert sorted(map(tuple, rows)) == [(1, "one"), (2, "two"), (3, None)]
+
+
+def test_registered_table_follows_its_files_columns(spark, scratch):
+    from marketlake.sources.catalog import register_tables
+
+    for columns in ("1 as x, 2 as y", "3 as y, 4 as z"):
+        spark.sql(f"select {columns}").write.mode("overwrite").parquet(f"{scratch}/t")
+        register_tables(spark, "changing_zone", {"t": f"{scratch}/t"}).collect()
+    assert [r.asDict() for r in spark.table("changing_zone.t").collect()] == [{"y": 3, "z": 4}]

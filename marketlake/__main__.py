@@ -32,7 +32,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
             "profile_tables", "order_facts", "interactions", "schema_report", "preview_order_facts",
             "report_all", "report_counts", "report_counts_approx", "report_review_means",
             "review_means_from_raw", "csv_export_order_facts", "category_revenue",
-            "delivery_delay_by_state", "customer_index", "model_input_sample", "ratings",
+            "delivery_delay_by_state", "delivery_delay_median", "seller_scorecard", "monthly_metrics",
+            "reconcile_payments", "customer_index", "model_input_sample", "ratings",
             "ratings_capped", "train_test_split", "als_fit", "als_holdout_predictions", "als_rmse",
             "als_predictions", "recommend_top_bands", "als_tuning_cv",
         )),

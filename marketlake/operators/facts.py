@@ -122,6 +122,8 @@ def _salted_chain(left: DataFrame, key: str, rights: list, left_name: str, share
             left = left.join(right, key, "left")
         return left
     names = [left_name] + [name for name, _ in rights]
+    # Cleaning may have dropped every row of a key that is hot in the export.
+    shares = shares | {name: _present(right, key, shares[name]) for name, right in rights if shares.get(name)}
     owned = skew.owners({name: shares.get(name, {}) for name in names})
 
     def others(name: str) -> dict:
@@ -139,6 +141,12 @@ def _salted_chain(left: DataFrame, key: str, rights: list, left_name: str, share
     return out.drop(skew.SALT)
 
 
+def _present(df: DataFrame, key: str, shares: dict) -> dict:
+    """The hot keys that ``df`` really has rows of."""
+    found = {r[0] for r in df.where(F.col(key).isin(list(shares))).select(key).distinct().collect()}
+    return {k: share for k, share in shares.items() if k in found}
+
+
 def interactions(facts: DataFrame) -> DataFrame:
     """The recommender's base table: customer, product, score and price per fact row."""
     return facts.select("customer_id", "product_id", "review_score", "price")

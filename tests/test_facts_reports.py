@@ -205,3 +205,11 @@ def test_salting_any_side_equals_plain(spark, hot_orders, hot_customers):
     expected = plain.collect()
     assert any(r["customer_id"] is None for r in expected)
     assert bag(salted.collect()) == bag(expected)
+
+
+def test_hot_key_without_clean_rows_keeps_left_rows(spark):
+    items, payments, reviews, orders, customers = _skewed_inputs(spark)
+    gone = reviews.where("order_id <> 'REV'")
+    plain = facts.order_facts(items, payments, gone, orders, customers)
+    salted = facts.order_facts(items, payments, gone, orders, customers, hot_orders={"reviews": {"REV": 0.8}}, partitions=6)
+    assert bag(salted.collect()) == bag(plain.collect())

@@ -17,6 +17,7 @@ replaces its own rows and writes the same buckets again, so nothing is doubled.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,16 +73,18 @@ class FactsState:
         batch.persist()
         try:
             new = {e.key: cleaning.clean(e, batch.where(F.col("entity") == e.key).select(f"{e.key}.*")) for e in E.CORE}
-            touched: set[int] = set()
-            for e in _BY_ORDER:
-                rows = new[e.key].withColumn(_BUCKET, self._bucket("order_id"))
-                self._store(e.key, rows, batch_id)
-                touched.update(self._numbers(rows))
             by_customer = new["orders"].select(
                 "customer_id", self._bucket("order_id").alias("order_bucket"), self._bucket("customer_id").alias(_BUCKET))
-            self._store("customer_orders", by_customer.distinct(), batch_id)
             customers = new["customers"].withColumn(_BUCKET, self._bucket("customer_id"))
-            self._store("customers", customers, batch_id)
+            by_order = {e.key: new[e.key].withColumn(_BUCKET, self._bucket("order_id")) for e in _BY_ORDER}
+            # Six small tables that don't depend on each other: store them as concurrent jobs.
+            tables = by_order | {"customer_orders": by_customer.distinct(), "customers": customers}
+            with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+                stored = [pool.submit(self._store, name, rows, batch_id) for name, rows in tables.items()]
+                numbers = [pool.submit(self._numbers, rows) for rows in by_order.values()]
+                for s in stored:
+                    s.result()
+                touched = {b for found in numbers for b in found.result()}
             if arrived := self._numbers(customers):
                 waiting = self._stored("customer_orders", by_customer.drop(_BUCKET).schema, arrived)
                 touched.update(self._numbers(waiting.join(customers, "customer_id", "left_semi"), "order_bucket"))

@@ -114,3 +114,11 @@ def test_registered_table_follows_its_files_columns(spark, scratch):
         spark.sql(f"select {columns}").write.mode("overwrite").parquet(f"{scratch}/t")
         register_tables(spark, "changing_zone", {"t": f"{scratch}/t"}).collect()
     assert [r.asDict() for r in spark.table("changing_zone.t").collect()] == [{"y": 3, "z": 4}]
+
+
+def test_profiles_match_sql(spark, odd):
+    from marketlake.operators import profiling
+    from marketlake.plans import jobs
+    from tests.conftest import assert_same
+
+    assert_same(jobs.profile_tables(spark, odd), odd, profiling.PROFILE_TABLES_SQL)

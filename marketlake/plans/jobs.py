@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import lenient_int
 from ..functions.columns import price_band as band
-from ..operators import business, cleaning, facts, features, profiling, recommend, reports, sales, skew
+from ..operators import business, buyers, cleaning, facts, features, profiling, recommend, reports, routes, sales, skew
 from ..sources import entities as E
 from ..sources.catalog import register_tables
 from ..sources.files import convert_to_parquet, read_csv, read_parquet, write_csv, write_parquet
@@ -357,6 +357,19 @@ def reconcile_payments(spark: SparkSession, landing: str) -> DataFrame:
     return business.reconcile_payments(raw_table(spark, lake, E.ORDER_ITEMS), raw_table(spark, lake, E.PAYMENTS))
 
 
+def customer_segments(spark: SparkSession, landing: str) -> DataFrame:
+    """Recency, frequency and spending of every buyer, each scored from 1 to 5."""
+    lake = lake_for(spark, landing)
+    return buyers.customer_segments(*[raw_table(spark, lake, e) for e in (E.CUSTOMERS, E.ORDERS, E.PAYMENTS)])
+
+
+def freight_by_route(spark: SparkSession, landing: str) -> DataFrame:
+    """Mean distance and freight per seller state and customer state."""
+    lake = lake_for(spark, landing)
+    return routes.freight_by_route(*[
+        raw_table(spark, lake, e) for e in (E.CUSTOMERS, E.ORDERS, E.ORDER_ITEMS, E.SELLERS, E.GEOLOCATION)])
+
+
 def seller_scorecard(spark: SparkSession, landing: str) -> DataFrame:
     """Lines, orders, revenue, late shipping and review score per seller."""
     lake = lake_for(spark, landing)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import lenient_int
 from ..functions.columns import price_band as band
-from ..operators import business, buyers, cleaning, facts, features, profiling, recommend, reports, routes, sales, skew
+from ..operators import baskets, business, buyers, cleaning, facts, features, profiling, recommend, reports, routes, sales, skew
 from ..sources import entities as E
 from ..sources.catalog import register_tables
 from ..sources.files import convert_to_parquet, read_csv, read_parquet, write_csv, write_parquet
@@ -378,9 +378,22 @@ def seller_scorecard(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
+def products_bought_together(spark: SparkSession, landing: str) -> DataFrame:
+    """For each product the five that are most often in the same order."""
+    return baskets.products_bought_together(raw_table(spark, lake_for(spark, landing), E.ORDER_ITEMS))
+
+
 # ---------------------------------------------------------------- recommender
 
 
+def recommend_products(spark: SparkSession, landing: str) -> DataFrame:
+    """Five products for every buyer, written to the delivery zone."""
+    lake = lake_for(spark, landing)
+    bought = baskets.purchases(*[raw_table(spark, lake, e) for e in (E.CUSTOMERS, E.ORDERS, E.ORDER_ITEMS)])
+    write_parquet(baskets.recommend_products(bought), lake.delivery_path("recommended_products"))
+    return read_parquet(spark, lake.delivery_path("recommended_products"))
+
+
 def customer_index(spark: SparkSession, landing: str) -> DataFrame:
     """Dense customer ids, written to the delivery zone next to the ratings."""
     lake = lake_for(spark, landing)

@@ -15,6 +15,8 @@ lists are split into blocks, and so are their queries.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
@@ -31,6 +33,7 @@ VECTORS_PER_LIST, MOST_LISTS = 400, 4_096
 PROBED, LEAST_PROBED = 0.7, 8  # share of the lists that a query looks in, and how many at least
 BLOCK, QUERY_BLOCK = 8_192, 1_024
 COLUMNS = 16  # dimensions between two tests
+TOGETHER = 64  # queries that are scanned at once
 DOUBT = 2.1  # the test's critical value: the larger, the fewer neighbours are lost
 
 
@@ -43,39 +46,51 @@ def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a - b) ** 2).sum(axis=-1)
 
 
-def _scan(query: np.ndarray, rotated_query: np.ndarray, vectors: np.ndarray, columns: np.ndarray,
-          ids: np.ndarray, alive: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """(places, distances) of the ``k`` nearest of the ``alive`` places.
+def _scan(query_ids: np.ndarray, queries: np.ndarray, rotated_queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
+          rotated: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query the (places, distances) of its ``k`` nearest vectors.
 
-    ``columns`` has the rotated vectors, one row per dimension.
+    Some queries go through the column blocks together, so that a block's
+    distances are one matrix product.  An abandoned candidate has an infinite
+    partial distance, and those that all queries abandoned leave the scan.
     """
-    width = len(columns)
-    partial, edge = np.zeros(len(alive)), np.inf
-    rounding = 1e-12 * (query @ query)  # equal vectors differ by this much at most after rotation
+    width = vectors.shape[1]
+    places = np.arange(len(ids))
+    partial = np.where(ids == query_ids[:, None], np.inf, 0.0)
+    edge = np.full(len(queries), np.inf)
+    rounding = 1e-12 * (queries ** 2).sum(axis=1)  # equal vectors differ by this much at most after rotation
     for start in range(0, width, COLUMNS):
-        if len(alive) <= 4 * k:
+        if len(places) <= k:
             break
         end = min(start + COLUMNS, width)
-        part = columns[start:end] if len(alive) == columns.shape[1] else columns[start:end, alive]
-        partial = partial + ((part - rotated_query[start:end, None]) ** 2).sum(axis=0)
+        some, block = rotated_queries[:, start:end], rotated[places, start:end]
+        partial += (block ** 2).sum(axis=1) + (some ** 2).sum(axis=1)[:, None] - 2 * some @ block.T
         # The nearest so far, measured exactly, bound the k-th best distance from above.
-        near = alive[np.argpartition(partial, k - 1)[:k]]
-        edge = min(edge, _squares(vectors[near], query).max())
-        going = partial <= edge * (end / width) * (1 + DOUBT / np.sqrt(end)) ** 2 + rounding
-        alive, partial = alive[going], partial[going]
-    distances = np.sqrt(_squares(vectors[alive], query))
-    best = smallest(distances, ids[alive], k)
-    return alive[best], distances[best]
+        near = np.argpartition(partial, k - 1, axis=1)[:, :k]
+        exact = _squares(vectors[places[near]], queries[:, None])
+        exact[np.isinf(np.take_along_axis(partial, near, axis=1))] = np.inf
+        edge = np.minimum(edge, exact.max(axis=1))
+        doubt = DOUBT / np.sqrt(end) if end < width else 1e-9
+        partial[partial > (edge * (end / width) * (1 + doubt) ** 2 + rounding)[:, None]] = np.inf
+        going = np.isfinite(partial).any(axis=0)
+        places, partial = places[going], partial[:, going]
+    for query, row in zip(queries, partial):
+        alive = places[np.isfinite(row)]
+        distances = np.sqrt(_squares(vectors[alive], query))
+        best = smallest(distances, ids[alive], k)
+        yield alive[best], distances[best]
 
 
 def _search(queries: pa.Table, candidates: pa.Table, k: int, width: int):
     ids, vectors = candidates["vec_id"].to_numpy(), matrix(candidates["embedding"], width)
+    query_ids, query_vectors = queries["vec_id"].to_numpy(), matrix(queries["embedding"], width)
     rotation = _rotation(width)
-    columns = np.ascontiguousarray((vectors @ rotation).T)
+    rotated, rotated_queries = vectors @ rotation, query_vectors @ rotation
     found = []
-    for query_id, query in zip(queries["vec_id"].to_numpy(), matrix(queries["embedding"], width)):
-        at, distances = _scan(query, query @ rotation, vectors, columns, ids, np.flatnonzero(ids != query_id), k)
-        found.append((np.full(len(at), query_id), ids[at], distances))
+    for start in range(0, len(query_ids), TOGETHER):
+        some = slice(start, start + TOGETHER)
+        nearest = _scan(query_ids[some], query_vectors[some], rotated_queries[some], ids, vectors, rotated, k)
+        found += [(np.full(len(at), query_id), ids[at], distances) for query_id, (at, distances) in zip(query_ids[some], nearest)]
     return tuple(np.concatenate(part) for part in zip(*found))
 
 

@@ -31,15 +31,17 @@ _BLOCKS = frozenset(
     "address article aside blockquote body br button canvas caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section "
     "summary table tbody td tfoot th thead tr ul".split())
-# Comments, elements whose content isn't shown, declarations, and single tags.  The
-# possessive quantifiers keep broken markup from being tried again and again.
+# Comments, closed svg tags without content, elements whose content isn't shown,
+# declarations, and single tags.  Names end at white space, / or >, as <svg-icon> is
+# no svg.  The possessive quantifiers keep broken markup from being tried again and again.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*+>"
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>"']|"[^"]*+"|'[^']*+')*+(?<=/)>"""
+    r"|<(script|style|noscript|template|title|svg)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)|<[!?][^>]*+>"
     r"""|</?([a-z][a-z0-9]*+)(?:[^>"']|"[^"]*+"|'[^']*+')*+>""", re.IGNORECASE | re.DOTALL)
 _SPACES = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n\s*")
-_TITLE = re.compile(r"<title\b[^>]*+>([^<]*+)", re.IGNORECASE)
-_LANGUAGE = re.compile(r"""<html\b[^>]*?\slang\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
+_TITLE = re.compile(r"<title(?=[\s/>])[^>]*+>([^<]*+)", re.IGNORECASE)
+_LANGUAGE = re.compile(r"""<html(?=[\s/>])[^>]*?\slang\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _LINK = re.compile(r"<a\s[^>]*?href\s*=", re.IGNORECASE)
 _CONTROL = re.compile(r"[\r\n]+")
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -66,11 +67,29 @@ def random_spans(text: str, threshold: float) -> list[tuple[int, int]]:
     return spans
 
 
+def _untold(text: str, gaps: list[tuple[int, int]], string: tuple[int, int], span: tuple[int, int]) -> list[tuple[int, int]]:
+    """The parts of a random ``span`` of ``string`` that lie in ``gaps``.
+
+    Windows across the border of a known form can owe their entropy to it, as
+    in ``access_token=...``.  So what the string has in such a gap only counts
+    if the allow-list doesn't explain it.
+    """
+    parts = []
+    for i in range(bisect_right(gaps, span[0], key=lambda gap: gap[1]), len(gaps)):
+        if gaps[i][0] >= span[1]:
+            break
+        start, end = max(gaps[i][0], string[0]), min(gaps[i][1], string[1])
+        whole = start <= span[0] and span[1] <= end
+        if whole or (rest := text[start:end].strip("+/_=-")) and not ALLOWED.fullmatch(rest):
+            parts.append((max(start, span[0]), min(end, span[1])))
+    return parts
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every secret, sorted; kind is a place in ``KINDS``.
 
     Matches of one kind don't overlap; those of different kinds may, except
-    that a random string inside a match of a known form isn't told again.
+    that of a random string only the parts outside known forms are told.
     """
     found = []
     lower = text.lower()
@@ -81,13 +100,18 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     for kind, pattern, least in ((1, _ACCESS, ACCESS), (2, _HEX, HEX)):
         found += [(at + m.start(), kind, at + m.end()) for at, s in long for m in pattern.finditer(s)
                   if m.end() - m.start() >= least]
-    known = list(found)
+    gaps, told = [], 0  # the text between known forms
+    for start, _, end in sorted(found):
+        if start > told:
+            gaps.append((told, start))
+        told = max(told, end)
+    gaps.append((told, len(text)))
     for at, s in long:
         if ALLOWED.fullmatch(s):
             continue
         threshold = next(bits for form, bits in CLASSES if form.fullmatch(s))
-        found += [(at + a, 3, at + b) for a, b in random_spans(s, threshold)
-                  if not any(start < at + b and at + a < end for start, _, end in known)]
+        for a, b in random_spans(s, threshold):
+            found += [(start, 3, end) for start, end in _untold(text, gaps, (at, at + len(s)), (at + a, at + b))]
     return sorted(found)
 
 

@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 
 from ..plans.session import ensure_checkpoint_dir
 
+# Letters and digits stay, A-Z in lower case; other ASCII characters separate terms.
+_TERM_BYTES = bytes(
+    b if b >= 128 or chr(b).isalnum() else ord(" ") for b in bytes(range(256)).lower())
+
 
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores put in front until ``df`` has no such column."""
@@ -49,3 +53,8 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The two columns that the text operators read: ``doc_id`` and ``text``."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def terms(text: str) -> list[bytes]:
+    """A text's terms in order: runs of ASCII letters, digits and all non-ASCII characters."""
+    return text.encode().translate(_TERM_BYTES).split()

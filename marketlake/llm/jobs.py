@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.files import landing_file
-from . import exact_search, mixing, nearest, packing, quality, secret_scan, simhash, token_counts, url_filter, warc
+from . import (
+    exact_search, lexical_search, merkle, mixing, nearest, packing, quality, secret_scan, simhash, token_counts, toxicity, url_filter, warc)
 
 VOCABULARY = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2_048
@@ -22,6 +23,7 @@ SHINGLE_WORDS, DIFFERING_BITS = 4, 4
 SOURCE_WEIGHTS, MIX_BUDGET, MOST_EPOCHS = (5.0, 2.0, 1.0), 1.5, 2.0
 EVERY_HUNDREDTH = "vec_id % 100 = 0"
 NEIGHBOURS = 10
+DOCUMENT_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 CAPTURED = "2024-01-01T00:00:00Z"
 URL_RULES = [
     ("allow", "com/"),
@@ -93,3 +95,27 @@ def token_counts_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest neighbours found for every hundredth vector."""
     return nearest.nearest_neighbours(table(spark, folder, "embeddings"), EVERY_HUNDREDTH, NEIGHBOURS)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's digest and its proof in the Merkle tree over all documents."""
+    return merkle.manifest(document_digests(table(spark, folder, "documents")), "source", "doc_id")
+
+
+def document_digests(docs: DataFrame) -> DataFrame:
+    """(doc_id, source, leaf): every document with the digest of its row."""
+    return docs.select("doc_id", "source", merkle.row_digest([F.col(c) for c in DOCUMENT_COLUMNS]).alias("leaf"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return lexical_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), NEIGHBOURS)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from four fifths of the labels; the others are held out to measure it."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = table(spark, folder, "labels").where(~held_out & F.col("toxic").isNotNull())
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    return toxicity.score_toxicity(docs, labels.where("toxic = 1"), prior).select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -67,8 +67,8 @@ class ChunkCache:
         if len(self._first) + len(self._later) > CACHE:
             self._first, self._later = {}, {}
         cut = [self._cut(t) for t in texts]
-        heads = list({c[0] for c in cut} - self._first.keys())
-        tails = list(set().union(*(c[1:] for c in cut)) - self._later.keys())
+        heads = list({c[0] for c in cut}.difference(self._first))
+        tails = list(set().union(*(c[1:] for c in cut)).difference(self._later))
         found = self._compute(heads + [f" {t}" for t in tails])
         self._first.update(zip(heads, found))
         self._later.update(zip(tails, found[len(heads):]))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..operators.indexing import dense_index
 from ..plans.session import ensure_checkpoint_dir
 
 # Letters and digits stay, A-Z in lower case; other ASCII characters separate terms.
@@ -30,6 +32,23 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def numbered(docs: DataFrame, column: str) -> DataFrame:
+    """``docs`` with a long in ``column`` that tells its rows apart and stays the same whenever they are read.
+
+    Rows of Parquet files are numbered by file and place in it.  Their place in
+    a partition wouldn't do: how Spark splits files changes with the cores at
+    hand.  Rows from elsewhere are stored first.
+    """
+    file = free_name(docs, "file")
+    try:
+        rows = docs.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(column))
+    except AnalysisException:
+        return stored(docs.withColumn(column, F.monotonically_increasing_id()))
+    # One row per file, which the driver has to list anyway.
+    files = F.broadcast(dense_index(rows, file, out=(number := free_name(rows, "number"))))
+    return rows.join(files, file).withColumn(column, F.shiftleft(F.col(number).cast("long"), 36) + F.col(column)).drop(file, number)
+
+
 def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply a function to every Arrow batch of ``df``.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..operators.indexing import dense_index
-from .frames import free_name, stored
+from .frames import free_name, numbered, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS_PER_DOUBLING = 1024
@@ -122,11 +122,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...], budget: float, most: float,
 def mixed(docs: DataFrame, weights: tuple[float, ...], budget: float, most: float) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them.
 
-    Rows are told apart by their place in ``docs``, which must be read from
-    storage.  Documents without words are never taken.
+    Rows are told apart by their place in storage.  Documents without words are
+    never taken.
     """
     place, times = free_name(docs, "place"), free_name(docs, "times")
-    placed = docs.withColumn(place, F.monotonically_increasing_id())
+    placed = numbered(docs, place)
     taken = mix(placed.select(F.col(place).alias("doc_id"), "text", "source"), weights, budget, most).where("taken > 0")
     often = taken.select(F.col("doc_id").alias(place), F.expr("int(taken / size)").alias(times))
     return placed.join(often.hint("shuffle_hash"), place).withColumn(

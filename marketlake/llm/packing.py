@@ -21,8 +21,11 @@ ranks.
 from __future__ import annotations
 
 import bisect
+import re
+import struct
 import zlib
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from tokenizers import Tokenizer
 
 from .chunks import PRE_TOKEN, ChunkCache, Vocabulary
 from .frames import id_and_text, map_batches, stored, texts
@@ -191,18 +195,32 @@ def best_mix(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np.n
     return mix, float(best[capacity])
 
 
+# White space that the faster library's pattern can't get through.
+_LONG_SPACE = re.compile(r"\s{10000}")
+
+
 class Encoder:
     """Token ids of texts, as 32-bit little-endian bytes."""
 
     def __init__(self, source: str):
+        self._source = source
         vocabulary = Vocabulary(source)
         # Byte-level merges rank in the order of their tokens' ids, which is all this library needs.
         self._library = tiktoken.Encoding("vocabulary", pat_str=PRE_TOKEN, mergeable_ranks=vocabulary.tokens,
                                           special_tokens=vocabulary.special)
         self._chunks = ChunkCache(list(vocabulary.special), self._encode)
 
+    @cached_property
+    def _other_library(self) -> Tokenizer:
+        return Tokenizer.from_str(self._source)
+
+    def _ids(self, chunk: str) -> list[int]:
+        if len(chunk) >= 10_000 and _LONG_SPACE.search(chunk):
+            return self._other_library.encode(chunk, add_special_tokens=False).ids
+        return self._library.encode(chunk, allowed_special="all")
+
     def _encode(self, chunks: list[str]) -> list[bytes]:
-        return [np.array(self._library.encode(c, allowed_special="all"), dtype="<u4").tobytes() for c in chunks]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in map(self._ids, chunks)]
 
     def encode(self, batch: list[str]) -> list[bytes]:
         return [b"".join(v) for v in self._chunks.values(batch)]

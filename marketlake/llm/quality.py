@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from .frames import free_name, map_batches, stored
+from .frames import free_name, map_batches, numbered, stored
 
 # The classifier is fitted on about this many labelled rows, chosen by a hash of their ids.
 TRAINING_ROWS = 20_000
@@ -145,12 +145,12 @@ def judge(docs: DataFrame, labels: DataFrame, host: Column, path: Column, thresh
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, host: Column, path: Column, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that ``judge`` keeps, which must be read from storage.
+    """The rows of ``docs`` that ``judge`` keeps.
 
     Repeated ids are judged row by row, and rows without an id like any other.
     """
     place = free_name(docs, "place")
-    placed = docs.withColumn(place, F.monotonically_increasing_id())
+    placed = numbered(docs, place)
     # Labels name documents by id; the judgement is wanted by place.
     known = placed.select(F.col(place), "doc_id").join(labels.select("doc_id", "quality"), "doc_id")
     kept = judge(placed.withColumn("doc_id", F.col(place)), known.select(F.col(place).alias("doc_id"), "quality"),

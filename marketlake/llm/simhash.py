@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .frames import free_name, id_and_text, map_batches, stored, texts
+from .frames import free_name, id_and_text, map_batches, numbered, stored, texts
 
 BITS = 64
 SEED = 42
@@ -148,13 +148,12 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
 def one_of_each_group(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, the first in storage.
 
-    Rows are told apart by their place in ``docs``, not by ``doc_id``, so that
-    null and repeated ids do no harm.  ``docs`` must be read from storage,
-    where a row has the same place whenever it is read.
+    Rows are told apart by their place in storage, not by ``doc_id``, so that
+    null and repeated ids do no harm.
     """
     place = free_name(docs, "place")
-    placed = docs.withColumn(place, F.monotonically_increasing_id())
+    placed = numbered(docs, place)
     groups = near_duplicates(placed.select(F.col(place).alias("doc_id"), "text"), shingle, max_bits)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(place))
     # Only ids are hashed; the texts are shuffled once and never sorted.
-    return placed.join(first.hint("shuffle_hash"), place, "left_semi").select(*[docs[c] for c in docs.columns])
+    return placed.join(first.hint("shuffle_hash"), place, "left_semi").select(*docs.columns)

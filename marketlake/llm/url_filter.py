@@ -52,8 +52,8 @@ class RuleTrie:
             *segments, rest = f"{slash}{path}".split("/")
             for segment in segments:
                 node = node.setdefault((segment,), {})
-            # What follows the last slash needn't be a whole segment.
-            node.setdefault("", {}).setdefault(rest, (verdict, rule))
+            # What follows the last slash needn't be a whole segment: such endings are kept by length.
+            node.setdefault("", {}).setdefault(len(rest), {}).setdefault(rest, (verdict, rule))
         return self
 
     def find(self, host: str, path: str) -> tuple[str, str] | None:
@@ -73,8 +73,7 @@ class RuleTrie:
             if node is None:
                 break
             endings = node.get("", {})
-            if endings:
-                found = next((endings[segment[:n]] for n in range(len(segment), -1, -1) if segment[:n] in endings), found)
+            found = next((endings[n][segment[:n]] for n in sorted(endings, reverse=True) if segment[:n] in endings[n]), found)
             node = node.get((segment,))
         return found
 

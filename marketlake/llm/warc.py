@@ -33,16 +33,18 @@ _BLOCKS = frozenset(
     "summary table tbody td tfoot th thead tr ul".split())
 # Comments, closed svg tags without content, elements whose content isn't shown,
 # declarations, and single tags.  Names end at white space, / or >, as <svg-icon> is
-# no svg.  The possessive quantifiers keep broken markup from being tried again and again.
+# no svg.  A tag ends before the next < outside quotes; that and the possessive
+# quantifiers keep broken markup from being read again and again.
+_INSIDE = r"""(?:[^<>"']|"[^"]*+"|'[^']*+')*+"""
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>"']|"[^"]*+"|'[^']*+')*+(?<=/)>"""
-    r"|<(script|style|noscript|template|title|svg)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)|<[!?][^>]*+>"
-    r"""|</?([a-z][a-z0-9]*+)(?:[^>"']|"[^"]*+"|'[^']*+')*+>""", re.IGNORECASE | re.DOTALL)
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/>]){_INSIDE}(?<=/)>"
+    r"|<(script|style|noscript|template|title|svg)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)|<[!?][^>]*+>?"
+    rf"|</?([a-z][a-z0-9]*+){_INSIDE}>", re.IGNORECASE | re.DOTALL)
 _SPACES = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n\s*")
-_TITLE = re.compile(r"<title(?=[\s/>])[^>]*+>([^<]*+)", re.IGNORECASE)
-_LANGUAGE = re.compile(r"""<html(?=[\s/>])[^>]*?\slang\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
-_LINK = re.compile(r"<a\s[^>]*?href\s*=", re.IGNORECASE)
+_TITLE = re.compile(r"<title(?=[\s/>])[^<>]*+>([^<]*+)", re.IGNORECASE)
+_LANGUAGE = re.compile(r"""<html(?=[\s/>])[^<>]*?\slang\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
+_LINK = re.compile(r"<a\s[^<>]*?href\s*=", re.IGNORECASE)
 _CONTROL = re.compile(r"[\r\n]+")
 
 COLUMNS = ("response_id", "warc_type", "record_id", "refers_to", "target_uri", "date", "content_type",

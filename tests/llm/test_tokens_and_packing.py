@@ -30,6 +30,12 @@ def test_counts_equal_the_library(documents, tokenizer):
     assert token_counts.count_tokens(documents([]), tokenizer, 100).count() == 0
 
 
+def test_very_long_white_space_is_packed(documents, tokenizer):
+    texts = ["a" + " " * 2_000_000 + "b", " \n" * 30_000 + "<|endoftext|>", "\t" * 12_000]
+    found = packing.token_pieces(documents([(i, t, "s") for i, t in enumerate(texts)]), tokenizer, 10**9).orderBy("doc_id").collect()
+    assert [r["ids"][:-1] for r in found] == library_ids(tokenizer, texts)
+
+
 def test_sequences_give_back_every_document(documents, tokenizer):
     texts = ODD + random_texts(300) + ["same text"] * 50
     found = packing.pack_documents(documents([(i, t, "s") for i, t in enumerate(texts)]), tokenizer, 128).collect()

@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the documents' tokens in training sequences."""
-    return packing.pack_documents(docs, jobs.tokenizer_file(), jobs.SEQUENCE_TOKENS, keep_ids=False)
+    """Place the documents' tokens in training sequences; the result holds their ids."""
+    return packing.pack_documents(docs, jobs.tokenizer_file(), jobs.SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import lenient_int
 from ..functions.columns import price_band as band
-from ..operators import baskets, business, buyers, cleaning, facts, features, profiling, recommend, reports, routes, sales, skew
+from ..operators import baskets, business, buyers, cleaning, facts, features, profiling, recommend, reports, routes, sales, skew, timelines, visits
 from ..sources import entities as E
 from ..sources.catalog import register_tables
 from ..sources.files import convert_to_parquet, read_csv, read_parquet, write_csv, write_parquet
@@ -383,6 +383,23 @@ def products_bought_together(spark: SparkSession, landing: str) -> DataFrame:
     return baskets.products_bought_together(raw_table(spark, lake_for(spark, landing), E.ORDER_ITEMS))
 
 
+def user_sessions(spark: SparkSession, landing: str) -> DataFrame:
+    """Every user's visits to the shop, with their events and purchases."""
+    return visits.user_sessions(raw_table(spark, lake_for(spark, landing), E.EVENTS))
+
+
+def price_changes(spark: SparkSession, landing: str) -> DataFrame:
+    """For every item sold what the same product last sold for before."""
+    lake = lake_for(spark, landing)
+    return timelines.price_changes(raw_table(spark, lake, E.ORDERS), raw_table(spark, lake, E.ORDER_ITEMS))
+
+
+def open_orders_peak(spark: SparkSession, landing: str) -> DataFrame:
+    """The most orders that each seller had under way at once."""
+    lake = lake_for(spark, landing)
+    return timelines.open_orders_peak(raw_table(spark, lake, E.ORDERS), raw_table(spark, lake, E.ORDER_ITEMS))
+
+
 # ---------------------------------------------------------------- recommender
 
 

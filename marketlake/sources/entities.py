@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 _TYPES = {
     "string": T.StringType(),
     "int": T.IntegerType(),
+    "bigint": T.LongType(),
     "double": T.DoubleType(),
     "timestamp": T.TimestampType(),
 }
@@ -115,6 +116,15 @@ CATEGORY_TRANSLATION = Entity(
     ddl="product_category_name string, product_category_name_english string",
 )
 
+# What users do in the shop: a log that only the visit report reads.
+EVENTS = Entity(
+    key="events",
+    landing="events",
+    raw="raw_events",
+    clean="events",
+    ddl="event_id bigint, ts timestamp, user_id bigint, event_type string, value double, props string",
+)
+
 # The five entities the order facts are built from, in join order of use.
 CORE = (CUSTOMERS, ORDERS, ORDER_ITEMS, PAYMENTS, REVIEWS)
 # Every raw input that the profiling report covers.

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 TABLES = (
     "customers", "shop_orders", "order_items", "order_payments", "order_reviews",
-    "products", "sellers", "geolocation", "category_translation",
+    "products", "sellers", "geolocation", "category_translation", "events",
 )
 
 

@@ -21,6 +21,7 @@ from ..plans.session import stream_root
 from ..sources import entities as E
 from ..sources.files import read_parquet
 from .facts import FactsState, maintain_order_facts
+from .hourly_sales import HourlySales, maintain_hourly_sales
 from .ingest import ingest
 from .sources import finish
 
@@ -86,3 +87,12 @@ def stream_review_means(spark: SparkSession, landing: str) -> DataFrame:
 def stream_report_counts(spark: SparkSession, landing: str) -> DataFrame:
     """Exact distinct customers and orders in the maintained order facts."""
     return reports.distinct_counts(stream_order_facts(spark, landing))
+
+
+def stream_hourly_sales(spark: SparkSession, landing: str) -> DataFrame:
+    """Orders and revenue per hour, in the delivery zone, from the order and item streams."""
+    lake = _lake(spark, landing)
+    table = HourlySales(spark, lake.delivery_path(f"hourly_sales-{_tag(lake)}"))
+    checkpoint = posixpath.join(_stream_dir(lake, "hourly_sales"), "checkpoint")
+    finish(maintain_hourly_sales(spark, lake.landing, table, checkpoint, fmt=lake.landing_format))
+    return table.current()

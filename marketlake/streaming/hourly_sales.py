@@ -13,57 +13,32 @@ should be RocksDB.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import cleaning
 from ..sources import entities as E
-from ..sources.files import path_exists
+from .editions import Editions
 from .sources import deliveries, file_stream
 
 HOURS = "hour timestamp, orders bigint, revenue double"
 
 
 class HourlySales:
-    """The hours published under ``root``.
-
-    Every micro-batch writes a new edition of the table, which has one row per
-    hour, in the next of ``EDITIONS`` folders.  A batch that runs again starts
-    from the edition before it, so nothing counts twice, and readers of an
-    edition have until its folder's next turn.
-    """
-
-    EDITIONS = 10
+    """The hours published under ``root``, one row each."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _path(self, batch_id: int) -> str:
-        return posixpath.join(self.root, str(batch_id % self.EDITIONS))
-
-    def _edition(self, batch_id: int) -> DataFrame:
-        return self.spark.read.schema(f"{HOURS}, batch bigint").parquet(self._path(batch_id)).where(F.col("batch") == batch_id)
+        self.editions = Editions(spark, root, HOURS)
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
-        """Publish the edition of a micro-batch, given its (hour, orders, revenue) to add."""
-        rows = changes.select("hour", "orders", "revenue")
-        if batch_id:
-            rows = rows.unionByName(self._edition(batch_id - 1).drop("batch"))
-        hours = rows.groupBy("hour").agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
-        hours.withColumn("batch", F.lit(batch_id).cast("long")).coalesce(1).write.mode("overwrite").parquet(self._path(batch_id))
+        """Publish the hours after a micro-batch, given the (hour, orders, revenue) that it adds."""
+        rows = changes.select("hour", "orders", "revenue").unionByName(self.editions.before(batch_id))
+        self.editions.publish(rows.groupBy("hour").agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")), batch_id)
 
     def current(self) -> DataFrame:
-        """The newest complete edition."""
-        done = [p for p in map(self._path, range(self.EDITIONS)) if path_exists(self.spark, posixpath.join(p, "_SUCCESS"))]
-        if not done:
-            return self.spark.createDataFrame([], HOURS)
-        rows = self.spark.read.schema(f"{HOURS}, batch bigint").parquet(*done)
-        newest = rows.agg(F.max("batch")).first()[0]
-        return rows.where(F.col("batch") == newest).select("hour", "orders", F.round("revenue", 2).alias("revenue"))
+        """The hours as of the newest complete micro-batch."""
+        return self.editions.current().withColumn("revenue", F.round("revenue", 2))
 
 
 def changes(orders: DataFrame, items: DataFrame) -> DataFrame:

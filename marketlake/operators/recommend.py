@@ -9,8 +9,10 @@ or band the training set never saw are dropped when scoring (cold start).
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -28,6 +30,9 @@ RANK = 10
 MAX_ITER = 10
 REG_PARAM = 0.1
 
+# Rounds over all factors in which a new customer's fit must settle; it takes far fewer.
+_MOST_ROUNDS = 5_000
+
 
 def split_labels(ratings: DataFrame, seed: int = SEED, train_percent: int = TRAIN_PERCENT) -> DataFrame:
     """Add ``split``: 'train' or 'test', from a hash of seed|cid|priceId|score.
@@ -124,8 +129,51 @@ def log_rmse(value: float | None) -> None:
     print(f"hold-out RMSE: {value}")
 
 
-def top_bands(model: ALSModel, k: int = 5) -> DataFrame:
-    """For every training customer, the k bands with the highest predictions.
+def fold_in(model: ALSModel, ratings: DataFrame, reg_param: float = REG_PARAM) -> DataFrame:
+    """(id, features): factors for customers whom a fitted model never saw, from their ratings.
+
+    The band factors stay as they are.  A customer's factors are what training
+    would give them in its last step: the non-negative least squares fit to
+    their ratings, with ``reg_param`` per rating as penalty.  Ratings of unknown
+    bands are left out, and so are customers without any other.
+
+    Customers are solved many at a time, one factor after the other until none
+    moves.  Bands and scores are few, so a customer's ratings are, too.
+    """
+    known = ratings.select(F.col("cid").alias("id"), F.col("priceId").alias("band"), F.col("review_score").cast("double").alias("score")).join(
+        F.broadcast(model.itemFactors.select(F.col("id").alias("band"), "features")), "band")
+    customers = known.groupBy("id").agg(F.collect_list(F.struct("features", "score")).alias("ratings")).select(
+        "id", F.col("ratings.features").alias("features"), F.col("ratings.score").alias("scores"))
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            bands, scores = batch.column("features"), batch.column("scores")
+            counts = np.diff(bands.offsets.to_numpy())
+            starts = np.cumsum(counts) - counts
+            rated = bands.flatten().flatten().to_numpy().astype(float).reshape(counts.sum(), -1)
+            wanted = np.add.reduceat(rated * scores.flatten().to_numpy()[:, None], starts)
+            square = np.add.reduceat(rated[:, :, None] * rated[:, None, :], starts)
+            square += reg_param * counts[:, None, None] * np.eye(rated.shape[1])
+            found = np.zeros_like(wanted)
+            for _ in range(_MOST_ROUNDS):
+                before = found.copy()
+                for i in range(found.shape[1]):
+                    slope = (square[:, i] * found).sum(axis=1) - wanted[:, i]
+                    found[:, i] = np.maximum(found[:, i] - slope / np.maximum(square[:, i, i], 1e-12), 0)
+                if np.abs(found - before).max() < 1e-9:
+                    break
+            features = pa.array(list(found.astype(np.float32)), pa.list_(pa.float32()))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), features], names=["id", "features"])
+
+    return customers.mapInArrow(solve, "id int, features array<float>")
+
+
+def top_bands(model: ALSModel, k: int = 5, factors: DataFrame | None = None) -> DataFrame:
+    """For every customer, the k bands with the highest predictions.
+
+    ``factors`` has the customers' ids and features, by default those of training.
 
     Items are price bands, so the model has at most 16 band factor vectors -
     a bound set by the band rule, not by the data, and checked here.  They are
@@ -155,7 +203,7 @@ def top_bands(model: ALSModel, k: int = 5) -> DataFrame:
         return F.struct((-dot).alias("neg"), band["priceId"].alias("priceId"), dot.alias("prediction"))
 
     ranked = F.slice(F.array_sort(F.transform(band_array, scored)), 1, k)
-    top = model.userFactors.select(F.col("id").alias("cid"), F.posexplode(ranked).alias("pos", "rec"))
+    top = (model.userFactors if factors is None else factors).select(F.col("id").alias("cid"), F.posexplode(ranked).alias("pos", "rec"))
     return top.select(
         F.col("cid").cast("int").alias("cid"),
         (F.col("pos") + 1).cast("int").alias("rank"),

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import lenient_int
 from ..functions.columns import price_band as band
-from ..operators import baskets, business, buyers, cleaning, facts, features, profiling, recommend, reports, routes, sales, skew, timelines, visits
+from ..operators import (
+    baskets, business, buyers, cleaning, cube, facts, features, places, profiling, recommend, reports, routes, sales, skew, timelines, visits)
 from ..sources import entities as E
 from ..sources.catalog import register_tables
 from ..sources.files import convert_to_parquet, read_csv, read_parquet, write_csv, write_parquet
@@ -400,6 +402,24 @@ def open_orders_peak(spark: SparkSession, landing: str) -> DataFrame:
     return timelines.open_orders_peak(raw_table(spark, lake, E.ORDERS), raw_table(spark, lake, E.ORDER_ITEMS))
 
 
+def sales_cube(spark: SparkSession, landing: str) -> DataFrame:
+    """Revenue, orders and buyers per state, category and month, with subtotals."""
+    lake = lake_for(spark, landing)
+    return cube.sales_cube(*[raw_table(spark, lake, e) for e in (E.CUSTOMERS, E.ORDERS, E.ORDER_ITEMS, E.PRODUCTS)])
+
+
+def customers_within_reach(spark: SparkSession, landing: str) -> DataFrame:
+    """How many customers live within 50 km of each seller."""
+    lake = lake_for(spark, landing)
+    return places.customers_within_reach(*[raw_table(spark, lake, e) for e in (E.CUSTOMERS, E.SELLERS, E.GEOLOCATION)])
+
+
+def city_spellings(spark: SparkSession, landing: str) -> DataFrame:
+    """City names of a state that are probably one town."""
+    lake = lake_for(spark, landing)
+    return places.city_spellings(*[raw_table(spark, lake, e) for e in (E.CUSTOMERS, E.SELLERS, E.GEOLOCATION)])
+
+
 # ---------------------------------------------------------------- recommender
 
 
@@ -483,6 +503,18 @@ def recommend_top_bands(spark: SparkSession, landing: str, k: int = 5) -> DataFr
     return recommend.top_bands(model, k)
 
 
+def recommend_new_customers(spark: SparkSession, landing: str, k: int = 5) -> DataFrame:
+    """The k best price bands for customers who only occur in the hold-out ratings, from the stored model."""
+    lake = lake_for(spark, landing)
+    fitted, train, test, _ = fitted_model(spark, lake)
+    path = lake.processing_path("price_band_model")
+    fitted.write().overwrite().save(path)
+    model = ALSModel.load(path)
+    new = test.join(train.select("cid").distinct(), "cid", "left_anti")
+    write_parquet(recommend.top_bands(model, k, recommend.fold_in(model, new)), lake.delivery_path("new_customer_bands"))
+    return read_parquet(spark, lake.delivery_path("new_customer_bands"))
+
+
 def als_tuning_cv(spark: SparkSession, landing: str) -> DataFrame:
     """Cross-validated choice of rank and regularisation."""
     train, _ = recommend.train_test_split(ratings_frame(spark, lake_for(spark, landing)))

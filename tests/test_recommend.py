@@ -115,3 +115,26 @@ def test_tuning_grid_and_disjoint_folds(spark):
     grid = recommend.tune(rated, ranks=(2, 3), reg_params=(0.1, 1.0), folds=2).collect()
     assert {(r["rank"], r["reg_param"]) for r in grid} == {(2, 0.1), (2, 1.0), (3, 0.1), (3, 1.0)}
     assert [r["rmse"] for r in grid if r["best"]] == [min(r["rmse"] for r in grid)]
+
+
+def test_folding_in_gives_trained_customers_their_factors(spark, small):
+    model, train, *_ = jobs.fitted_model(spark, jobs.lake_for(spark, small))
+    extra = spark.createDataFrame([(-1, 99, 5), (-2, 99, 5), (-2, 1, 5)], "cid int, priceId int, review_score int")  # no band is 99
+    found = {r["id"]: r["features"] for r in recommend.fold_in(model, train.unionByName(extra)).collect()}
+    old = {r["id"]: r["features"] for r in model.userFactors.collect()}
+    assert found.keys() == old.keys() | {-2}
+    for cid, features in old.items():
+        assert features == pytest.approx(found[cid], abs=1e-3)
+
+
+def test_new_customers_get_bands(spark, small):
+    found = jobs.recommend_new_customers(spark, small)
+    labels = jobs.train_test_split(spark, small)
+    trained = {r["cid"] for r in labels.where("split = 'train'").collect()}
+    held_out = {r["cid"] for r in labels.where("split = 'test'").collect()}
+    rows = found.collect()
+    assert {r["cid"] for r in rows} == held_out - trained
+    by_customer = {}
+    for r in sorted(rows, key=lambda r: (r["cid"], r["rank"])):
+        by_customer.setdefault(r["cid"], []).append((-r["prediction"], r["priceId"]))
+    assert all(len(bands) == 5 and bands == sorted(bands) and bands[-1][0] <= 0 for bands in by_customer.values())

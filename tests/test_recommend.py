@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 

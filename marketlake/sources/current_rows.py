@@ -28,7 +28,7 @@ class CurrentRows:
     each bucket further, so that ``current`` can read rows of some kinds only.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, version: str = "version", buckets: int = 64,
+    def __init__(self, spark: SparkSession, root: str, key: str, version: str = "version", buckets: int = 16,
                  kind: Column | None = None):
         self.spark = spark
         self.root = root.rstrip("/")

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import bisect
 import re
-import struct
 import zlib
 from dataclasses import dataclass
 from functools import cached_property
@@ -35,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from .chunks import PRE_TOKEN, ChunkCache, Vocabulary
+from .chunks import PRE_TOKEN, Vocabulary
 from .frames import id_and_text, map_batches, stored, texts
 
 # Sizes after grouping, and the share of the capacity above which a length is grouped.
@@ -208,22 +207,17 @@ class Encoder:
         # Byte-level merges rank in the order of their tokens' ids, which is all this library needs.
         self._library = tiktoken.Encoding("vocabulary", pat_str=PRE_TOKEN, mergeable_ranks=vocabulary.tokens,
                                           special_tokens=vocabulary.special)
-        self._chunks = ChunkCache(list(vocabulary.special), self._encode)
 
     @cached_property
     def _other_library(self) -> Tokenizer:
         return Tokenizer.from_str(self._source)
 
-    def _ids(self, chunk: str) -> list[int]:
-        if len(chunk) >= 10_000 and _LONG_SPACE.search(chunk):
-            return self._other_library.encode(chunk, add_special_tokens=False).ids
-        return self._library.encode(chunk, allowed_special="all")
-
-    def _encode(self, chunks: list[str]) -> list[bytes]:
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in map(self._ids, chunks)]
-
-    def encode(self, batch: list[str]) -> list[bytes]:
-        return [b"".join(v) for v in self._chunks.values(batch)]
+    def encode(self, text: str) -> bytes:
+        if len(text) >= 10_000 and _LONG_SPACE.search(text):
+            ids = np.array(self._other_library.encode(text, add_special_tokens=False).ids)
+        else:
+            ids = self._library.encode_to_numpy(text, allowed_special="all")
+        return ids.astype("<u4").tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, keep_ids: bool = True) -> DataFrame:
@@ -255,11 +249,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
         encoder = Encoder(source.value)
 
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found, doc_ids = texts(batch), batch.column("doc_id").to_pylist()
-            rows = []
-            for i in range(0, len(found), 200):
-                for doc_id, ids in zip(doc_ids[i : i + 200], encoder.encode(found[i : i + 200])):
-                    rows += cut(doc_id, ids + end)
+            rows = [piece for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch))
+                    for piece in cut(doc_id, encoder.encode(text) + end)]
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
             columns = list(zip(*rows)) or [()] * len(names)
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)

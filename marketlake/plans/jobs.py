@@ -11,6 +11,7 @@ lazy DataFrame for the caller to collect or write.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import lenient_int
 from ..functions.columns import price_band as band
 from ..operators import (
-    baskets, business, buyers, cleaning, cube, facts, features, places, profiling, recommend, reports, routes, sales, skew, timelines, visits)
+    baskets, business, buyers, cleaning, cube, facts, features, places, profiling, recommend, references, reports, routes, sales, skew,
+    timelines, visits)
 from ..sources import entities as E
 from ..sources.catalog import register_tables
 from ..sources.files import convert_to_parquet, read_csv, read_parquet, write_csv, write_parquet
@@ -402,6 +404,23 @@ def open_orders_peak(spark: SparkSession, landing: str) -> DataFrame:
     return timelines.open_orders_peak(raw_table(spark, lake, E.ORDERS), raw_table(spark, lake, E.ORDER_ITEMS))
 
 
+def quarantine_orphans(spark: SparkSession, landing: str) -> DataFrame:
+    """Check every reference between the exports; rows that break one are set aside in the processing zone.
+
+    Each reference has a table of its own there, ``quarantine/<table>-<column>``.
+    """
+    lake = lake_for(spark, landing)
+
+    def check(reference: references.Reference) -> DataFrame:
+        rows = raw_table(spark, lake, reference.table)
+        path = lake.processing_path(f"quarantine/{reference.table.landing}-{reference.column}")
+        write_parquet(references.orphans(rows, raw_table(spark, lake, reference.target), reference.column), path)
+        return references.reference_report(reference, rows, read_parquet(spark, path, schema=reference.table.schema))
+
+    with ThreadPoolExecutor(max_workers=len(references.REFERENCES)) as pool:
+        return reduce(DataFrame.unionAll, list(pool.map(check, references.REFERENCES)))
+
+
 def sales_cube(spark: SparkSession, landing: str) -> DataFrame:
     """Revenue, orders and buyers per state, category and month, with subtotals."""
     lake = lake_for(spark, landing)

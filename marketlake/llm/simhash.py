@@ -11,22 +11,25 @@ fingerprint on a ring.  If two fingerprints differ in at most max_bits bits in
 all, then from some segment onwards every chain of 1, 2, ..., m consecutive
 segments stays within its share of the budget, floor(length * max_bits / m).
 The chain's first segment must therefore be equal, and the second may differ
-in one bit, so one of its halves is equal too.  Both parts form the join key;
-the chain's growing sums are checked on each candidate before the whole
+in one bit, so one of its halves is equal too.  Both parts form the key by which
+candidates meet; where too many meet, the third segment and more join the key.
+The chain's growing sums are checked on each candidate before the whole
 distance is.
 
 Work is on distinct fingerprints, so thousands of copies cost as much as one,
-and each task passes on a spanning forest of the links that it finds.
+and a dense group passes on what connects it, not all its pairs.
 """
 
 from __future__ import annotations
 
-from itertools import repeat
+from collections.abc import Iterator
+from functools import reduce
+from itertools import product, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -34,6 +37,8 @@ from .frames import free_name, id_and_text, map_batches, numbered, stored, texts
 
 BITS = 64
 SEED = 42
+LARGEST_GROUP = 1_000  # fingerprints with equal keys that are compared with each other
+LONGEST_CHAIN = 5  # segments that may form a key
 _BYTE_OFFSETS = np.arange(8) * 256
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
@@ -78,9 +83,9 @@ def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
-def _segments(count: int) -> list[tuple[int, int]]:
-    """(first bit, width) of ``count`` segments that cover the fingerprint about evenly."""
-    edges = [BITS * i // count for i in range(count + 1)]
+def _segments(count: int, width: int = BITS) -> list[tuple[int, int]]:
+    """(first bit, width) of ``count`` segments that cover ``width`` bits about evenly."""
+    edges = [width * i // count for i in range(count + 1)]
     return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
 
@@ -88,35 +93,117 @@ def _mask(first: int, width: int) -> int:
     return ((1 << width) - 1) << first
 
 
-def links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """(a, b): pairs of distinct fingerprints with 1 to ``max_bits`` differing bits.
+def _keys(ring: list[tuple[int, int]], length: int) -> list[int]:
+    """Masks of which two fingerprints share at least one if their chain holds for ``length`` segments.
+
+    A chain of l segments has at most l - 1 differing bits.  A segment with d
+    of them, cut into d + 1 parts, has a part without any.
+    """
+    spreads = [d for d in product(range(length), repeat=length)
+               if sum(d) == length - 1 and all(sum(d[:n]) < n for n in range(1, length))]
+    keys = []
+    for spread in spreads:
+        cut = [[_mask(first + a, w) for a, w in _segments(d + 1, width)] for (first, width), d in zip(ring, spread)]
+        keys += [sum(parts) for parts in product(*cut)]
+    return keys
+
+
+def _linked(prints: np.ndarray, starts: np.ndarray, ends: np.ndarray, chains: np.ndarray,
+            forest: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Places of linked fingerprints, each compared with those after it up to the end of its group.
+
+    With ``forest``, pairs that are known to be connected already are skipped.
+    """
+    label, at, step, found = np.arange(len(prints)), np.arange(len(prints)), 0, []
+    while len(at := at[at + step + 1 < ends[at]]):
+        step += 1
+        near = at[label[at] != label[at + step]] if forest else at
+        differing = prints[near] ^ prints[near + step]
+        for length in range(2, chains.shape[1] + 1):  # the last chain is the whole ring
+            within = np.bitwise_count(differing & chains[starts[near], length - 1]) < length
+            near, differing = near[within], differing[within]
+        found.append((near, near + step))
+        if forest and len(near):
+            for a, b in zip(near.tolist(), (near + step).tolist()):
+                while label[a] != a:
+                    a = label[a]
+                while label[b] != b:
+                    b = label[b]
+                label[max(a, b)] = min(a, b)
+            while (label[label] != label).any():
+                label = label[label]
+    return tuple(np.concatenate(side) for side in zip(*found)) if found else (at, at)
+
+
+def _compare_groups(keys_per_start: int, chains: np.ndarray, largest: int | None, forest: bool):
+    """For rows sorted by key: links (a, b) within each group, or (a, null) for all of a group above ``largest``."""
+
+    def compare(rows: pa.Table, complete: bool) -> tuple[pa.RecordBatch, pa.Table]:
+        place, part, prints = (rows[c].to_numpy() for c in ("place", "part", "fingerprint"))
+        first = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (part[1:] != part[:-1])])
+        sizes = np.diff(np.r_[first, len(prints)])
+        ends, group_sizes = np.repeat(first + sizes, sizes), np.repeat(sizes, sizes)
+        starts = place // keys_per_start
+        large = group_sizes > largest if largest else np.zeros(len(prints), bool)
+        # The last group may go on in the next batch.  Of a large one, enough rows stay to know it again.
+        rest = len(prints) if complete else first[-1]
+        ready = ~large & (np.arange(len(prints)) < rest)
+        a, b = _linked(prints.view(np.uint64), starts, np.where(ready, ends, 0), chains, forest)
+        a, b = np.minimum(prints[a], prints[b]), np.maximum(prints[a], prints[b])
+        marked = np.flatnonzero(large)
+        out = pa.RecordBatch.from_arrays(
+            [pa.array(np.r_[a, prints[marked]]), pa.concat_arrays([pa.array(b), pa.nulls(len(marked), pa.int64())]),
+             pa.concat_arrays([pa.nulls(len(a), pa.int32()), pa.array(starts[marked].astype(np.int32))])],
+            names=["a", "b", "start"])
+        return out, rows.slice(max(rest, len(prints) - largest - 1) if largest else rest)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([held, rows]) if held else rows
+            if len(rows):
+                out, held = compare(rows, False)
+                yield out
+        if held:
+            yield compare(held, True)[0]
+
+    return run
+
+
+def links(prints: DataFrame, max_bits: int, forest: bool = False, largest: int = LARGEST_GROUP) -> DataFrame:
+    """(a, b): pairs of distinct fingerprints with 1 to ``max_bits`` differing bits, a below b.
 
     ``prints`` has one row per distinct ``fingerprint``.  A pair may appear
-    once for each segment from which its chain holds.
+    several times.  With ``forest``, only as many links are returned as it
+    takes to connect what is linked.
+
+    Fingerprints are compared within groups of equal keys.  A group of more
+    than ``largest`` is not compared: its members get longer keys, from chains
+    of one more segment.  So comparisons grow with the fingerprints, not with
+    their square.  Only groups that agree in the longest keys (38 of 64 bits
+    for ``max_bits`` 4) are compared whatever their size.
     """
     count = max_bits + 1
     segments = _segments(count)
-    keys, chains = [], []
-    for start in range(count):
-        first, width = segments[(start + 1) % count]
-        ring = [_mask(*segments[(start + i) % count]) for i in range(count)]
-        for part in (_mask(first, width // 2), _mask(first + width // 2, width - width // 2)):
-            keys.append(ring[0] | part)
-            chains.append([sum(ring[: length]) for length in range(2, count + 1)])
-    keyed = prints.select("fingerprint", F.posexplode(
-        F.array(*[F.col("fingerprint").bitwiseAND(F.lit(_signed(k))) for k in keys])).alias("place", "part"))
-    left, right = keyed.alias("l"), keyed.alias("r")
-    differing = F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))
-
-    def within_budget(length: int) -> Column:
-        masks = F.array(*[F.lit(_signed(chain[length - 2])) for chain in chains])
-        return F.bit_count(differing.bitwiseAND(masks[F.col("l.place")])) <= F.lit(length * max_bits // count)
-
-    condition = (F.col("l.place") == F.col("r.place")) & (F.col("l.part") == F.col("r.part"))
-    condition &= F.col("l.fingerprint") < F.col("r.fingerprint")
-    for length in range(2, count + 1):
-        condition &= within_budget(length)
-    return left.join(right, condition).select(F.col("l.fingerprint").alias("a"), F.col("r.fingerprint").alias("b"))
+    rings = [[segments[(start + i) % count] for i in range(count)] for start in range(count)]
+    chains = np.array([[sum(_mask(*s) for s in ring[: length]) for length in range(1, count + 1)] for ring in rings], np.uint64)
+    left = prints.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(max_bits))).alias("start"))
+    longest, found = min(count, LONGEST_CHAIN), []
+    for length in range(2, longest + 1):
+        keys = [_keys(ring, length) for ring in rings]
+        masks = F.array(*[F.array(*[F.lit(_signed(k)) for k in of_ring]) for of_ring in keys])
+        keyed = left.select("fingerprint", "start", F.posexplode(masks[F.col("start")]).alias("number", "mask")).select(
+            (F.col("start") * len(keys[0]) + F.col("number")).alias("place"),
+            F.col("fingerprint").bitwiseAND(F.col("mask")).alias("part"), "fingerprint")
+        last = length == longest
+        compared = stored(keyed.repartition("place", "part").sortWithinPartitions("place", "part", "fingerprint").mapInArrow(
+            _compare_groups(len(keys[0]), chains, None if last else largest, forest), "a long, b long, start int"))
+        found.append(compared.where("b is not null").select("a", "b"))
+        left = compared.where("b is null").select(F.col("a").alias("fingerprint"), "start").distinct()
+        if last or left.isEmpty():
+            break
+    return reduce(DataFrame.union, found)
 
 
 def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
@@ -136,7 +223,7 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     if max_bits == 0:
         components = groups.select("fingerprint", F.col("own").alias("component_id"))
     else:
-        roots = connected_components(links(groups, max_bits)).withColumnRenamed("node", "fingerprint")
+        roots = connected_components(links(groups, max_bits, forest=True)).withColumnRenamed("node", "fingerprint")
         linked = stored(roots.join(groups, "fingerprint"))
         smallest = linked.groupBy("root").agg(F.min("own").alias("smallest"))
         found = linked.join(smallest, "root").select("fingerprint", "smallest")

@@ -59,6 +59,40 @@ def test_no_link_is_lost(spark):
         assert {tuple(r) for r in simhash.links(df, bits).collect()} == wanted
 
 
+def test_large_groups_are_split_by_longer_keys(spark):
+    rng = np.random.default_rng(2)
+    centre = int(rng.integers(0, 2**62))
+    prints = {centre}
+    for _ in range(400):  # a dense group, in which most pairs share keys
+        near = centre
+        for bit in rng.choice(63, rng.integers(1, 5), replace=False):
+            near ^= 1 << int(bit)
+        prints.add(near)
+    df = spark.createDataFrame([(p,) for p in prints], "fingerprint long").repartition(5)
+    for bits in (1, 3, 4, 5):
+        wanted = {(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= bits}
+        for largest in (2, 40):
+            assert {tuple(r) for r in simhash.links(df, bits, largest=largest).collect()} == wanted
+        few = simhash.links(df, bits, forest=True)
+        assert {tuple(r) for r in few.collect()} <= wanted
+        found = components.connected_components(few).collect()
+        assert sorted(found) == sorted(components.connected_components(spark.createDataFrame(sorted(wanted), "a long, b long")).collect())
+    assert simhash.links(df, 4, forest=True).count() < len(wanted) / 4
+
+
+def test_groups_longer_than_a_batch(spark):
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        prints = [i << 20 for i in range(64)]
+        df = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+        wanted = {(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 3}
+        for largest in (5, 20, 1000):
+            assert {tuple(r) for r in simhash.links(df, 3, largest=largest).collect()} == wanted
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
 def test_one_document_of_each_group_stays(spark, documents, scratch):
     long = "some words that are long enough to count as a text of its own "
     rows = [(1, long, "a"), (2, long, "b"), (2, "another text without any copies at all", "b"), (None, long, None), (None, None, None)]

@@ -5,22 +5,25 @@ A query scatters its own weight times the postings' weights into an array with
 one score per vector, dimension after dimension; partition selection then finds
 the best of the array.
 
-Queries and candidates are dealt into blocks of bounded size by a hash of their
-ids, and every pair of blocks is one group, so neither side ever has to fit in
-a task.  Each pair keeps k results per query, which are merged at the end.
+The vectors stay where they are.  Queries are sent to them in blocks of bounded
+size, and every task scans its own vectors a block at a time.  Only the best k
+results per query leave a task and are merged at the end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .frames import stored
-from .vectors import best_of_blocks, block_of, matrix, search_blocks, smallest, usable
+from .vectors import best_of_blocks, block_of, matrix, smallest, usable
 
-QUERY_BLOCK, CANDIDATE_BLOCK = 2_048, 8_192
+QUERY_BLOCK, CANDIDATE_BLOCK = 8_192, 8_192
 
 
 def postings(weights: np.ndarray) -> list[tuple[np.ndarray | slice, np.ndarray]]:
@@ -36,11 +39,12 @@ def postings(weights: np.ndarray) -> list[tuple[np.ndarray | slice, np.ndarray]]
     return out
 
 
-def _search(queries: pa.Table, candidates: pa.Table, k: int):
+def _search(query_ids: np.ndarray, queries: np.ndarray, candidates: pa.Table, k: int) -> pa.RecordBatch:
+    """The ``k`` best of some candidates for each query."""
     ids = candidates["vec_id"].to_numpy()
     terms = postings(matrix(candidates["weights"]).astype(np.int64))
-    found = []
-    for query_id, query in zip(queries["vec_id"].to_numpy(), matrix(queries["weights"]).astype(np.int64)):
+    found = [(np.zeros(0, np.int64),) * 3]
+    for query_id, query in zip(query_ids, queries):
         scores = np.zeros(len(ids), np.int64)
         for weight, (at, of_vectors) in zip(query, terms):
             if weight:
@@ -48,7 +52,33 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int):
         others = np.flatnonzero(ids != query_id)
         best = others[smallest(-scores[others], ids[others], k)]
         found.append((np.full(len(best), query_id), ids[best], scores[best]))
-    return tuple(np.concatenate(part) for part in zip(*found))
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(part)) for part in zip(*found)], names=["query_id", "vec_id", "score"])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Batches put together to tables of at least ``size`` rows, but for the last."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= size:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
+def _scan(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """(query_id, vec_id, score) from every task's vectors, for one block of queries."""
+    block = queries.toArrow()
+    sent = rows.sparkSession.sparkContext.broadcast((block["vec_id"].to_numpy(), matrix(block["weights"]).astype(np.int64)))
+    size = CANDIDATE_BLOCK
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for candidates in _blocks(batches, size):
+            yield _search(*sent.value, candidates, k)
+
+    return rows.mapInArrow(run, "query_id long, vec_id long, score long")
 
 
 def top_k(vectors: DataFrame, is_query: str, k: int, scale: int) -> DataFrame:
@@ -64,12 +94,7 @@ def top_k(vectors: DataFrame, is_query: str, k: int, scale: int) -> DataFrame:
     """
     weights = F.transform("embedding", lambda x: F.floor(x * scale))
     rows = stored(usable(vectors).select("vec_id", weights.alias("weights")))
-    queries = rows.where(is_query).groupBy("vec_id").agg(F.min("weights").alias("weights"))
-    parts = -(-rows.count() // CANDIDATE_BLOCK) or 1
-    query_parts = -(-queries.count() // QUERY_BLOCK) or 1
-    candidates = rows.select("*", block_of("vec_id", parts).alias("block"),
-                             F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1))).alias("query_block"))
-    queries = queries.select("*", block_of("vec_id", query_parts).alias("query_block"),
-                             F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("block"))
-    found = search_blocks(queries, candidates, ["block", "query_block"], "long", lambda q, c: _search(q, c, k))
-    return best_of_blocks(found, k, F.desc("score"))
+    queries = stored(rows.where(is_query).groupBy("vec_id").agg(F.min("weights").alias("weights")))
+    blocks = -(-queries.count() // QUERY_BLOCK) or 1
+    found = [_scan(rows, queries.where(block_of("vec_id", blocks) == n), k) for n in range(blocks)]
+    return best_of_blocks(reduce(DataFrame.union, found), k, F.desc("score"))

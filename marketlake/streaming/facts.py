@@ -12,6 +12,11 @@ The facts are published in the same buckets, and only touched ones are
 replaced.  A bucket always holds everything that has arrived for its orders,
 so no provisional row survives in it.  A batch that is replayed after a crash
 replaces its own rows and writes the same buckets again, so nothing is doubled.
+
+Every batch adds files, so old batches are merged: each run of ``MERGED``
+batches into one span, each run of as many spans into a longer one, and so on.
+Which spans a batch reads follows from its number alone, and a span is only
+built from batches that are complete, so a replay builds it again unchanged.
 """
 
 from __future__ import annotations
@@ -30,7 +35,8 @@ from ..sources import entities as E
 from ..sources.files import path_exists
 from .sources import deliveries, file_stream
 
-_BUCKET, _BATCH = "bucket", "batch"
+MERGED = 16
+_BUCKET, _SPAN = "bucket", "span"
 _BY_ORDER = (E.ORDERS, E.ORDER_ITEMS, E.PAYMENTS, E.REVIEWS)
 
 
@@ -38,31 +44,58 @@ class FactsState:
     """Stored entities under ``root`` and the facts published in ``published``.
 
     ``buckets`` is fixed when a stream first starts: choose it so that the rows
-    of one bucket make a few tasks' work.
+    of one bucket make a few tasks' work.  So is ``merged``, the number of
+    batches or spans that are merged at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, published: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, published: str, buckets: int = 64, merged: int = MERGED):
         self.spark = spark
         self.root = root.rstrip("/")
         self.published = published
         self.buckets = buckets
+        self.merged = merged
 
     def _bucket(self, key: str) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
-    def _store(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows, which have a bucket, in place of those of an earlier try."""
-        (rows.withColumn(_BATCH, F.lit(batch_id)).repartition(_BUCKET).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(_BUCKET, _BATCH)
-         .parquet(posixpath.join(self.root, name)))
-
-    def _stored(self, name: str, schema: T.StructType, buckets: list[int]) -> DataFrame:
-        """Rows stored so far in some buckets; only these folders are listed and read."""
-        root = posixpath.join(self.root, name)
-        paths = [p for b in buckets if path_exists(self.spark, p := posixpath.join(root, f"{_BUCKET}={b}"))]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.names)
+    def _path(self, name: str, level: int, number: int) -> str:
+        """Folder of a span; those of level 0 are single batches."""
+        return posixpath.join(self.root, name, f"{_SPAN}={level}-{number}")
+
+    def spans(self, batch_id: int) -> list[tuple[int, int]]:
+        """(level, number) of the spans that hold all batches up to ``batch_id``, the oldest first."""
+        found, start, level = [], 0, 0
+        while self.merged ** (level + 1) <= batch_id:
+            level += 1
+        for level in range(level, -1, -1):
+            size = self.merged ** level
+            while start + size <= batch_id:
+                found.append((level, start // size))
+                start += size
+        return [*found, (0, batch_id)]
+
+    def _store(self, rows: DataFrame, path: str) -> None:
+        """Store rows, which have a bucket, in place of those of an earlier try."""
+        rows.repartition(_BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(_BUCKET).parquet(path)
+
+    def _read(self, name: str, schema: T.StructType, spans: list[tuple[int, int]]) -> DataFrame:
+        with_bucket = T.StructType([*schema.fields, T.StructField(_BUCKET, T.IntegerType())])
+        paths = [self._path(name, *span) for span in spans]
+        return self.spark.read.schema(with_bucket).option("basePath", posixpath.join(self.root, name)).parquet(*paths).select(
+            *with_bucket.names)
+
+    def _stored(self, name: str, schema: T.StructType, buckets: list[int], batch_id: int) -> DataFrame:
+        """Rows of some buckets stored up to a batch; files of other buckets are not read."""
+        return self._read(name, schema, self.spans(batch_id)).where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
+
+    def _merge(self, name: str, schema: T.StructType, batch_id: int) -> None:
+        """Build the spans that end right before a batch."""
+        level = 1
+        while batch_id and batch_id % self.merged ** level == 0:
+            number = batch_id // self.merged ** level - 1
+            parts = [(level - 1, number * self.merged + i) for i in range(self.merged)]
+            self._store(self._read(name, schema, parts), self._path(name, level, number))
+            level += 1
 
     def _numbers(self, rows: DataFrame, column: str = _BUCKET) -> list[int]:
         """Distinct bucket numbers, of which there are at most ``buckets``."""
@@ -80,23 +113,24 @@ class FactsState:
             # Six small tables that don't depend on each other: store them as concurrent jobs.
             tables = by_order | {"customer_orders": by_customer.distinct(), "customers": customers}
             with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-                stored = [pool.submit(self._store, name, rows, batch_id) for name, rows in tables.items()]
+                merged = [pool.submit(self._merge, name, rows.drop(_BUCKET).schema, batch_id) for name, rows in tables.items()]
+                stored = [pool.submit(self._store, rows, self._path(name, 0, batch_id)) for name, rows in tables.items()]
                 numbers = [pool.submit(self._numbers, rows) for rows in by_order.values()]
-                for s in stored:
-                    s.result()
+                for job in merged + stored:
+                    job.result()
                 touched = {b for found in numbers for b in found.result()}
             if arrived := self._numbers(customers):
-                waiting = self._stored("customer_orders", by_customer.drop(_BUCKET).schema, arrived)
+                waiting = self._stored("customer_orders", by_customer.drop(_BUCKET).schema, arrived, batch_id)
                 touched.update(self._numbers(waiting.join(customers, "customer_id", "left_semi"), "order_bucket"))
             if touched:
-                self._publish({e.key: new[e.key].schema for e in E.CORE}, sorted(touched))
+                self._publish({e.key: new[e.key].schema for e in E.CORE}, sorted(touched), batch_id)
         finally:
             batch.unpersist()
 
-    def _publish(self, schemas: dict[str, T.StructType], touched: list[int]) -> None:
-        t = {e.key: self._stored(e.key, schemas[e.key], touched) for e in _BY_ORDER}
+    def _publish(self, schemas: dict[str, T.StructType], touched: list[int], batch_id: int) -> None:
+        t = {e.key: self._stored(e.key, schemas[e.key], touched, batch_id) for e in _BY_ORDER}
         buyers = self._numbers(t["orders"].select(self._bucket("customer_id").alias(_BUCKET)))
-        customers = self._stored("customers", schemas["customers"], buyers)
+        customers = self._stored("customers", schemas["customers"], buyers, batch_id)
         current = facts.order_facts(t["order_items"], t["payments"], t["reviews"], t["orders"], customers)
         (current.withColumn(_BUCKET, self._bucket("order_id")).repartition(_BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(_BUCKET).parquet(self.published))

@@ -146,6 +146,25 @@ def test_only_touched_buckets_are_published(spark, scratch, small):
     assert len({os.path.dirname(f) for f in before ^ after}) == 1
 
 
+def test_old_batches_are_merged(spark, scratch, odd):
+    """Many small batches, the last of each run applied twice as after a crash, give the facts of one."""
+    state = stream_facts.FactsState(spark, os.path.join(scratch, "state"), os.path.join(scratch, "facts"), buckets=2, merged=2)
+    assert state.spans(0) == [(0, 0)] and state.spans(7) == [(2, 0), (1, 2), (0, 6), (0, 7)]
+    assert all(len(state.spans(n)) <= 12 for n in range(1024))
+    landing = os.path.join(scratch, "landing")
+    for e in E.CORE:
+        raw = spark.read.schema(e.schema).parquet(os.path.join(odd, f"{e.landing}.parquet"))
+        raw.write.parquet(os.path.join(landing, e.landing))
+    batch = spark.createDataFrame([], stream_facts.envelopes(spark, landing).schema)
+    for e in E.CORE:
+        raw = spark.read.schema(e.schema).parquet(os.path.join(landing, e.landing))
+        batch = batch.unionByName(raw.select(F.lit(e.key).alias("entity"), F.struct(*raw.columns).alias(e.key)), allowMissingColumns=True)
+    number = F.pmod(F.xxhash64(F.to_json(F.struct(*batch.columns))), F.lit(5))
+    for n in (0, 1, 2, 2, 3, 4, 4):
+        state.apply_batch(batch.where(number == n), n)
+    assert bag(state.current().collect()) == bag(jobs.facts_plan(spark, jobs.lake_for(spark, odd)).collect())
+
+
 def _state(spark, scratch):
     return stream_facts.FactsState(spark, os.path.join(scratch, "state"), os.path.join(scratch, "facts"), buckets=8)
 

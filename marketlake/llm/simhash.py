@@ -32,6 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators import skew
 from .components import connected_components
 from .frames import free_name, id_and_text, map_batches, numbered, stored, texts
 
@@ -229,7 +230,9 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
         found = linked.join(smallest, "root").select("fingerprint", "smallest")
         components = groups.join(found, "fingerprint", "left").select(
             "fingerprint", F.coalesce("smallest", "own").alias("component_id"))
-    return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # Thousands of copies share a fingerprint: spread them over tasks.
+    hot = skew.hot_key_shares({"prints": prints.select("fingerprint")})["prints"]
+    return skew.left_join(prints, components, "fingerprint", hot, F.xxhash64("doc_id")).select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:

@@ -10,6 +10,7 @@ lazy DataFrame for the caller to collect or write.
 
 from __future__ import annotations
 
+import secrets
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -20,14 +21,17 @@ from pyspark.sql import functions as F
 from ..functions.columns import lenient_int
 from ..functions.columns import price_band as band
 from ..operators import (
-    baskets, business, buyers, cleaning, cube, facts, features, places, profiling, recommend, references, reports, routes, sales, skew,
-    timelines, visits)
+    baskets, business, buyers, cleaning, cube, facts, features, places, privacy, profiling, recommend, references, reports, review_words,
+    routes, sales, skew, timelines, visits)
 from ..sources import entities as E
 from ..sources.catalog import register_tables
 from ..sources.files import convert_to_parquet, read_csv, read_parquet, write_csv, write_parquet
 from .lake import Lake
 from .session import ensure_checkpoint_dir
 
+# Session setting with the key of pseudonyms.  Spark hides settings named "secret" in its logs.
+PSEUDONYM_KEY_CONF = "spark.marketlake.pseudonymSecret"
+
 # ---------------------------------------------------------------- building blocks
 
 
@@ -421,6 +425,24 @@ def quarantine_orphans(spark: SparkSession, landing: str) -> DataFrame:
         return reduce(DataFrame.unionAll, list(pool.map(check, references.REFERENCES)))
 
 
+def anonymised_facts(spark: SparkSession, landing: str) -> DataFrame:
+    """Publish order facts without personal data to the delivery zone.
+
+    The key comes from ``spark.marketlake.pseudonymSecret``.  Without one, a
+    random key is drawn, and the pseudonyms match those of no other run.
+    """
+    lake = lake_for(spark, landing)
+    key = spark.conf.get(PSEUDONYM_KEY_CONF, None) or secrets.token_hex(32)
+    path = lake.delivery_path("order_facts_anonymised")
+    write_parquet(privacy.anonymised(store_order_facts(spark, lake), key), path)
+    return read_parquet(spark, path)
+
+
+def complaint_words(spark: SparkSession, landing: str) -> DataFrame:
+    """Words that set bad reviews apart from good ones."""
+    return review_words.complaint_words(raw_table(spark, lake_for(spark, landing), E.REVIEWS))
+
+
 def sales_cube(spark: SparkSession, landing: str) -> DataFrame:
     """Revenue, orders and buyers per state, category and month, with subtotals."""
     lake = lake_for(spark, landing)

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import lenient_int
 from ..functions.columns import price_band as band
 from ..operators import (
-    baskets, business, buyers, cleaning, cube, facts, features, places, privacy, profiling, recommend, references, reports, review_words,
-    routes, sales, skew, timelines, visits)
+    baskets, business, buyers, cleaning, cube, delivery_risk, facts, features, places, privacy, profiling, recommend, references, reports,
+    review_words, routes, sales, skew, timelines, visits)
 from ..sources import entities as E
 from ..sources.catalog import register_tables
 from ..sources.files import convert_to_parquet, read_csv, read_parquet, write_csv, write_parquet
@@ -443,6 +443,20 @@ def complaint_words(spark: SparkSession, landing: str) -> DataFrame:
     return review_words.complaint_words(raw_table(spark, lake_for(spark, landing), E.REVIEWS))
 
 
+def late_delivery_risk(spark: SparkSession, landing: str) -> DataFrame:
+    """How likely each order under way arrives late, published to the delivery zone.
+
+    The model's error on delivered orders kept out of training is stored beside
+    it, as ``late_delivery_risk_error``.
+    """
+    lake = lake_for(spark, landing)
+    risks, errors = delivery_risk.late_delivery_risk(*[
+        raw_table(spark, lake, e) for e in (E.CUSTOMERS, E.ORDERS, E.ORDER_ITEMS, E.PRODUCTS, E.SELLERS)])
+    write_parquet(risks, lake.delivery_path("late_delivery_risk"))
+    write_parquet(errors, lake.delivery_path("late_delivery_risk_error"))
+    return read_parquet(spark, lake.delivery_path("late_delivery_risk"))
+
+
 def sales_cube(spark: SparkSession, landing: str) -> DataFrame:
     """Revenue, orders and buyers per state, category and month, with subtotals."""
     lake = lake_for(spark, landing)

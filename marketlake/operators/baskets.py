@@ -33,15 +33,38 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
-def _companions_in_large_orders(kinds: DataFrame, k: int) -> DataFrame:
-    """For products with their array of large ``orders``: the ``k`` that share most of these, or more."""
+def _kinds(large: DataFrame) -> DataFrame:
+    """(product_id, kind): products have one kind if they are in the same large orders.
+
+    A kind is the number of its orders and two sums of hashes of their ids,
+    128 bits in all, so no product's orders are gathered.
+    """
+    sums = [F.sum(F.xxhash64(F.lit(seed), "order_id").cast("decimal(20,0)")).cast("string") for seed in (1, 2)]
+    return large.groupBy("product_id").agg(F.concat_ws(" ", F.count(F.lit(1)).cast("string"), *sums).alias("kind"))
+
+
+def _companions_in_large_orders(kinds: DataFrame, kind_orders: DataFrame, k: int) -> DataFrame:
+    """For products with their kind: the ``k`` that share most large orders with them, or more."""
     order = [F.col("together").desc(), "companion_id"]
     # One more than wanted, as a product may be among its own candidates.
-    few = _first(kinds, "orders", ["product_id"], k + 1).select(F.col("product_id").alias("companion_id"), F.explode("orders").alias("order_id"))
-    shared = kinds.select("orders").distinct().withColumn("order_id", F.explode("orders")).join(few, "order_id").groupBy(
-        "orders", "companion_id").agg(F.count(F.lit(1)).alias("together"))
-    best = _first(shared, "orders", order, k + 1).groupBy("orders").agg(F.collect_list(F.struct("companion_id", "together")).alias("best"))
-    return kinds.join(best, "orders").select("product_id", F.inline("best")).where("product_id != companion_id")
+    few = _first(kinds, "kind", ["product_id"], k + 1).select("kind", F.col("product_id").alias("companion_id"))
+    shared = kind_orders.join(few.join(kind_orders, "kind").drop("kind"), "order_id").groupBy("kind", "companion_id").agg(
+        F.count(F.lit(1)).alias("together"))
+    best = _first(shared, "kind", order, k + 1).groupBy("kind").agg(F.collect_list(F.struct("companion_id", "together")).alias("best"))
+    hot = skew.hot_key_shares({"kinds": kinds.select("kind")})["kinds"]
+    return skew.left_join(kinds, best, "kind", hot, F.xxhash64("product_id")).select("product_id", F.inline("best")).where(
+        "product_id != companion_id")
+
+
+def _with_large_orders(pairs: DataFrame, kinds: DataFrame, kind_orders: DataFrame) -> DataFrame:
+    """Add the large orders that hold both products of a pair to its count ``together``."""
+    theirs = kinds.select(F.col("product_id").alias("companion_id"), F.col("kind").alias("their_kind"))
+    pairs = pairs.join(kinds, "product_id", "left").join(theirs, "companion_id", "left")
+    met = pairs.where("kind is not null and their_kind is not null").select("kind", "their_kind").distinct()
+    also = met.join(kind_orders, "kind").join(kind_orders.withColumnRenamed("kind", "their_kind"), ["their_kind", "order_id"]).groupBy(
+        "kind", "their_kind").agg(F.count(F.lit(1)).alias("also"))
+    return pairs.join(also, ["kind", "their_kind"], "left").select(
+        "product_id", "companion_id", (F.col("together") + F.coalesce("also", F.lit(0))).alias("together"))
 
 
 def companions(held: DataFrame, k: int, large_order: int = LARGE_ORDER) -> DataFrame:
@@ -62,14 +85,14 @@ def companions(held: DataFrame, k: int, large_order: int = LARGE_ORDER) -> DataF
     pairs = small.select(F.explode("basket").alias("product_id"), "basket").select(
         "product_id", F.explode("basket").alias("companion_id")).where("product_id != companion_id").groupBy(
         "product_id", "companion_id").agg(F.count(F.lit(1)).alias("together"))
-    kinds = _stored(marked.where("products is not null").groupBy("product_id").agg(F.sort_array(F.collect_list("order_id")).alias("orders")))
-    theirs = kinds.select(F.col("product_id").alias("companion_id"), F.col("orders").alias("their_orders"))
-    also = F.coalesce(F.size(F.array_intersect("orders", "their_orders")), F.lit(0))
-    pairs = pairs.join(kinds, "product_id", "left").join(theirs, "companion_id", "left").select(
-        "product_id", "companion_id", (F.col("together") + F.greatest(also, F.lit(0))).alias("together"))
+    in_large = marked.where("products is not null").select("order_id", "product_id")
+    kinds = _stored(_kinds(in_large))
+    one_of_each = kinds.groupBy("kind").agg(F.min("product_id").alias("product_id"))
+    kind_orders = _stored(in_large.join(one_of_each, "product_id").select("kind", "order_id"))
+    pairs = _with_large_orders(pairs, kinds, kind_orders)
 
     order = [F.col("together").desc(), "companion_id"]
-    best = _first(pairs, "product_id", order, k).drop("rank").unionByName(_companions_in_large_orders(kinds, k))
+    best = _first(pairs, "product_id", order, k).drop("rank").unionByName(_companions_in_large_orders(kinds, kind_orders, k))
     # A pair found both ways has its full count from the first.
     best = _first(best.groupBy("product_id", "companion_id").agg(F.max("together").alias("together")), "product_id", order, k)
     orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))

@@ -70,3 +70,17 @@ def test_nearest_neighbours_recall_and_scores(spark):
     for q in range(0, 3000, 100):
         order = [(s, i) for _, _, i, s in sorted(f for f in found if f[0] == q)]
         assert len(order) == 10 and order == sorted(order)
+
+
+def test_recall_where_lists_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "VECTORS_PER_LIST", 60)  # fifty lists, of which 35 are probed
+    rows = vectors(3000, 32, 5)
+    df = table(spark, rows)
+    true = {(q, i) for q, _, i, _ in expected(rows, 10, math.dist)}
+
+    def recall(**probed):
+        found = nearest.nearest_neighbours(df, "vec_id % 100 = 0", 10, **probed).collect()
+        return len(true & {(r["query_id"], r["vec_id"]) for r in found}) / len(true)
+
+    assert recall() >= 0.9
+    assert recall(probed=0.0) < 0.9  # the fewest lists are too few here, so lists were skipped

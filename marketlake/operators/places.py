@@ -5,52 +5,108 @@ from __future__ import annotations
 import math
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .routes import EARTH_RADIUS_KM, LATITUDES, distance_km, zip_locations
+from ..plans.session import ensure_checkpoint_dir
+from .routes import EARTH_RADIUS_KM, LATITUDES, zip_locations
 
 RADIUS_KM = 50.0
+# What a task holds in memory: sets of homes, and distances between places.
+_HOMES_AT_ONCE, _PAIRS_AT_ONCE = 50_000, 2_000_000
 MOST_EDITS = 2
 
 
-def near_zips(places: DataFrame, wanted: DataFrame, radius_km: float) -> DataFrame:
-    """(zip, near): for each zip of ``wanted`` the zips of ``places`` at most ``radius_km`` away.
-
-    The map is cut into cells at least as wide as the radius, so only the nine
-    cells around a zip can hold its neighbours; these are measured exactly.
-    """
+def _cell(radius_km: float) -> Column:
+    """The cell of a map square at least as wide as the radius: only the nine cells around a place can hold its neighbours."""
     reach = math.degrees(radius_km / EARTH_RADIUS_KM)
     # Meridians are closest where the country is farthest from the equator.
     edge = max(map(abs, LATITUDES))
     across = math.degrees(math.asin(min(1.0, math.sin(math.radians(min(reach, 90))) / math.cos(math.radians(edge)))))
-    row, column = (F.floor(F.col(c) / width).cast("int") for c, width in (("lat", reach * 1.001), ("lng", across * 1.001)))
-    around = F.array(*[F.struct((row + i).alias("row"), (column + j).alias("column")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    asking = wanted.select("zip", "lat", "lng", F.explode(around).alias("cell"))
-    there = places.select(F.col("zip").alias("near"), F.col("lat").alias("near_lat"), F.col("lng").alias("near_lng"),
-                          F.struct(row.alias("row"), column.alias("column")).alias("cell"))
-    distance = distance_km(*[F.col(c) for c in ("lat", "lng", "near_lat", "near_lng")])
-    return asking.join(there, "cell").where(distance <= radius_km).select("zip", "near")
+    return F.struct(*[F.floor(F.col(c) / width).cast("int").alias(name) for c, width, name in (
+        ("lat", reach * 1.001, "row"), ("lng", across * 1.001, "column"))])
+
+
+def homes_by_cell(customers: DataFrame, places: DataFrame, cells: DataFrame, radius_km: float) -> DataFrame:
+    """(cell, homes, persons): how many persons have just these homes in or next to a cell of ``cells``.
+
+    Persons with the same homes around a cell are counted together, so most of a
+    city's persons come down to one row for each of its zips.
+    """
+    sets = customers.where("customer_zip_code_prefix is not null").groupBy("customer_unique_id").agg(
+        F.array_sort(F.collect_set("customer_zip_code_prefix")).alias("zips")).groupBy("zips").agg(F.count("*").alias("persons"))
+    placed = sets.select("zips", "persons", F.explode("zips").alias("zip")).join(places, "zip").groupBy("zips").agg(
+        F.first("persons").alias("persons"), F.array_sort(F.collect_list(F.struct("lat", "lng", _cell(radius_km).alias("cell")))).alias("homes"))
+    around = F.array_distinct(F.flatten(F.transform("homes", lambda home: F.array(*[
+        F.struct((home["cell"]["row"] + i).alias("row"), (home["cell"]["column"] + j).alias("column")) for i in (-1, 0, 1) for j in (-1, 0, 1)]))))
+
+    def close(home: Column) -> Column:
+        return (F.abs(home["cell"]["row"] - F.col("cell.row")) <= 1) & (F.abs(home["cell"]["column"] - F.col("cell.column")) <= 1)
+    return placed.select("homes", "persons", F.explode(around).alias("cell")).join(cells, "cell", "left_semi").select(
+        "cell", F.transform(F.filter("homes", close), lambda home: F.struct(home["lat"].alias("lat"), home["lng"].alias("lng"))).alias("homes"),
+        "persons").groupBy("cell", "homes").agg(F.sum("persons").alias("persons"))
+
+
+def _on_sphere(lat: np.ndarray, lng: np.ndarray) -> np.ndarray:
+    lat, lng = np.radians(lat), np.radians(lng)
+    return np.stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)])
+
+
+def persons_near(homes: DataFrame, wanted: DataFrame, radius_km: float) -> DataFrame:
+    """(zip, persons): persons with a home at most ``radius_km`` from each zip of ``wanted``, which has zip, lat, lng and cell.
+
+    ``homes`` is as ``homes_by_cell`` returns.  Each cell's zips meet the homes
+    around it in parts of bounded size, where distances are measured once per
+    pair of places, not per person.  Zips near nobody may be absent.
+    """
+    # Two points are near each other if the straight line between them is short enough.
+    chord = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
+
+    def count(homes: pa.Table, zips: pa.Table) -> pa.Table:
+        found = np.zeros(len(zips), np.int64)
+        if len(homes) and len(zips):
+            rows, persons = homes["homes"].combine_chunks(), homes["persons"].to_numpy()
+            sizes = np.diff(rows.offsets.to_numpy())
+            points = np.stack([rows.flatten().field(c).to_numpy() for c in ("lat", "lng")], axis=1)
+            points, place = np.unique(points, axis=0, return_inverse=True)
+            place = place.reshape(-1)
+            one = np.repeat(sizes == 1, sizes)
+            alone = np.bincount(place[one], persons[sizes == 1], len(points))
+            several, weights = place[~one], persons[sizes > 1].astype(float)
+            starts = np.cumsum(sizes[sizes > 1]) - sizes[sizes > 1]
+            there, here = _on_sphere(*points.T), _on_sphere(*[zips[c].to_numpy() for c in ("lat", "lng")])
+            step = max(1, _PAIRS_AT_ONCE // max(len(points), len(several)))
+            for i in range(0, len(zips), step):
+                near = sum((a[:, None] - b[None, i:i + step]) ** 2 for a, b in zip(there, here)) <= chord ** 2
+                total = alone @ near
+                if len(several):
+                    total += weights @ np.logical_or.reduceat(near[several], starts, axis=0)
+                found[i:i + step] = np.rint(total)
+        return pa.table([zips["zip"], pa.array(found)], names=["zip", "persons"])
+
+    ensure_checkpoint_dir(homes.sparkSession)
+    homes = homes.checkpoint(eager=True)
+    parts = homes.groupBy("cell").agg(F.ceil(F.count("*") / _HOMES_AT_ONCE).cast("int").alias("parts"))
+    left = homes.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("homes"), "parts").cast("int"))
+    right = wanted.join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return left.groupBy("cell", "part").cogroup(right.select("cell", "part", "zip", "lat", "lng").groupBy("cell", "part")).applyInArrow(
+        count, "zip int, persons long").groupBy("zip").agg(F.sum("persons").alias("persons"))
 
 
 def customers_within_reach(customers: DataFrame, sellers: DataFrame, geolocation: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
     """How many persons live within ``radius_km`` of each seller; null if the seller's place is unknown.
 
     Places are those of zip prefixes.  A person with customer ids in several
-    places counts once if any of them is near.
-
-    Persons who live in the same places are counted together before they meet
-    any seller, and sellers of one zip are treated as one, so a large city costs
-    as much as its zips.
+    places counts once if any of them is near.  Sellers of one zip are treated
+    as one.
     """
     places = zip_locations(geolocation)
-    homes = customers.where("customer_zip_code_prefix is not null").groupBy("customer_unique_id").agg(
-        F.array_sort(F.collect_set("customer_zip_code_prefix")).alias("zips")).groupBy("zips").agg(F.count("*").alias("persons"))
-    zips = sellers.select(F.col("seller_zip_code_prefix").alias("zip")).distinct().join(places, "zip")
-    near = near_zips(places, zips, radius_km)
-    counts = near.join(homes.select("zips", "persons", F.explode("zips").alias("near")), "near").select(
-        "zip", "zips", "persons").distinct().groupBy("zip").agg(F.sum("persons").alias("persons"))
-    reached = zips.select("zip").join(counts, "zip", "left").select("zip", F.coalesce("persons", F.lit(0)).alias("customers"))
+    zips = sellers.select(F.col("seller_zip_code_prefix").alias("zip")).distinct().join(places, "zip").withColumn("cell", _cell(radius_km))
+    homes = homes_by_cell(customers, places, zips.select("cell").distinct(), radius_km)
+    reached = zips.select("zip").join(persons_near(homes, zips, radius_km), "zip", "left").select(
+        "zip", F.coalesce("persons", F.lit(0)).alias("customers"))
     return sellers.dropDuplicates(["seller_id"]).select("seller_id", F.col("seller_zip_code_prefix").alias("zip")).join(
         reached, "zip", "left").select("seller_id", "customers")
 

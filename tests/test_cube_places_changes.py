@@ -66,6 +66,29 @@ def test_reach_at_cell_borders(spark):
         assert {r["seller_id"]: r["customers"] for r in found.collect()} == reach(points[:150], customers, sellers, radius)
 
 
+def test_a_dense_town_is_counted_in_parts(spark, monkeypatch):
+    """Persons with several homes in reach don't meet the town's sellers one by one."""
+    monkeypatch.setattr(places, "_HOMES_AT_ONCE", 40)
+    monkeypatch.setattr(places, "_PAIRS_AT_ONCE", 500)
+    rng = random.Random(4)
+    points = [(z, rng.uniform(-23.6, -23.1), rng.uniform(-46.6, -46.1), "x", "SP") for z in range(60)] + [(100, -3.0, -60.0, "x", "AM")]
+    geolocation = spark.createDataFrame(points, "geolocation_zip_code_prefix int, geolocation_lat double, geolocation_lng double, "
+                                                "geolocation_city string, geolocation_state string")
+    customers = [(f"c{i}", f"u{i % 500}", rng.choice([*range(60), 100]), "x", "SP") for i in range(900)]
+    sellers = [(f"s{z}", z, "x", "SP") for z in (*range(60), 100)]
+    frame = spark.createDataFrame(customers, "customer_id string, customer_unique_id string, customer_zip_code_prefix int, "
+                                             "customer_city string, customer_state string")
+    found = places.customers_within_reach(frame, spark.createDataFrame(
+        sellers, "seller_id string, seller_zip_code_prefix int, seller_city string, seller_state string"), geolocation, 20.0)
+    assert {r["seller_id"]: r["customers"] for r in found.collect()} == reach(points, customers, sellers, 20.0)
+    located = places.zip_locations(geolocation)
+    cell = places._cell(5000.0)
+    homes = places.homes_by_cell(frame, located, located.where("zip = 0").select(cell.alias("cell")), 5000.0).collect()
+    # One row for each set of homes, not for each seller near it.
+    assert sum(r["persons"] for r in homes) == 500 and len(homes) == len({frozenset(
+        c[2] for c in customers if c[1] == f"u{u}") for u in range(500)})
+
+
 def reach(points, customers, sellers, radius):
     from math import asin, cos, radians, sin, sqrt
 

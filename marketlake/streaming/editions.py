@@ -38,8 +38,8 @@ class Editions:
         return self._read(self._path(batch_id - 1)).where(F.col("batch") == batch_id - 1).drop("batch")
 
     def publish(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the edition of a micro-batch."""
-        rows.withColumn("batch", F.lit(batch_id).cast("long")).coalesce(1).write.mode("overwrite").parquet(self._path(batch_id))
+        """Write the edition of a micro-batch as one file; only its finished rows meet in one task."""
+        rows.withColumn("batch", F.lit(batch_id).cast("long")).repartition(1).write.mode("overwrite").parquet(self._path(batch_id))
 
     def current(self) -> DataFrame:
         """The newest complete edition."""

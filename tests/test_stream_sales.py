@@ -2,10 +2,12 @@ import os
 import shutil
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from marketlake.sources import entities as E
 from marketlake.streaming import stream_jobs
+from marketlake.streaming.editions import Editions
 from marketlake.streaming.hourly_sales import HOURLY_SALES_SQL, HourlySales, maintain_hourly_sales
 from marketlake.streaming.sources import finish
 from tests.conftest import assert_same, bag
@@ -47,3 +49,11 @@ def test_a_repeated_batch_counts_once(spark, scratch):
     # An edition that a crash has left unfinished isn't read.
     shutil.copytree(os.path.join(scratch, "1"), os.path.join(scratch, "2"), ignore=shutil.ignore_patterns("_SUCCESS"))
     assert table.current().count() == 2
+
+
+def test_an_edition_is_computed_by_many_tasks(spark, scratch):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    editions = Editions(spark, scratch, "task int")
+    editions.publish(spark.range(0, 40, numPartitions=4).select(task("id").alias("task")), 0)
+    assert {r["task"] for r in editions.current().collect()} == {0, 1, 2, 3}
+    assert len([f for f in os.listdir(os.path.join(scratch, "0")) if f.endswith(".parquet")]) == 1

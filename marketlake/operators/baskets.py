@@ -139,9 +139,8 @@ def recommend_products(bought: DataFrame, k: int = 5) -> DataFrame:
         popular.select(F.col("product_id").alias("companion_id"), "popularity"), "companion_id").groupBy("product_id").agg(
         F.collect_list(F.struct("companion_id", "share", "popularity")).alias("learned"))
     hot = skew.hot_key_shares({"own": own.select("product_id")})["own"]
-    related = skew.left_join(own, learned, "product_id", hot, F.xxhash64("person")).select("person", F.inline("learned")).groupBy(
-        "person", F.col("companion_id").alias("product_id")).agg((F.sum("share") + F.max("popularity")).cast("float").alias("score"))
-    related = related.join(own, ["person", "product_id"], "left_anti")
+    related = skew.left_join(own, learned, "product_id", hot, F.xxhash64("person")).select("person", F.inline("learned")).select(
+        "person", F.col("companion_id").alias("product_id"), "share", "popularity", F.lit(False).alias("bought"))
 
     # Whoever bought m products finds k others among the first m + k.
     products = places.count()
@@ -151,10 +150,15 @@ def recommend_products(bought: DataFrame, k: int = 5) -> DataFrame:
     free = _stored(_first(asked.join(taken, ["person", "place"], "left_anti"), "person", ["place"], k).drop("rank"))
     hot = skew.hot_key_shares({"free": free.select("place")})["free"]
     general = skew.left_join(free, places, "place", hot, F.xxhash64("person")).select(
-        "person", "product_id", F.col("popularity").cast("float").alias("score"))
-
-    # A product found both ways has its full score from its companions.
-    scored = related.unionByName(general).groupBy("person", "product_id").agg(F.max("score").alias("score"))
+        "person", "product_id", F.lit(0.0).alias("share"), "popularity", F.lit(False).alias("bought"))
+
+    # All that is known of a person is sent once, to one task unless they bought a large part of everything.
+    known = related.unionByName(general).unionByName(own.select(
+        "person", "product_id", F.lit(0.0).alias("share"), F.lit(0.0).alias("popularity"), F.lit(True).alias("bought")))
+    hot = skew.hot_key_shares({"own": own.select("person")})["own"]
+    known = skew.salt(known, "person", hot, {}, skew.partitions_of(own), F.xxhash64("product_id")).repartition("person", skew.SALT)
+    scored = known.groupBy("person", skew.SALT, "product_id").agg(
+        (F.sum("share") + F.max("popularity")).cast("float").alias("score"), F.max("bought").alias("bought")).where("not bought")
     return _first(scored, "person", [F.col("score").desc(), "product_id"], k).select(
         F.col("person").alias("customer_unique_id"), "rank", "product_id", "score")
 

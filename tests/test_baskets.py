@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -79,3 +80,12 @@ def test_recommendations_have_the_highest_scores(spark):
         best = sorted((score(person, b) for b in holding if b not in own[person]), reverse=True)[:3]
         assert found[person] == pytest.approx(best, rel=1e-5)
     assert len(found["everything"]) == 2
+
+
+def test_candidates_are_sent_to_their_person_once(spark, capsys):
+    rows = [("a", "1", "x"), ("a", "1", "y"), ("b", "2", "x"), ("b", "3", "z")]
+    baskets.recommend_products(spark.createDataFrame(rows, "person string, order_id string, product_id string")).explain()
+    plan = capsys.readouterr().out
+    keys = re.findall(r"hashpartitioning\((person#\d+[^)]*)", plan)
+    # One shuffle of all candidates, one of each person's best; none by person and product.
+    assert len(keys) == 2 and not any("product_id" in k for k in keys)
